@@ -211,3 +211,24 @@ def customer_keys(deliveries: DataFrame) -> DataFrame:
     return grouped.select(
         "raw", cleaned.alias("customer"), text.customer_key(cleaned).alias("customer_key"),
         "rows")
+
+
+SHEET_LEDGER_COLUMNS = [
+    "file_name", "record_no", "delivery_date", "customer", "customer_key", "product",
+    "product_base", "amount", "seller", "iso_year", "iso_week", "week_label", "week_start",
+]
+
+
+def clean_sheet_records(records: DataFrame) -> DataFrame:
+    """Ledger rows of raw sheet-export records, by the same rules as ``clean_sales``.
+
+    ``records`` carries a per-file ``has_override`` flag: without a report
+    product column the cleaned product is used; with one, the cleaned override,
+    even when blank.
+    """
+    product_base = F.when(
+        F.col("has_override"), text.strip_text(F.col("product_override"))
+    ).otherwise(text.strip_text(F.col("product")))
+    df = records.select("file_name", "record_no", *cleaned_columns(records, product_base))
+    df = df.filter(F.col("delivery_date").isNotNull())
+    return with_week_fields(df).select(*SHEET_LEDGER_COLUMNS)

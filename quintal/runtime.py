@@ -48,3 +48,17 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to Python workers.
+
+    Functions run by ``mapInPandas``/``applyInPandas`` are otherwise pickled by
+    reference and need the package installed on every executor; by value they
+    travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
