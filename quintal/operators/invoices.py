@@ -76,6 +76,15 @@ def invoice_lookup_contains(entries: DataFrame, register: DataFrame) -> DataFram
                          *_match_columns(F.col("m"), ("matched_no",)))
 
 
+def lookup(entries: DataFrame, register: DataFrame, match: str = "exact") -> DataFrame:
+    """Register match of every entry: ``match`` is 'exact' or 'contains'."""
+    if match == "exact":
+        return invoice_lookup(entries, register)
+    if match == "contains":
+        return invoice_lookup_contains(entries, register).drop("matched_no")
+    raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
+
+
 def document_index(documents: DataFrame) -> DataFrame:
     """Per fetched URL: status and body size, without the body."""
     return documents.select("url", "http_status",

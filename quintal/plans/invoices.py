@@ -33,14 +33,6 @@ def _documents(spark, tables_dir):
     return read_table(spark, tables_dir, "invoice_documents")
 
 
-def _lookup(entries: DataFrame, register: DataFrame, match: str) -> DataFrame:
-    if match == "exact":
-        return inv.invoice_lookup(entries, register)
-    if match == "contains":
-        return inv.invoice_lookup_contains(entries, register).drop("matched_no")
-    raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
-
-
 def scan_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered invoice numbers of every worklist file; empty files are logged as errors."""
     files = read_table(spark, tables_dir, "worklist_files")
@@ -71,7 +63,7 @@ def attach_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_checks(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
     """First failing check of every entry."""
-    lookup = _lookup(_entries(spark, tables_dir), _register(spark, tables_dir), match)
+    lookup = inv.lookup(_entries(spark, tables_dir), _register(spark, tables_dir), match)
     return inv.document_checks(lookup, _documents(spark, tables_dir)).drop("url")
 
 
@@ -98,7 +90,7 @@ def url_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _names(spark, tables_dir, match):
     register = _register(spark, tables_dir)
     documents = _documents(spark, tables_dir)
-    checks = inv.document_checks(_lookup(_entries(spark, tables_dir), register, match), documents)
+    checks = inv.document_checks(inv.lookup(_entries(spark, tables_dir), register, match), documents)
     return checks, inv.document_names(checks, documents, register)
 
 
@@ -123,7 +115,7 @@ def collect_invoices(spark: SparkSession, entries: DataFrame, register: DataFram
     recomputing the lookup. Layout: ``outcomes/``, ``documents/`` (the files),
     ``written/`` (their manifest) and ``run_summary/``.
     """
-    checks = inv.document_checks(_lookup(entries, register, match), documents)
+    checks = inv.document_checks(inv.lookup(entries, register, match), documents)
     names = inv.document_names(checks, documents, register)
     unique = inv.unique_file_names(names, existing)
     outcome_path = os.path.join(run_dir, "outcomes")
@@ -161,7 +153,7 @@ def write_documents(spark: SparkSession, tables_dir: str, run_dir: str | None =
 def _outcomes(spark, tables_dir, match):
     register = _register(spark, tables_dir)
     documents = _documents(spark, tables_dir)
-    checks = inv.document_checks(_lookup(_entries(spark, tables_dir), register, match), documents)
+    checks = inv.document_checks(inv.lookup(_entries(spark, tables_dir), register, match), documents)
     unique = inv.unique_file_names(inv.document_names(checks, documents, register),
                                    read_table(spark, tables_dir, "existing_files"))
     return inv.outcomes(checks, unique)

@@ -62,3 +62,21 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None,
+                           recursive: bool = False):
+    """Parquet data at ``path``, or None when nothing has been written there yet.
+
+    ``recursive`` reads every file below ``path``, for folders of per-run
+    subfolders that are not ``key=value`` partitions.
+    """
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
+        return reader.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

@@ -65,8 +65,8 @@ def write_documents(spark: SparkSession, named: DataFrame, documents: DataFrame,
 
 
 def publish_table(df: DataFrame, root: str, table: str, week_label: str) -> str:
-    """Write a report table under ``root/table/week_label=<label>``, replacing an earlier run."""
-    path = os.path.join(root, table, f"week_label={week_label}")
+    """Write a report table under ``root/table/report_week=<label>``, replacing an earlier run."""
+    path = os.path.join(root, table, f"report_week={week_label}")
     df.write.mode("overwrite").parquet(path)
     return path
 
