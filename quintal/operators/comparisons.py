@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from quintal.functions import numbers
 from quintal.operators import weeks as wk
-from quintal.operators.kpis import ZERO_SUM
+from quintal.operators.kpis import zero_sum
 from quintal.operators.ledger import SUM_TYPE
 from quintal.operators.weeks import ChosenWeek
 
@@ -43,8 +43,8 @@ def period_totals(filtered: DataFrame, key: str, chosen: ChosenWeek,
     grouped = _two_weeks(filtered, chosen).groupBy(key).agg(*aggs)
     return grouped.select(
         key, *(extra or {}).keys(),
-        F.coalesce("_cur", ZERO_SUM).cast(SUM_TYPE).alias("sales"),
-        F.coalesce("_prev", ZERO_SUM).cast(SUM_TYPE).alias("prev_sales"),
+        F.coalesce("_cur", zero_sum()).cast(SUM_TYPE).alias("sales"),
+        F.coalesce("_prev", zero_sum()).cast(SUM_TYPE).alias("prev_sales"),
     )
 
 
@@ -151,8 +151,8 @@ def all_weeks_comparison(filtered: DataFrame, catalog: DataFrame, key: str) -> D
     labels = catalog.select("week_start", "week_label")
     return _delta(both.join(labels, "week_start").select(
         "week_label", "week_start", key,
-        F.coalesce("sales", ZERO_SUM).cast(SUM_TYPE).alias("sales"),
-        F.coalesce("prev", ZERO_SUM).cast(SUM_TYPE).alias("prev_sales"),
+        F.coalesce("sales", zero_sum()).cast(SUM_TYPE).alias("sales"),
+        F.coalesce("prev", zero_sum()).cast(SUM_TYPE).alias("prev_sales"),
     ))
 
 

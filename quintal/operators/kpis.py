@@ -16,7 +16,10 @@ from quintal.functions import numbers
 from quintal.operators import weeks as wk
 from quintal.operators.ledger import SUM_TYPE, select_sellers
 
-ZERO_SUM = F.lit(0).cast(SUM_TYPE)
+
+def zero_sum():
+    """A decimal(30,4) zero, the sum of no rows."""
+    return F.lit(0).cast(SUM_TYPE)
 
 
 def customer_week_totals(filtered: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def week_kpis(week_rows: DataFrame, week_label: str | None) -> DataFrame:
     per_customer = week_rows.groupBy("customer_key").agg(
         F.sum("amount").alias("sales"), F.count(F.lit(1)).alias("movements"))
     totals = per_customer.agg(
-        F.coalesce(F.sum("sales"), ZERO_SUM).cast(SUM_TYPE).alias("sales"),
+        F.coalesce(F.sum("sales"), zero_sum()).cast(SUM_TYPE).alias("sales"),
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("movements"), F.lit(0)).cast("bigint").alias("movements"),
     )
@@ -62,7 +65,7 @@ def kpi_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> D
     kpis = weekly_kpis(select_sellers(ledger, sellers)).drop("week_label")
     current = catalog.join(kpis, "week_start", "left").select(
         "week_start", "week_label", "prev_week_label", "prev_week_start",
-        F.coalesce("sales", ZERO_SUM).alias("sales"),
+        F.coalesce("sales", zero_sum()).alias("sales"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"),
     )
@@ -101,7 +104,7 @@ def late_row_restatements(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("week_start", "week_label").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
-        F.coalesce(F.sum(F.when(late, F.col("amount"))), ZERO_SUM).cast(SUM_TYPE)
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), zero_sum()).cast(SUM_TYPE)
         .alias("late_sales"),
         F.max("exported_at").alias("last_exported_at"),
     )

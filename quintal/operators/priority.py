@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quintal.operators.kpis import ZERO_SUM
+from quintal.operators.kpis import zero_sum
 from quintal.operators.ledger import SUM_TYPE
 
 PIVOT_SCHEMA = "week_label string, week_start date, product string, sales decimal(30,4)"
@@ -45,6 +45,6 @@ def priority_pivot(spark: SparkSession, filtered: DataFrame, products: list[str]
     cells = F.transform(
         F.array(*[F.lit(p) for p in present]),
         lambda p: F.struct(p.alias("product"),
-                           F.coalesce(F.element_at(F.col("m"), p), ZERO_SUM).alias("sales")))
+                           F.coalesce(F.element_at(F.col("m"), p), zero_sum()).alias("sales")))
     return per_week.select("week_label", "week_start", F.explode(cells).alias("c")).select(
         "week_label", "week_start", "c.product", F.col("c.sales").cast(SUM_TYPE).alias("sales"))
