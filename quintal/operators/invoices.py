@@ -42,6 +42,12 @@ def invoice_lookup(entries: DataFrame, register: DataFrame) -> DataFrame:
     return joined.select("file_name", "seq", "invoice_no", *_match_columns(F.col("m")))
 
 
+def _substrings(text: Column, n: int) -> Column:
+    """Every substring of length ``n`` (the whole text when shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+    return F.transform(starts, lambda i: text.substr(i, F.lit(n)))
+
+
 def invoice_lookup_contains(entries: DataFrame, register: DataFrame) -> DataFrame:
     """First register row whose text contains the entry's number anywhere (case-sensitive).
 
@@ -59,11 +65,7 @@ def invoice_lookup_contains(entries: DataFrame, register: DataFrame) -> DataFram
                               F.lit(None).cast("string").alias("matched_no"),
                               F.lit(None).cast("string").alias("url"))
     text = F.col("row_text")
-    per_length = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                    lambda i, n=n: text.substr(i, F.lit(n)))
-        for n in lengths
-    ]
+    per_length = [_substrings(text, n) for n in lengths]
     subs = F.filter(F.array_distinct(F.flatten(F.array(*per_length))),
                     lambda s: F.length(s).isin(lengths))
     candidates = register.filter(text.isNotNull()).select(
