@@ -15,9 +15,9 @@ DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + "$"
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
 
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+# Either shape; the date part is then split without further regexes.
+DATE_SHAPE = (r"^(?:[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2})|[0-9]{4}-[0-9]{2}-[0-9]{2})"
+              + _TIME + "$")
 
 
 def parse_delivery_date(raw: Column) -> Column:
@@ -26,23 +26,18 @@ def parse_delivery_date(raw: Column) -> Column:
     Edge whitespace is removed, then the text must be d/M/yyyy, d/M/yy (20yy)
     or yyyy-MM-dd, optionally followed by a time that is dropped. Impossible
     calendar dates (31/02/2024) and month-first texts such as 01/13/2025 fail.
+    One regular expression checks the shape; the parts are then cut out with
+    plain string functions.
     """
     s = strip_or_null(raw)
-    dm_y = F.regexp_extract(s, DAY_FIRST, 3)
-    day_first = _ymd(
-        F.when(F.length(dm_y) == 2, F.concat(F.lit("20"), dm_y)).otherwise(dm_y),
-        F.regexp_extract(s, DAY_FIRST, 2),
-        F.regexp_extract(s, DAY_FIRST, 1),
-    )
-    iso = _ymd(
-        F.regexp_extract(s, ISO_DATE, 1),
-        F.regexp_extract(s, ISO_DATE, 2),
-        F.regexp_extract(s, ISO_DATE, 3),
-    )
-    return (
-        F.when(F.regexp_like(s, F.lit(DAY_FIRST)), day_first)
-        .when(F.regexp_like(s, F.lit(ISO_DATE)), iso)
-    )
+    day_part = F.substring_index(s, " ", 1)
+    parts = F.split(day_part, "/")
+    year = F.get(parts, 2)
+    year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
+    day_first = F.concat_ws("-", year, F.lpad(F.get(parts, 1), 2, "0"),
+                            F.lpad(F.get(parts, 0), 2, "0"))
+    text = F.when(day_part.contains("/"), day_first).otherwise(day_part)
+    return F.when(F.regexp_like(s, F.lit(DATE_SHAPE)), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def iso_year(d: Column) -> Column:

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 # Unicode whitespace at either end of a value (Java regex, Unicode classes on).
 EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, for trimming without a regex.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A run of hyphens and Unicode whitespace, merged into one space in customer keys.
 KEY_SEP = r"(?U)[\s-]+"
 # Characters removed from customer names before they become part of a file name.
@@ -19,12 +25,12 @@ NO_SELLER = ("", "sin dato")
 
 def strip_text(c: Column) -> Column:
     """Value as text without Unicode edge whitespace; null becomes ''."""
-    return F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), EDGE_WS, "")
+    return F.btrim(F.coalesce(c.cast("string"), F.lit("")), F.lit(WHITESPACE))
 
 
 def strip_or_null(c: Column) -> Column:
     """Like :func:`strip_text` but keeps null as null."""
-    return F.regexp_replace(c.cast("string"), EDGE_WS, "")
+    return F.btrim(c.cast("string"), F.lit(WHITESPACE))
 
 
 def customer_key(customer: Column) -> Column:

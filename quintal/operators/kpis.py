@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from quintal.functions import numbers
 from quintal.operators import weeks as wk
-from quintal.operators.ledger import SUM_TYPE, select_sellers
+from quintal.operators.ledger import SUM_TYPE, seller_condition
 
 
 def zero_sum():
@@ -58,30 +58,29 @@ def week_kpis(week_rows: DataFrame, week_label: str | None) -> DataFrame:
 def kpi_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
     """Every catalog week's KPIs and their % change on the previous observed week.
 
-    Weeks whose rows all lack a real seller stay in, with zero KPIs, and still
-    serve as the base of the following week.
+    One pass over the ledger: rows are summed per (week, customer) with the
+    seller filter as a condition, so weeks whose rows all lack a real seller
+    stay in with zero KPIs and still serve as the next week's base. The
+    per-week result has one row per calendar week, so the previous week comes
+    from ``lag`` over that short list, not from a join.
     """
-    catalog = wk.previous_observed_week(wk.week_catalog(ledger))
-    kpis = weekly_kpis(select_sellers(ledger, sellers)).drop("week_label")
-    current = catalog.join(kpis, "week_start", "left").select(
-        "week_start", "week_label", "prev_week_label", "prev_week_start",
-        F.coalesce("sales", zero_sum()).alias("sales"),
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"),
-    )
-    current = _with_ticket(current)
-    base = current.select(
-        F.col("week_start").alias("prev_week_start"),
-        F.col("sales").alias("p_sales"), F.col("customers").alias("p_customers"),
-        F.col("movements").alias("p_movements"), F.col("avg_ticket").alias("p_avg_ticket"),
+    keep = seller_condition(sellers)
+    per_customer = ledger.groupBy("week_start", "week_label", "customer_key").agg(
+        F.sum(F.when(keep, F.col("amount"))).alias("sales"),
+        F.count_if(keep).alias("movements"))
+    weekly = per_customer.groupBy("week_start", "week_label").agg(
+        F.coalesce(F.sum("sales"), zero_sum()).cast(SUM_TYPE).alias("sales"),
+        F.count_if(F.col("movements") > 0).alias("customers"),
+        F.sum("movements").cast("bigint").alias("movements"),
     )
-    both = current.join(base, "prev_week_start", "left")
+    weekly = _with_ticket(weekly)
+    w = Window.orderBy("week_start")
 
     def change(name: str):
-        return F.coalesce(numbers.pct_change(F.col(name), F.col("p_" + name)), F.lit(0.0))
+        return F.coalesce(numbers.pct_change(F.col(name), F.lag(name).over(w)), F.lit(0.0))
 
-    return both.select(
-        "week_label", "week_start", F.col("prev_week_label").alias("previous_week"),
+    return weekly.select(
+        "week_label", "week_start", F.lag("week_label").over(w).alias("previous_week"),
         "sales", "customers", "movements", "avg_ticket",
         change("sales").alias("sales_pct"),
         change("customers").alias("customers_pct"),

@@ -63,22 +63,33 @@ def clean_sales(deliveries: DataFrame) -> DataFrame:
 
     Repeated sheet rows stay repeated: in the sheet they are separate deliveries.
     """
-    df = deliveries.select(*cleaned_columns(deliveries), "note", "exported_at")
-    df = df.filter(F.col("delivery_date").isNotNull())
+    spread = ["_slot"] if "_slot" in deliveries.columns else []
+    df = deliveries.select(*cleaned_columns(deliveries), "note", "exported_at", *spread)
+    keep = F.col("delivery_date").isNotNull()
+    if spread:
+        # Referencing the spread marker keeps the date filter (and the parsing
+        # it needs) after the exchange that dealt rows over all task slots.
+        keep = keep & (F.col("_slot") >= 0)
+    df = df.filter(keep)
     return with_week_fields(df).select(*LEDGER_COLUMNS)
 
 
+def seller_condition(sellers: list[str] | None = None) -> Column:
+    """True for rows of real sellers, and with a list only of those sellers."""
+    real = text.is_real_seller(F.col("seller"))
+    if sellers is None:
+        return real
+    if not sellers:
+        return F.lit(False)
+    return real & F.col("seller").isin(list(sellers))
+
+
 def select_sellers(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
     """Rows of real sellers; with a list, only those sellers (exact, case-sensitive).
 
     ``None`` keeps every real seller; an empty list keeps nothing.
     """
-    real = ledger.filter(text.is_real_seller(F.col("seller")))
-    if sellers is None:
-        return real
-    if not sellers:
-        return real.filter(F.lit(False))
-    return real.filter(F.col("seller").isin(list(sellers)))
+    return ledger.filter(seller_condition(sellers))
 
 
 def seller_domain(ledger: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ def _entries(spark, tables_dir):
 
 
 def _register(spark, tables_dir):
-    return reg.register_rows(read_table(spark, tables_dir, "register_pages"))
+    return reg.register_rows(read_table(spark, tables_dir, "register_pages", spread=True))
 
 
 def _documents(spark, tables_dir):
-    return read_table(spark, tables_dir, "invoice_documents")
+    return read_table(spark, tables_dir, "invoice_documents", spread=True)
 
 
 def scan_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:

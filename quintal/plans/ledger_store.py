@@ -93,4 +93,4 @@ def ledger_week_partitions(spark: SparkSession, tables_dir: str,
                            store: str | None = None) -> DataFrame:
     """Bring a week-partitioned ledger store up to date with the deliveries table."""
     store = store or new_run_dir(spark, "ledger_week_partitions")
-    return update_ledger_store(spark, read_table(spark, tables_dir, "deliveries"), store)
+    return update_ledger_store(spark, read_table(spark, tables_dir, "deliveries", spread=True), store)

@@ -82,6 +82,6 @@ def weekly_sales_report(spark: SparkSession, tables_dir: str, week: str | None =
                         out_dir: str | None = None) -> DataFrame:
     """Run the weekly report over the stored sheet and priority list."""
     return build_report(
-        spark, read_table(spark, tables_dir, "deliveries"),
+        spark, read_table(spark, tables_dir, "deliveries", spread=True),
         read_table(spark, tables_dir, "priority_products"),
         out_dir or new_run_dir(spark, "weekly_sales_report"), week, sellers, products)

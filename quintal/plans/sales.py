@@ -20,7 +20,7 @@ from quintal.runtime import read_table
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw sales sheet."""
-    return read_table(spark, tables_dir, "deliveries")
+    return read_table(spark, tables_dir, "deliveries", spread=True)
 
 
 def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

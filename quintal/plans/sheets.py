@@ -11,7 +11,7 @@ from quintal.sources import sheets
 
 def sheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored export files."""
-    return read_table(spark, tables_dir, "sheet_files")
+    return read_table(spark, tables_dir, "sheet_files", spread=True)
 
 
 def scan_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,9 +14,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one parquet table by name from a folder of tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one parquet table by name from a folder of tables.
+
+    ``spread`` is for raw tables whose rows need CPU-heavy parsing: when the
+    scan yields fewer splits than the cluster has task slots (one large row
+    group, a handful of files), rows are dealt round-robin over all slots
+    first. Large inputs already arrive in many splits and are left alone.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows over every task slot when the input has fewer partitions than slots.
+
+    The partition-id column is non-deterministic, which keeps the optimizer
+    from pushing later (expensive) filters below the exchange, back into the
+    few scan tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots).withColumn("_slot", F.spark_partition_id())
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
