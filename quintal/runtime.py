@@ -26,6 +26,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return spread_rows(df) if spread else df
 
 
+# Column added by :func:`spread_rows`; it is not part of any table.
+SPREAD_MARKER = "_slot"
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
     """Deal rows over every task slot when the input has fewer partitions than slots.
 
@@ -35,7 +39,7 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots).withColumn("_slot", F.spark_partition_id())
+        return df.repartition(slots).withColumn(SPREAD_MARKER, F.spark_partition_id())
     return df
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintal.functions.text import EDGE_WS
+from quintal.functions.text import strip_or_null
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +15,7 @@ LINE_END = r"\r\n|\r|\n"
 
 
 def _numbers(content):
-    lines = F.transform(F.split(content, LINE_END, -1), lambda x: F.regexp_replace(x, EDGE_WS, ""))
+    lines = F.transform(F.split(content, LINE_END, -1), strip_or_null)
     return F.filter(lines, lambda x: x != "")
 
 
