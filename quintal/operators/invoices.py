@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quintal.functions import documents as doc
+from quintal.operators.rankings import rank_within
 from quintal.runtime import ship_with_tasks
 from quintal.sources import documents as docsrc
 
@@ -152,8 +152,10 @@ def register_url_names(register: DataFrame) -> DataFrame:
 # candidates therefore share a root once trailing _<digits> groups are stripped
 # ("family"); different families never compete for a name. A family with one
 # stem needs no sequential walk: its j-th row (in worklist order) takes the j-th
-# candidate not already in the folder. Only families with several stems run the
-# exact sequential walk, one family per group.
+# candidate not already in the folder, and j comes from a range-partitioned
+# sort, so a stem listed very many times is still ranked by many tasks. Only
+# families with several stems run the exact sequential walk, one family per
+# group.
 
 SUFFIXED = r"^(.*)_([1-9][0-9]{0,17})$"
 UNIQUE_SCHEMA = "file_name string, seq bigint, invoice_no string, saved_name string"
@@ -219,8 +221,7 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
     occupied = _existing_slots(existing).join(
         single.select("stem").distinct(), "stem", "left_semi").groupBy("stem").agg(
         F.array_sort(F.collect_set("slot")).alias("occupied"))
-    ranked = single.withColumn("j", F.row_number().over(
-        Window.partitionBy("stem").orderBy("file_name", "seq")) - 1)
+    ranked = rank_within(single, "stem", [F.col("file_name").asc(), F.col("seq").asc()], "j")
     ranked = ranked.join(occupied, "stem", "left")
     slot = F.aggregate(F.coalesce("occupied", F.array().cast("array<bigint>")),
                        F.col("j").cast("bigint"),

@@ -26,21 +26,36 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank",
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """1-based position of every row in a total order, computed in parallel.
 
-    The rows are range-partitioned and sorted, each range partition numbers its
-    own rows, and a prefix sum over the (few) per-partition counts gives each
-    partition its offset. The numbered ranges are checkpointed to the shared
-    checkpoint folder so both passes see the same partitioning.
+    The rows are range-partitioned and sorted; within the sort stage each row
+    gets its partition id and a per-partition counter (the low bits of
+    ``monotonically_increasing_id``). That numbering is checkpointed to the
+    shared checkpoint folder, so every later pass sees the same partitions,
+    and a prefix sum over the per-partition counts (one row per partition,
+    broadcast) turns local numbers into global positions. A key that holds a
+    large share of the rows is spread over several range partitions.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = ordered.withColumn("_local", F.row_number().over(local)).checkpoint(eager=True)
+    numbered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono")).checkpoint(eager=True)
+    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     joined = numbered.join(F.broadcast(offsets), "_part")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_part", "_local", "_offset")
+    return joined.withColumn(name, (F.col("_offset") + local).cast("long")).drop(
+        "_part", "_mono", "_offset")
+
+
+def rank_within(df: DataFrame, key: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """0-based rank of each row within its key, without sorting a whole key in one task.
+
+    Uses the global position in (key, order) and subtracts the key's first
+    position; the per-key minimum combines map-side.
+    """
+    positioned = global_position(df, [F.col(key).asc(), *order], "_pos")
+    first = positioned.groupBy(key).agg(F.min("_pos").alias("_first"))
+    return positioned.join(first, key).withColumn(
+        name, F.col("_pos") - F.col("_first")).drop("_pos", "_first")
 
 
 def by_sales(key: str) -> list[Column]:
@@ -100,7 +115,7 @@ def product_table(comparison: DataFrame) -> DataFrame:
     """Product comparison as local-style display text, by current sales."""
     ranked = global_position(comparison, by_sales("product"))
     return ranked.select(
-        "position", "product",
+        F.col("position").cast("int").alias("position"), "product",
         numbers.format_integer(F.col("sales")).alias("sales_text"),
         numbers.format_integer(F.col("prev_sales")).alias("prev_sales_text"),
         numbers.format_integer(F.col("delta")).alias("delta_text"),
@@ -112,7 +127,7 @@ def customer_table(comparison: DataFrame) -> DataFrame:
     """Customer comparison as local-style display text, by current sales."""
     ranked = global_position(comparison, by_sales("customer_key"))
     return ranked.select(
-        "position", "customer_key", "customer",
+        F.col("position").cast("int").alias("position"), "customer_key", "customer",
         numbers.format_integer(F.col("sales")).alias("sales_text"),
         numbers.format_integer(F.col("prev_sales")).alias("prev_sales_text"),
         numbers.format_integer(F.col("delta")).alias("delta_text"),
@@ -126,13 +141,14 @@ def seller_rankings(scorecard: DataFrame) -> DataFrame:
         F.struct(F.lit("customers").alias("ranking"),
                  F.col("customers").cast("decimal(30,4)").alias("value")),
     )).alias("r")).select("r.ranking", "seller", "r.value")
-    ranked = top_k(long, [F.col("value").asc(), F.col("seller").asc()], 2**31 - 1, "position",
-                   ["ranking"])
+    w = Window.partitionBy("ranking").orderBy(F.col("value").asc(), F.col("seller").asc())
+    ranked = long.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.select("ranking", "position", "seller", "value",
                          numbers.format_integer(F.col("value")).alias("label"))
 
 
 def spelling_positions(spelling_totals: DataFrame) -> DataFrame:
     """Positions of (key, spelling) totals by sales, then key, then spelling."""
-    return global_position(spelling_totals, [F.col("sales").desc(), F.col("customer_key").asc(),
-                                             F.col("customer").asc()])
+    ranked = global_position(spelling_totals, [F.col("sales").desc(), F.col("customer_key").asc(),
+                                               F.col("customer").asc()])
+    return ranked.withColumn("position", F.col("position").cast("int"))
