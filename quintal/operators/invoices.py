@@ -206,7 +206,12 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
     """Final names: customer names made unique against the folder and earlier entries.
 
     Staging names are kept as they are, so several entries may share one.
+    The name rows (one small row per collectable entry) are checkpointed
+    first: every branch below reads them, and none should repeat the lookup
+    and document parsing behind them.
     """
+    names = names.select("file_name", "seq", "invoice_no", "name_kind", "base_name").checkpoint(
+        eager=True)
     staging = names.filter(F.col("name_kind") == "staging").select(
         "file_name", "seq", "invoice_no", F.col("base_name").alias("saved_name"))
     customer = names.filter(F.col("name_kind") == "customer").select(
