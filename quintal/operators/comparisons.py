@@ -171,3 +171,67 @@ def customer_comparison_all_weeks(filtered: DataFrame, catalog: DataFrame) -> Da
     return named.select("week_label", "customer_key",
                         F.coalesce("customer", "customer_key").alias("customer"),
                         "sales", "prev_sales", "delta")
+
+
+def customer_churn_by_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog week: customers who are new, returning or lost against the base week.
+
+    A customer is present in a week when it has filtered rows there. New:
+    present now, absent in the previous observed week; returning: present in
+    both; lost: present only in the previous week. Sales of new and returning
+    customers and the base-week sales of lost ones show what each group is worth.
+    """
+    totals = weekly_key_totals(filtered, "customer_key")
+    forward = wk.next_observed_week(catalog)
+    moved = totals.join(forward, "week_start").select(
+        F.col("next_week_start").alias("week_start"), "customer_key", F.col("sales").alias("prev"))
+    both = totals.join(moved, ["week_start", "customer_key"], "full")
+    now, before = F.col("sales").isNotNull(), F.col("prev").isNotNull()
+    per_week = both.groupBy("week_start").agg(
+        F.count_if(now & ~before).alias("new_customers"),
+        F.count_if(now & before).alias("returning_customers"),
+        F.count_if(~now & before).alias("lost_customers"),
+        F.sum(F.when(now & ~before, F.col("sales"))).alias("new_sales"),
+        F.sum(F.when(now & before, F.col("sales"))).alias("returning_sales"),
+        F.sum(F.when(~now & before, F.col("prev"))).alias("lost_prev_sales"),
+    )
+    weeks = catalog.select("week_start", "week_label")
+    return weeks.join(per_week, "week_start", "left").select(
+        "week_label", "week_start",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("new_customers", "returning_customers", "lost_customers")],
+        *[F.coalesce(c, zero_sum()).cast(SUM_TYPE).alias(c)
+          for c in ("new_sales", "returning_sales", "lost_prev_sales")],
+    )
+
+
+def seller_week_over_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each seller's weekly sales, customers and movements against the previous observed week.
+
+    One row per (catalog week, seller) where the seller had rows in the week or
+    in its base week; a seller absent from the base week shows 0% change.
+    """
+    card = seller_scorecard(filtered, by_week=True).join(
+        catalog.select("week_label", "week_start"), "week_label").drop("position")
+    forward = wk.next_observed_week(catalog)
+    moved = card.join(forward, "week_start").select(
+        F.col("next_week_start").alias("week_start"), "seller",
+        F.col("sales").alias("prev_sales"), F.col("customers").alias("prev_customers"),
+        F.col("movements").alias("prev_movements"))
+    both = card.drop("week_label").join(moved, ["week_start", "seller"], "full").join(
+        catalog.select("week_start", "week_label"), "week_start")
+    filled = both.select(
+        "week_label", "week_start", "seller",
+        F.coalesce("sales", zero_sum()).cast(SUM_TYPE).alias("sales"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"),
+        F.coalesce("prev_sales", zero_sum()).cast(SUM_TYPE).alias("prev_sales"),
+        F.coalesce("prev_customers", F.lit(0)).cast("bigint").alias("prev_customers"),
+        F.coalesce("prev_movements", F.lit(0)).cast("bigint").alias("prev_movements"),
+    )
+    return filled.select(
+        "*",
+        numbers.pct_change(F.col("sales"), F.col("prev_sales")).alias("sales_pct"),
+        numbers.pct_change(F.col("customers"), F.col("prev_customers")).alias("customers_pct"),
+        numbers.pct_change(F.col("movements"), F.col("prev_movements")).alias("movements_pct"),
+    )

@@ -277,4 +277,24 @@ def failure_reasons(outcome_rows: DataFrame) -> DataFrame:
     ])).alias("r")).select("r.error", "r.n")
 
 
+def register_duplicates(register: DataFrame) -> DataFrame:
+    """Invoice numbers listed on more than one register row, to audit the search results.
+
+    Per number: how many rows and pages list it, how many distinct links they
+    carry, and the first listing (the one a lookup uses). Numbers whose rows
+    link to different documents are the ones whose collected file may depend on
+    which listing is used.
+    """
+    listed = register.filter(F.col("invoice_no").isNotNull())
+    per_number = listed.groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("page_id").alias("pages"),
+        F.count_distinct("url").alias("urls"),
+        F.min(F.struct("page_id", "row_pos")).alias("first"),
+    )
+    return per_number.filter(F.col("rows") > 1).select(
+        "invoice_no", "rows", "pages", "urls",
+        F.col("first.page_id").alias("first_page_id"), F.col("first.row_pos").alias("first_row_pos"))
+
+
 ship_with_tasks(__name__)

@@ -167,3 +167,8 @@ def run_summary(spark: SparkSession, tables_dir: str, match: str = "exact") -> D
 def failure_reasons(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
     """Failed outcomes per reason."""
     return inv.failure_reasons(_outcomes(spark, tables_dir, match))
+
+
+def register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers listed more than once in the stored result pages."""
+    return inv.register_duplicates(_register(spark, tables_dir))

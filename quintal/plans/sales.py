@@ -377,3 +377,17 @@ def seller_scorecard_all_weeks(spark: SparkSession, tables_dir: str, sellers=Non
     """Seller scorecard of every week."""
     card = cmp.seller_scorecard(_filtered(spark, tables_dir, sellers), by_week=True)
     return card.select("week_label", "seller", "sales", "customers", "movements", "position")
+
+
+# Customer base and seller trends ---------------------------------------------
+
+def customer_churn_by_week(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
+    """New, returning and lost customers of every week against its base week."""
+    lg = sales_ledger(spark, tables_dir)
+    return cmp.customer_churn_by_week(ledger.select_sellers(lg, sellers), wk.week_catalog(lg))
+
+
+def seller_week_over_week(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
+    """Every seller's weekly KPIs against the previous observed week."""
+    lg = sales_ledger(spark, tables_dir)
+    return cmp.seller_week_over_week(ledger.select_sellers(lg, sellers), wk.week_catalog(lg))

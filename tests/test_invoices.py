@@ -164,3 +164,23 @@ def test_register_parser_on_dirty_rows(spark):
     rows = register.register_rows(pages).orderBy("row_pos").collect()
     assert [(r["row_pos"], r["invoice_no"], r["url"]) for r in rows] == [
         (0, "1", None), (1, "2", "u?a=1&b=2")]
+
+
+def test_register_duplicates_equal_brute_force(spark):
+    from conftest import data_dir
+    from quintal.runtime import read_table
+
+    reg = register.register_rows(read_table(spark, data_dir("odd"), "register_pages"))
+    rows = [r for r in reg.collect() if r["invoice_no"] is not None]
+    groups: dict[str, list] = {}
+    for r in rows:
+        groups.setdefault(r["invoice_no"], []).append(r)
+    expected = {
+        n: (len(g), len({r["page_id"] for r in g}), len({r["url"] for r in g if r["url"]}),
+            min((r["page_id"], r["row_pos"]) for r in g))
+        for n, g in groups.items() if len(g) > 1
+    }
+    got = {r["invoice_no"]: (r["rows"], r["pages"], r["urls"], (r["first_page_id"],
+                                                                 r["first_row_pos"]))
+           for r in inv.register_duplicates(reg).collect()}
+    assert expected and got == expected

@@ -154,3 +154,35 @@ def test_weekly_report_publishes_tables(spark, tables, scratch):
     assert os.listdir(os.path.join(out, "top_products")) == ["report_week=2025-S02"]
     assert report.weekly_sales_report(spark, tables, week="1999-S01",
                                       out_dir=os.path.join(scratch, "none")).count() == 0
+
+
+def test_customer_churn_by_week(spark, tables):
+    got = {r["week_label"]: (r["new_customers"], r["returning_customers"], r["lost_customers"],
+                             r["new_sales"], r["returning_sales"], r["lost_prev_sales"])
+           for r in sales.customer_churn_by_week(spark, tables).collect()}
+    d = Decimal
+    assert got == {
+        "2024-S51": (2, 0, 0, d("3000"), d("0"), d("0")),
+        "2025-S01": (1, 2, 0, d("1000"), d("7000"), d("0")),
+        "2025-S02": (2, 2, 1, d("2200.5"), d("4800"), d("1000")),
+        "2025-S03": (0, 0, 4, d("0"), d("0"), d("7000.5")),
+        "2025-S04": (1, 0, 0, d("2500"), d("0"), d("0")),
+    }
+
+
+def test_seller_week_over_week(spark, tables):
+    got = {(r["week_label"], r["seller"]): (r["sales"], r["prev_sales"], r["customers"],
+                                            round(r["sales_pct"], 2))
+           for r in sales.seller_week_over_week(spark, tables).collect()}
+    d = Decimal
+    assert got == {
+        ("2024-S51", "Ana"): (d("1000"), d("0"), 1, 0.0),
+        ("2024-S51", "Bea"): (d("2000"), d("0"), 1, 0.0),
+        ("2025-S01", "Ana"): (d("3000"), d("1000"), 1, 200.0),
+        ("2025-S01", "Bea"): (d("5000"), d("2000"), 2, 150.0),
+        ("2025-S02", "Ana"): (d("6500.5"), d("3000"), 2, 116.68),
+        ("2025-S02", "Bea"): (d("500"), d("5000"), 3, -90.0),
+        ("2025-S03", "Ana"): (d("0"), d("6500.5"), 0, -100.0),
+        ("2025-S03", "Bea"): (d("0"), d("500"), 0, -100.0),
+        ("2025-S04", "Ana"): (d("2500"), d("0"), 1, 0.0),
+    }
