@@ -37,7 +37,7 @@ def parse_delivery_date(raw: Column) -> Column:
     day_first = F.concat_ws("-", year, F.lpad(F.get(parts, 1), 2, "0"),
                             F.lpad(F.get(parts, 0), 2, "0"))
     text = F.when(day_part.contains("/"), day_first).otherwise(day_part)
-    return F.when(F.regexp_like(s, F.lit(DATE_SHAPE)), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(F.regexp_like(s, F.lit(DATE_SHAPE)), text.try_cast("date"))
 
 
 def iso_year(d: Column) -> Column:

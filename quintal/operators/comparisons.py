@@ -124,7 +124,7 @@ def seller_scorecard(rows: DataFrame, by_week: bool = False) -> DataFrame:
     Pre-aggregated per (seller, customer) so a hot customer does not skew the
     distinct count.
     """
-    weeks = ["week_label"] if by_week else []
+    weeks = ["week_start"] if by_week else []
     per_customer = rows.groupBy(*weeks, "seller", "customer_key").agg(
         F.sum("amount").alias("sales"), F.count(F.lit(1)).alias("movements"))
     card = per_customer.groupBy(*weeks, "seller").agg(
@@ -132,6 +132,8 @@ def seller_scorecard(rows: DataFrame, by_week: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum("movements").cast("bigint").alias("movements"),
     )
+    if by_week:
+        card = wk.with_week_fields(card).drop("iso_year", "iso_week")
     w = Window.partitionBy(*weeks).orderBy(F.col("sales").desc(), F.col("seller").asc())
     return card.withColumn("position", F.row_number().over(w).cast("int"))
 
@@ -211,8 +213,7 @@ def seller_week_over_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
     One row per (catalog week, seller) where the seller had rows in the week or
     in its base week; a seller absent from the base week shows 0% change.
     """
-    card = seller_scorecard(filtered, by_week=True).join(
-        catalog.select("week_label", "week_start"), "week_label").drop("position")
+    card = seller_scorecard(filtered, by_week=True).drop("position")
     forward = wk.next_observed_week(catalog)
     moved = card.join(forward, "week_start").select(
         F.col("next_week_start").alias("week_start"), "seller",

@@ -24,17 +24,19 @@ def zero_sum():
 
 def customer_week_totals(filtered: DataFrame) -> DataFrame:
     """Sales and movements per (week, customer_key)."""
-    return filtered.groupBy("week_start", "week_label", "customer_key").agg(
+    return filtered.groupBy("week_start", "customer_key").agg(
         F.sum("amount").alias("sales"), F.count(F.lit(1)).alias("movements"))
 
 
 def weekly_kpis(filtered: DataFrame) -> DataFrame:
     """Per week with filtered rows: sales, customers, movements."""
-    return customer_week_totals(filtered).groupBy("week_start", "week_label").agg(
+    per_week = customer_week_totals(filtered).groupBy("week_start").agg(
         F.sum("sales").cast(SUM_TYPE).alias("sales"),
         F.count(F.lit(1)).alias("customers"),
         F.sum("movements").cast("bigint").alias("movements"),
     )
+    return wk.with_week_fields(per_week).select(
+        "week_start", "week_label", "sales", "customers", "movements")
 
 
 def _with_ticket(df: DataFrame) -> DataFrame:
@@ -65,15 +67,15 @@ def kpi_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> D
     from ``lag`` over that short list, not from a join.
     """
     keep = seller_condition(sellers)
-    per_customer = ledger.groupBy("week_start", "week_label", "customer_key").agg(
+    per_customer = ledger.groupBy("week_start", "customer_key").agg(
         F.sum(F.when(keep, F.col("amount"))).alias("sales"),
         F.count_if(keep).alias("movements"))
-    weekly = per_customer.groupBy("week_start", "week_label").agg(
+    weekly = per_customer.groupBy("week_start").agg(
         F.coalesce(F.sum("sales"), zero_sum()).cast(SUM_TYPE).alias("sales"),
         F.count_if(F.col("movements") > 0).alias("customers"),
         F.sum("movements").cast("bigint").alias("movements"),
     )
-    weekly = _with_ticket(weekly)
+    weekly = wk.with_week_fields(_with_ticket(weekly))
     w = Window.orderBy("week_start")
 
     def change(name: str):
@@ -91,8 +93,8 @@ def kpi_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> D
 
 def weekly_trend(filtered: DataFrame) -> DataFrame:
     """Filtered sales per week with rows, oldest first (position 1)."""
-    per_week = filtered.groupBy(*wk.WEEK_COLUMNS).agg(
-        F.sum("amount").cast(SUM_TYPE).alias("sales"))
+    per_week = filtered.groupBy("week_start").agg(F.sum("amount").cast(SUM_TYPE).alias("sales"))
+    per_week = wk.with_week_fields(per_week).select(*wk.WEEK_COLUMNS, "sales")
     return per_week.withColumn(
         "position", F.row_number().over(Window.orderBy("week_start")).cast("int"))
 
@@ -100,13 +102,15 @@ def weekly_trend(filtered: DataFrame) -> DataFrame:
 def late_row_restatements(ledger: DataFrame) -> DataFrame:
     """Per week: rows, rows exported after the week ended, their sales, last export."""
     late = F.col("exported_at") >= F.to_timestamp_ntz(F.date_add("week_start", 7))
-    return ledger.groupBy("week_start", "week_label").agg(
+    per_week = ledger.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
         F.coalesce(F.sum(F.when(late, F.col("amount"))), zero_sum()).cast(SUM_TYPE)
         .alias("late_sales"),
         F.max("exported_at").alias("last_exported_at"),
     )
+    return wk.with_week_fields(per_week).select(
+        "week_start", "week_label", "rows", "late_rows", "late_sales", "last_exported_at")
 
 
 def approx_weekly_customers(filtered: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -116,11 +120,10 @@ def approx_weekly_customers(filtered: DataFrame, rsd: float = 0.01) -> DataFrame
     the shuffle; ``rsd`` 0.01 keeps estimates well inside a 5% error.
     """
     grouped = filtered.groupingSets(
-        [["week_label", "week_start", "seller"], ["week_label", "week_start"]],
-        "week_label", "week_start", "seller",
+        [["week_start", "seller"], ["week_start"]], "week_start", "seller",
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customer_key", rsd).alias("customers_approx"),
     )
-    return grouped.select("week_label", "week_start", "seller", "rows",
+    return wk.with_week_fields(grouped).select("week_label", "week_start", "seller", "rows",
                           F.col("customers_approx").cast("bigint").alias("customers_approx"))

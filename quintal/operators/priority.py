@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from quintal.operators.kpis import zero_sum
 from quintal.operators.ledger import SUM_TYPE
+from quintal.operators.weeks import with_week_fields
 
 PIVOT_SCHEMA = "week_label string, week_start date, product string, sales decimal(30,4)"
 
@@ -34,14 +35,14 @@ def priority_pivot(spark: SparkSession, filtered: DataFrame, products: list[str]
     if not products:
         return spark.createDataFrame([], PIVOT_SCHEMA)
     kept = filtered.filter(F.col("product_base").isin(list(dict.fromkeys(products))))
-    weekly = kept.groupBy("week_label", "week_start", "product_base").agg(
+    weekly = kept.groupBy("week_start", "product_base").agg(
         F.sum("amount").cast(SUM_TYPE).alias("sales"))
     present = sorted(r["product_base"] for r in
                      weekly.select("product_base").distinct().collect())
     if not present:
         return spark.createDataFrame([], PIVOT_SCHEMA)
-    per_week = weekly.groupBy("week_label", "week_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_base", "sales"))).alias("m"))
+    per_week = with_week_fields(weekly.groupBy("week_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("product_base", "sales"))).alias("m")))
     cells = F.transform(
         F.array(*[F.lit(p) for p in present]),
         lambda p: F.struct(p.alias("product"),

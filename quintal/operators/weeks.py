@@ -19,9 +19,21 @@ from quintal.functions import dates
 WEEK_COLUMNS = ["iso_year", "iso_week", "week_label", "week_start"]
 
 
+def with_week_fields(df: DataFrame) -> DataFrame:
+    """ISO year, week and label from ``week_start``.
+
+    Aggregations group by the Monday alone and add these afterwards, on one row
+    per week instead of one per ledger row.
+    """
+    ws = F.col("week_start")
+    return df.withColumns({
+        "iso_year": dates.iso_year(ws), "iso_week": dates.iso_week(ws),
+        "week_label": dates.week_label_of(ws)})
+
+
 def week_catalog(ledger: DataFrame) -> DataFrame:
     """Every ISO week present in the unfiltered ledger, newest first (position 1)."""
-    weeks = ledger.select(*WEEK_COLUMNS).distinct()
+    weeks = with_week_fields(ledger.select("week_start").distinct()).select(*WEEK_COLUMNS)
     return weeks.withColumn(
         "position", F.row_number().over(Window.orderBy(F.col("week_start").desc())).cast("int"))
 
@@ -50,8 +62,7 @@ def resolve_week(catalog: DataFrame, week: str | None = None) -> DataFrame:
     """One row for the requested label (default: the newest week) and its base week."""
     weeks = previous_observed_week(catalog)
     if week is None:
-        newest = catalog.agg(F.max("week_start").alias("newest"))
-        return weeks.join(newest, weeks["week_start"] == newest["newest"], "left_semi")
+        return weeks.orderBy(F.col("week_start").desc()).limit(1)
     return weeks.filter(F.col("week_label") == F.lit(week))
 
 

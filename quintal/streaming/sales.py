@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import kpis, ledger
+from quintal.operators.weeks import with_week_fields
 
 DELIVERIES_SCHEMA = (
     "delivery_date string, customer string, product string, amount string, seller string, "
@@ -61,8 +62,8 @@ def _overwrite(path: str):
 def stream_weekly_trend(spark: SparkSession, rows: DataFrame, published: str, checkpoint: str,
                         available_now: bool = True):
     """Keep filtered weekly sales current; the whole table is republished per trigger."""
-    trend = ledger.select_sellers(ledger.clean_sales(rows)).groupBy(
-        "week_start", "week_label").agg(F.sum("amount").cast(ledger.SUM_TYPE).alias("sales"))
+    trend = with_week_fields(ledger.select_sellers(ledger.clean_sales(rows)).groupBy(
+        "week_start").agg(F.sum("amount").cast(ledger.SUM_TYPE).alias("sales")))
     writer = (trend.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite(published)))
     return _run(writer, available_now)
@@ -75,12 +76,12 @@ def stream_weekly_kpis_approx(spark: SparkSession, rows: DataFrame, published: s
     Exact distinct counts would keep every customer key in state; a
     HyperLogLog++ sketch per week keeps a few kilobytes instead.
     """
-    weekly = ledger.select_sellers(ledger.clean_sales(rows)).groupBy(
-        "week_start", "week_label").agg(
+    weekly = with_week_fields(ledger.select_sellers(ledger.clean_sales(rows)).groupBy(
+        "week_start").agg(
         F.sum("amount").cast(ledger.SUM_TYPE).alias("sales"),
         F.count(F.lit(1)).alias("movements"),
         F.approx_count_distinct("customer_key", rsd).alias("customers_approx"),
-    )
+    ))
     writer = (weekly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite(published)))
     return _run(writer, available_now)
