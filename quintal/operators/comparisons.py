@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from quintal.functions import numbers
 from quintal.operators import weeks as wk
 from quintal.operators.kpis import zero_sum
-from quintal.operators.ledger import SUM_TYPE
+from quintal.operators.ledger import SUM_TYPE, seller_condition
 from quintal.operators.weeks import ChosenWeek
 
 DELTA_TYPE = "decimal(31,4)"
@@ -84,13 +84,25 @@ def customer_first_name(filtered: DataFrame) -> DataFrame:
 
 
 def customer_comparison(filtered: DataFrame, chosen: ChosenWeek) -> DataFrame:
-    """Both weeks' customer totals and the difference, under the earliest spelling."""
-    totals = _delta(period_totals(filtered, "customer_key", chosen))
-    names = customer_first_name(filtered)
-    named = totals.join(names, "customer_key", "left")
-    return named.select("customer_key",
-                        F.coalesce("customer", "customer_key").alias("customer"),
-                        "sales", "prev_sales", "delta")
+    """Both weeks' customer totals and the difference, under the earliest spelling.
+
+    The earliest spelling needs the whole filtered history, so one aggregation
+    per customer over all filtered rows yields the two weeks' sales and the
+    spelling together, instead of a second pass and a join.
+    """
+    cur, prev = _is_week(chosen.week_start), _is_week(chosen.prev_week_start)
+    per_key = filtered.groupBy("customer_key").agg(
+        F.sum(F.when(cur, F.col("amount"))).alias("_cur"),
+        F.sum(F.when(prev, F.col("amount"))).alias("_prev"),
+        F.count_if(cur | prev).alias("_rows"),
+        F.min(F.struct("delivery_date", "customer")).alias("_first"),
+    ).filter(F.col("_rows") > 0)
+    return _delta(per_key.select(
+        "customer_key",
+        F.coalesce("_first.customer", "customer_key").alias("customer"),
+        F.coalesce("_cur", zero_sum()).cast(SUM_TYPE).alias("sales"),
+        F.coalesce("_prev", zero_sum()).cast(SUM_TYPE).alias("prev_sales"),
+    )).select("customer_key", "customer", "sales", "prev_sales", "delta")
 
 
 def customer_recent_name_comparison(filtered: DataFrame, chosen: ChosenWeek) -> DataFrame:
@@ -138,56 +150,82 @@ def seller_scorecard(rows: DataFrame, by_week: bool = False) -> DataFrame:
     return card.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def weekly_key_totals(rows: DataFrame, key: str) -> DataFrame:
-    """Sales per (week_start, key)."""
-    return rows.groupBy("week_start", key).agg(F.sum("amount").alias("sales"))
+def key_week_summary(ledger: DataFrame, key: str, keep: Column,
+                     first_spelling: bool = False) -> DataFrame:
+    """One pass over the whole ledger: per (week_start, key), sales and rows kept by ``keep``.
 
+    Every ledger week appears (``kept`` 0 where the filter keeps nothing), so
+    the week catalog, the weekly totals and the earliest spellings all come
+    from this one aggregate instead of separate scans. Partial aggregation
+    keeps a hot key to one row per task and week.
+    """
+    aggs = [F.sum(F.when(keep, F.col("amount"))).alias("sales"), F.count_if(keep).alias("kept")]
+    if first_spelling:
+        aggs.append(F.min(F.when(keep, F.struct("delivery_date", "customer"))).alias("first"))
+    return ledger.groupBy("week_start", key).agg(*aggs)
 
-def all_weeks_comparison(filtered: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
-    """For every catalog week: per key, sales of the week and of its previous observed week."""
-    totals = weekly_key_totals(filtered, key)
-    forward = wk.next_observed_week(catalog)
+
+def summary_catalog(summary: DataFrame) -> DataFrame:
+    """The week catalog (week_start only) of a key-week summary."""
+    return summary.select("week_start").distinct()
+
+
+def _all_weeks(summary: DataFrame, key: str) -> DataFrame:
+    totals = summary.filter(F.col("kept") > 0).select("week_start", key, "sales")
+    forward = wk.next_observed_week(summary_catalog(summary))
     moved = totals.join(forward, "week_start").select(
         F.col("next_week_start").alias("week_start"), key, F.col("sales").alias("prev"))
-    both = totals.join(moved, ["week_start", key], "full")
-    labels = catalog.select("week_start", "week_label")
-    return _delta(both.join(labels, "week_start").select(
+    return totals.join(moved, ["week_start", key], "full")
+
+
+def all_weeks_comparison(summary: DataFrame, key: str) -> DataFrame:
+    """For every ledger week: per key, sales of the week and of its previous observed week."""
+    both = wk.with_week_fields(_all_weeks(summary, key))
+    return _delta(both.select(
         "week_label", "week_start", key,
         F.coalesce("sales", zero_sum()).cast(SUM_TYPE).alias("sales"),
         F.coalesce("prev", zero_sum()).cast(SUM_TYPE).alias("prev_sales"),
     ))
 
 
-def product_comparison_all_weeks(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Product comparison of every catalog week against its own base week."""
-    rows = product_rows(filtered).drop("product").withColumnRenamed("product_base", "product")
-    df = all_weeks_comparison(rows, catalog, "product")
+def product_comparison_all_weeks(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
+    """Product comparison of every ledger week against its own base week."""
+    rows = ledger.drop("product").withColumnRenamed("product_base", "product")
+    keep = seller_condition(sellers) & (F.col("product") != "")
+    summary = key_week_summary(rows, "product", keep)
+    df = all_weeks_comparison(summary, "product")
     return df.select("week_label", "product", "sales", "prev_sales", "delta",
                      numbers.pct_change(F.col("sales"), F.col("prev_sales")).alias("pct"))
 
 
-def customer_comparison_all_weeks(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Customer comparison of every catalog week, named by the earliest spelling overall."""
-    df = all_weeks_comparison(filtered, catalog, "customer_key")
-    named = df.join(customer_first_name(filtered), "customer_key", "left")
+def _first_names(summary: DataFrame) -> DataFrame:
+    first = summary.filter(F.col("kept") > 0).groupBy("customer_key").agg(
+        F.min("first").alias("_first"))
+    return first.select("customer_key", F.col("_first.customer").alias("customer"))
+
+
+def customer_comparison_all_weeks(ledger: DataFrame,
+                                  sellers: list[str] | None = None) -> DataFrame:
+    """Customer comparison of every ledger week, named by the earliest spelling overall."""
+    summary = key_week_summary(ledger, "customer_key", seller_condition(sellers),
+                               first_spelling=True)
+    df = all_weeks_comparison(summary, "customer_key")
+    named = df.join(_first_names(summary), "customer_key", "left")
     return named.select("week_label", "customer_key",
                         F.coalesce("customer", "customer_key").alias("customer"),
                         "sales", "prev_sales", "delta")
 
 
-def customer_churn_by_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per catalog week: customers who are new, returning or lost against the base week.
+def customer_churn_by_week(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
+    """Per ledger week: customers who are new, returning or lost against the base week.
 
     A customer is present in a week when it has filtered rows there. New:
     present now, absent in the previous observed week; returning: present in
     both; lost: present only in the previous week. Sales of new and returning
     customers and the base-week sales of lost ones show what each group is worth.
     """
-    totals = weekly_key_totals(filtered, "customer_key")
-    forward = wk.next_observed_week(catalog)
-    moved = totals.join(forward, "week_start").select(
-        F.col("next_week_start").alias("week_start"), "customer_key", F.col("sales").alias("prev"))
-    both = totals.join(moved, ["week_start", "customer_key"], "full")
+    summary = key_week_summary(ledger, "customer_key", seller_condition(sellers))
+    both = _all_weeks(summary, "customer_key")
     now, before = F.col("sales").isNotNull(), F.col("prev").isNotNull()
     per_week = both.groupBy("week_start").agg(
         F.count_if(now & ~before).alias("new_customers"),
@@ -197,7 +235,7 @@ def customer_churn_by_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame
         F.sum(F.when(now & before, F.col("sales"))).alias("returning_sales"),
         F.sum(F.when(~now & before, F.col("prev"))).alias("lost_prev_sales"),
     )
-    weeks = catalog.select("week_start", "week_label")
+    weeks = wk.with_week_fields(summary_catalog(summary))
     return weeks.join(per_week, "week_start", "left").select(
         "week_label", "week_start",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -207,20 +245,21 @@ def customer_churn_by_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame
     )
 
 
-def seller_week_over_week(filtered: DataFrame, catalog: DataFrame) -> DataFrame:
+def seller_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
     """Each seller's weekly sales, customers and movements against the previous observed week.
 
-    One row per (catalog week, seller) where the seller had rows in the week or
+    One row per (ledger week, seller) where the seller had rows in the week or
     in its base week; a seller absent from the base week shows 0% change.
     """
-    card = seller_scorecard(filtered, by_week=True).drop("position")
+    card = seller_scorecard(ledger.filter(seller_condition(sellers)), by_week=True).drop(
+        "position", "week_label")
+    catalog = ledger.select("week_start").distinct()
     forward = wk.next_observed_week(catalog)
     moved = card.join(forward, "week_start").select(
         F.col("next_week_start").alias("week_start"), "seller",
         F.col("sales").alias("prev_sales"), F.col("customers").alias("prev_customers"),
         F.col("movements").alias("prev_movements"))
-    both = card.drop("week_label").join(moved, ["week_start", "seller"], "full").join(
-        catalog.select("week_start", "week_label"), "week_start")
+    both = wk.with_week_fields(card.join(moved, ["week_start", "seller"], "full"))
     filled = both.select(
         "week_label", "week_start", "seller",
         F.coalesce("sales", zero_sum()).cast(SUM_TYPE).alias("sales"),

@@ -54,7 +54,6 @@ def next_observed_week(catalog: DataFrame) -> DataFrame:
     return catalog.select(
         "week_start",
         F.lead("week_start").over(w).alias("next_week_start"),
-        F.lead("week_label").over(w).alias("next_week_label"),
     ).filter(F.col("next_week_start").isNotNull())
 
 

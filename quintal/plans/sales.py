@@ -231,9 +231,7 @@ def product_table(spark: SparkSession, tables_dir: str, week=None, sellers=None)
 def product_comparison_all_weeks(spark: SparkSession, tables_dir: str,
                                  sellers=None) -> DataFrame:
     """Product comparison of every week against its own base week."""
-    lg = sales_ledger(spark, tables_dir)
-    return cmp.product_comparison_all_weeks(ledger.select_sellers(lg, sellers),
-                                            wk.week_catalog(lg))
+    return cmp.product_comparison_all_weeks(sales_ledger(spark, tables_dir), sellers)
 
 
 def top_products_all_weeks(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
@@ -338,9 +336,7 @@ def customer_table(spark: SparkSession, tables_dir: str, week=None, sellers=None
 def customer_comparison_all_weeks(spark: SparkSession, tables_dir: str,
                                   sellers=None) -> DataFrame:
     """Customer comparison of every week against its own base week."""
-    lg = sales_ledger(spark, tables_dir)
-    return cmp.customer_comparison_all_weeks(ledger.select_sellers(lg, sellers),
-                                             wk.week_catalog(lg))
+    return cmp.customer_comparison_all_weeks(sales_ledger(spark, tables_dir), sellers)
 
 
 def top_customers_all_weeks(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
@@ -383,11 +379,9 @@ def seller_scorecard_all_weeks(spark: SparkSession, tables_dir: str, sellers=Non
 
 def customer_churn_by_week(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
     """New, returning and lost customers of every week against its base week."""
-    lg = sales_ledger(spark, tables_dir)
-    return cmp.customer_churn_by_week(ledger.select_sellers(lg, sellers), wk.week_catalog(lg))
+    return cmp.customer_churn_by_week(sales_ledger(spark, tables_dir), sellers)
 
 
 def seller_week_over_week(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
     """Every seller's weekly KPIs against the previous observed week."""
-    lg = sales_ledger(spark, tables_dir)
-    return cmp.seller_week_over_week(ledger.select_sellers(lg, sellers), wk.week_catalog(lg))
+    return cmp.seller_week_over_week(sales_ledger(spark, tables_dir), sellers)
