@@ -18,6 +18,7 @@ from quintal.operators import weeks as wk
 from quintal.operators.kpis import zero_sum
 from quintal.operators.ledger import SUM_TYPE, seller_condition
 from quintal.operators.weeks import ChosenWeek
+from quintal.runtime import reuse
 
 DELTA_TYPE = "decimal(31,4)"
 
@@ -162,7 +163,7 @@ def key_week_summary(ledger: DataFrame, key: str, keep: Column,
     aggs = [F.sum(F.when(keep, F.col("amount"))).alias("sales"), F.count_if(keep).alias("kept")]
     if first_spelling:
         aggs.append(F.min(F.when(keep, F.struct("delivery_date", "customer"))).alias("first"))
-    return ledger.groupBy("week_start", key).agg(*aggs)
+    return reuse(ledger.groupBy("week_start", key).agg(*aggs))
 
 
 def summary_catalog(summary: DataFrame) -> DataFrame:
@@ -251,9 +252,15 @@ def seller_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -
     One row per (ledger week, seller) where the seller had rows in the week or
     in its base week; a seller absent from the base week shows 0% change.
     """
-    card = seller_scorecard(ledger.filter(seller_condition(sellers)), by_week=True).drop(
-        "position", "week_label")
-    catalog = ledger.select("week_start").distinct()
+    keep = seller_condition(sellers)
+    per_customer = reuse(ledger.groupBy("week_start", "seller", "customer_key").agg(
+        F.sum(F.when(keep, F.col("amount"))).alias("sales"),
+        F.count_if(keep).alias("movements")))
+    card = per_customer.filter(F.col("movements") > 0).groupBy("week_start", "seller").agg(
+        F.sum("sales").cast(SUM_TYPE).alias("sales"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("movements").cast("bigint").alias("movements"))
+    catalog = per_customer.select("week_start").distinct()
     forward = wk.next_observed_week(catalog)
     moved = card.join(forward, "week_start").select(
         F.col("next_week_start").alias("week_start"), "seller",

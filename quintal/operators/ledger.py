@@ -148,31 +148,30 @@ def repeated_rows(deliveries: DataFrame) -> DataFrame:
 def cleaning_audit(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
     """Raw rows touched by each cleaning rule; always eight issues.
 
-    All but 'repeated' come from one map-side-combined aggregate; 'repeated'
-    needs a grouping on every column.
+    One pass: rows are grouped on every column first (needed anyway to count
+    repeats), and each rule is then counted once per distinct row, weighted by
+    its number of copies.
     """
-    count_if = F.count_if
+    copies = deliveries.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     amount_blank = F.coalesce(text.strip_or_null(F.col("amount")), F.lit("")) == ""
-    seller = text.strip_text(F.col("seller"))
-    counts = deliveries.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(dates.parse_delivery_date(F.col("delivery_date")).isNull()).alias("bad_date"),
-        count_if(~amount_blank & numbers.amount_or_null(F.col("amount")).isNull())
-        .alias("amount_zeroed"),
-        count_if(amount_blank).alias("amount_blank"),
-        count_if(text.strip_text(F.col("customer")) == "").alias("customer_blank"),
-        count_if(~text.is_real_seller(seller)).alias("seller_not_real"),
-        count_if(text.strip_text(F.col("product_override")) == "").alias("product_base_blank"),
-    )
-    repeated = repeated_rows(deliveries).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated"))
-    issues = ["rows", "bad_date", "amount_zeroed", "amount_blank", "customer_blank",
-              "seller_not_real", "product_base_blank"]
-    per_rule = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("issue"), F.col(i).cast("bigint").alias("rows")) for i in issues
+    rules = {
+        "bad_date": dates.parse_delivery_date(F.col("delivery_date")).isNull(),
+        "amount_zeroed": ~amount_blank & numbers.amount_or_null(F.col("amount")).isNull(),
+        "amount_blank": amount_blank,
+        "customer_blank": text.strip_text(F.col("customer")) == "",
+        "seller_not_real": ~text.is_real_seller(text.strip_text(F.col("seller"))),
+        "product_base_blank": text.strip_text(F.col("product_override")) == "",
+    }
+    weighted = [F.sum(F.col("copies")).alias("rows")]
+    weighted += [F.sum(F.when(cond, F.col("copies")).otherwise(0)).alias(name)
+                 for name, cond in rules.items()]
+    weighted.append(F.sum(F.col("copies") - 1).alias("repeated"))
+    counts = copies.agg(*weighted)
+    issues = ["rows", *rules, "repeated"]
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("issue"), F.coalesce(F.col(i), F.lit(0)).cast("bigint").alias("rows"))
+        for i in issues
     ])).alias("r")).select("r.issue", "r.rows")
-    return per_rule.unionByName(
-        repeated.select(F.lit("repeated").alias("issue"), F.col("repeated").alias("rows")))
 
 
 def product_mapping(ledger: DataFrame) -> DataFrame:

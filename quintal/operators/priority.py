@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from quintal.operators.kpis import zero_sum
 from quintal.operators.ledger import SUM_TYPE
 from quintal.operators.weeks import with_week_fields
+from quintal.runtime import reuse
 
 PIVOT_SCHEMA = "week_label string, week_start date, product string, sales decimal(30,4)"
 
@@ -35,8 +36,8 @@ def priority_pivot(spark: SparkSession, filtered: DataFrame, products: list[str]
     if not products:
         return spark.createDataFrame([], PIVOT_SCHEMA)
     kept = filtered.filter(F.col("product_base").isin(list(dict.fromkeys(products))))
-    weekly = kept.groupBy("week_start", "product_base").agg(
-        F.sum("amount").cast(SUM_TYPE).alias("sales"))
+    weekly = reuse(kept.groupBy("week_start", "product_base").agg(
+        F.sum("amount").cast(SUM_TYPE).alias("sales")))
     present = sorted(r["product_base"] for r in
                      weekly.select("product_base").distinct().collect())
     if not present:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quintal.functions import dates
+from quintal.runtime import reuse
 
 WEEK_COLUMNS = ["iso_year", "iso_week", "week_label", "week_start"]
 
@@ -94,6 +95,7 @@ def rows_of_week(filtered: DataFrame, week_start) -> DataFrame:
 
 def week_gaps(catalog: DataFrame) -> DataFrame:
     """Mondays strictly inside the catalog's span that hold no ledger row."""
+    catalog = reuse(catalog.select("week_start"))
     span = catalog.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
     mondays = span.filter(F.datediff("hi", "lo") >= 14).select(
         F.explode(F.sequence(F.date_add("lo", 7), F.date_sub("hi", 7),

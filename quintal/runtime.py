@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return spread_rows(df) if spread else df
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches of one job read.
+
+    Each branch would otherwise prune the intermediate differently and scan
+    the source again. A reliable checkpoint writes it once to the shared
+    checkpoint folder, which also survives lost executors.
+    """
+    return df.checkpoint(eager=True)
+
+
 # Column added by :func:`spread_rows`; it is not part of any table.
 SPREAD_MARKER = "_slot"
 
