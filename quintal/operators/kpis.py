@@ -66,10 +66,24 @@ def kpi_week_over_week(ledger: DataFrame, sellers: list[str] | None = None) -> D
     per-week result has one row per calendar week, so the previous week comes
     from ``lag`` over that short list, not from a join.
     """
+    return kpis_from_customer_weeks(customer_week_summary(ledger, sellers))
+
+
+def customer_week_summary(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
+    """Per (week, customer): filtered sales and movements, over every ledger row.
+
+    Rows outside the seller filter still create their week (with zero
+    movements), which keeps weeks without real sellers in the catalog. This is
+    also the state a stream keeps to refresh the KPIs.
+    """
     keep = seller_condition(sellers)
-    per_customer = ledger.groupBy("week_start", "customer_key").agg(
+    return ledger.groupBy("week_start", "customer_key").agg(
         F.sum(F.when(keep, F.col("amount"))).alias("sales"),
         F.count_if(keep).alias("movements"))
+
+
+def kpis_from_customer_weeks(per_customer: DataFrame) -> DataFrame:
+    """Week-over-week KPIs from a :func:`customer_week_summary`."""
     weekly = per_customer.groupBy("week_start").agg(
         F.coalesce(F.sum("sales"), zero_sum()).cast(SUM_TYPE).alias("sales"),
         F.count_if(F.col("movements") > 0).alias("customers"),

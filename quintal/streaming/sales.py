@@ -7,8 +7,8 @@ sink, or ``foreachBatch`` writes keyed by the batch id, so a batch replayed
 after a failure overwrites its own output instead of adding to it.
 
 There is no watermark: late rows update the week they belong to, as in the
-batch report. State is one row per week (or per week and customer sketch),
-which the calendar bounds.
+batch report. State is one row per week (the trend, the KPI sketches) or one
+row per week and customer (the refreshed report), never one per row.
 """
 
 from __future__ import annotations
@@ -89,21 +89,20 @@ def stream_weekly_kpis_approx(spark: SparkSession, rows: DataFrame, published: s
 
 def report_snapshot_refresh(spark: SparkSession, rows: DataFrame, store: str, checkpoint: str,
                             sellers: list[str] | None = None, available_now: bool = True):
-    """Recompute the week-over-week KPIs from every row received so far, per trigger.
+    """Keep the week-over-week KPIs current over every row received so far.
 
-    Each batch's cleaned rows are kept under ``received/batch_id=<id>`` (a
-    replayed batch overwrites its own folder), then the report is recomputed
-    over all received rows and republished under ``report/``.
+    The stream keeps per-(week, customer) sales and movements as state, one row
+    per customer and week however many rows arrive, with no watermark, so late
+    rows restate their weeks. Each trigger republishes ``report/`` from that
+    state; a replayed batch republishes the same report.
     """
-    received = os.path.join(store, "received")
     report = os.path.join(store, "report")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(received, f"batch_id={batch_id}"))
-        everything = spark.read.parquet(received).drop("batch_id")
-        kpis.kpi_week_over_week(everything, sellers).write.mode("overwrite").parquet(report)
+    def refresh(state: DataFrame, batch_id: int) -> None:
+        kpis.kpis_from_customer_weeks(state).write.mode("overwrite").parquet(report)
 
-    writer = (ledger.clean_sales(rows).writeStream.option("checkpointLocation", checkpoint)
+    summary = kpis.customer_week_summary(ledger.clean_sales(rows), sellers)
+    writer = (summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(refresh))
     return _run(writer, available_now)
 
