@@ -64,19 +64,14 @@ def build_report(spark: SparkSession, deliveries: DataFrame, priority_products:
         tables["seller_rankings"] = rankings.seller_rankings(scorecard)
         tables["priority_pivot"] = priority.priority_pivot(spark, filtered, products)
 
-        for name, df in tables.items():
-            publish_table(df, out_dir, name, label)
-        published = spark.read.parquet(publish_table_path(out_dir, "kpi_week_over_week", label))
+        paths = {name: publish_table(df, out_dir, name, label) for name, df in tables.items()}
+        published = spark.read.parquet(paths["kpi_week_over_week"])
         return published.filter(F.col("week_label") == label).select(
             *[f.split()[0] for f in KPI_SCHEMA.split(", ")])
     finally:
         lg.unpersist()
 
 
-def publish_table_path(out_dir: str, table: str, label: str) -> str:
-    return f"{out_dir}/{table}/report_week={label}"
-
-
 def weekly_sales_report(spark: SparkSession, tables_dir: str, week: str | None = None,
                         sellers: list[str] | None = None, products: list[str] | None = None,
                         out_dir: str | None = None) -> DataFrame:
