@@ -119,32 +119,25 @@ def document_slugs(documents: DataFrame) -> DataFrame:
     return docsrc.extract_customer(docsrc.first_page_text(documents)).select("url", "slug")
 
 
-def document_names(checks: DataFrame, documents: DataFrame, register: DataFrame) -> DataFrame:
+def document_names(checks: DataFrame, documents: DataFrame) -> DataFrame:
     """Intended file name of each collectable entry.
 
     ``customer``: SLUG_NUMBER.pdf; ``staging`` (no readable name):
-    Factura_NUMBER_<file name of the link>.
+    Factura_NUMBER_<file name of the matched register link>.
     """
     ok = checks.filter("ok").select("file_name", "seq", "invoice_no", "url")
-    named = (ok.join(document_slugs(documents), "url", "left")
-             .join(register_url_names(register), "url", "left"))
+    named = ok.join(document_slugs(documents), "url", "left")
     has_slug = F.coalesce(F.col("slug"), F.lit("")) != ""
+    staging = F.concat(F.lit("Factura_"), "invoice_no", F.lit("_"), doc.url_file_name(F.col("url")))
     return named.select(
         "file_name", "seq", "invoice_no",
         F.when(has_slug, "customer").otherwise("staging").alias("name_kind"),
         F.when(has_slug, F.concat("slug", F.lit("_"), "invoice_no", F.lit(".pdf")))
-        .otherwise(F.concat(F.lit("Factura_"), "invoice_no", F.lit("_"), "url_file_name"))
-        .alias("base_name"),
+        .otherwise(staging).alias("base_name"),
         "url",
     )
 
 
-def register_url_names(register: DataFrame) -> DataFrame:
-    """File name implied by each register link."""
-    urls = register.filter(F.col("url").isNotNull()).select("url").distinct()
-    return urls.select("url", doc.url_file_name(F.col("url")).alias("url_file_name"))
-
-
 # Unique names ---------------------------------------------------------------
 #
 # A customer row with stem S may take S.pdf, S_1.pdf, S_2.pdf, ... The name

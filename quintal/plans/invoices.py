@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import invoices as inv
-from quintal.runtime import new_run_dir, read_table
+from quintal.runtime import new_run_dir, read_table, reuse
 from quintal.sources import documents as docsrc
 from quintal.sources import register as reg
 from quintal.sources import sinks, worklists
@@ -88,10 +88,10 @@ def url_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _names(spark, tables_dir, match):
-    register = _register(spark, tables_dir)
     documents = _documents(spark, tables_dir)
-    checks = inv.document_checks(inv.lookup(_entries(spark, tables_dir), register, match), documents)
-    return checks, inv.document_names(checks, documents, register)
+    checks = reuse(inv.document_checks(
+        inv.lookup(_entries(spark, tables_dir), _register(spark, tables_dir), match), documents))
+    return checks, inv.document_names(checks, documents)
 
 
 def document_names(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
@@ -115,8 +115,8 @@ def collect_invoices(spark: SparkSession, entries: DataFrame, register: DataFram
     recomputing the lookup. Layout: ``outcomes/``, ``documents/`` (the files),
     ``written/`` (their manifest) and ``run_summary/``.
     """
-    checks = inv.document_checks(inv.lookup(entries, register, match), documents)
-    names = inv.document_names(checks, documents, register)
+    checks = reuse(inv.document_checks(inv.lookup(entries, register, match), documents))
+    names = inv.document_names(checks, documents)
     unique = inv.unique_file_names(names, existing)
     outcome_path = os.path.join(run_dir, "outcomes")
     inv.outcomes(checks, unique).write.mode("overwrite").parquet(outcome_path)
@@ -151,11 +151,8 @@ def write_documents(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 
 def _outcomes(spark, tables_dir, match):
-    register = _register(spark, tables_dir)
-    documents = _documents(spark, tables_dir)
-    checks = inv.document_checks(inv.lookup(_entries(spark, tables_dir), register, match), documents)
-    unique = inv.unique_file_names(inv.document_names(checks, documents, register),
-                                   read_table(spark, tables_dir, "existing_files"))
+    checks, names = _names(spark, tables_dir, match)
+    unique = inv.unique_file_names(names, read_table(spark, tables_dir, "existing_files"))
     return inv.outcomes(checks, unique)
 
 

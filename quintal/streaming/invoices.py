@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import invoices as inv
-from quintal.runtime import read_parquet_if_exists
+from quintal.runtime import read_parquet_if_exists, reuse
 from quintal.sources import sinks, worklists
 
 WORKLIST_SCHEMA = "file_name string, content string"
@@ -45,8 +45,8 @@ def stream_worklist_outcomes(spark: SparkSession, files: DataFrame, register: Da
         if earlier is not None:
             saved = earlier.filter((F.col("batch_id") < batch_id) & F.col("saved_name").isNotNull())
             taken = taken.unionByName(saved.select(F.col("saved_name").alias("file_name")))
-        checks = inv.document_checks(inv.lookup(entries, register, match), documents)
-        names = inv.document_names(checks, documents, register)
+        checks = reuse(inv.document_checks(inv.lookup(entries, register, match), documents))
+        names = inv.document_names(checks, documents)
         unique = inv.unique_file_names(names, taken.distinct())
         path = os.path.join(outcome_root, f"batch_id={batch_id}")
         inv.outcomes(checks, unique).write.mode("overwrite").parquet(path)
