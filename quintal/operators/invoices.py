@@ -227,16 +227,20 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
     single_named = ranked.select("file_name", "seq", "invoice_no",
                                  _slot_name(F.col("stem"), slot).alias("saved_name"))
 
-    # Families with several stems: exact sequential walk per family.
+    # Families with several stems: exact sequential walk per family. They are
+    # rare (a slug ending in another invoice number), so the Python path is
+    # skipped when there is none.
     multi = customer.filter(F.col("stems") > 1).select(
         "family", "file_name", "seq", "invoice_no", "stem")
+    named = single_named.unionByName(staging)
+    if multi.isEmpty():
+        return named
     family_existing = existing.select(
         "file_name", _family(_stem(F.col("file_name"))).alias("family")).join(
         multi.select("family").distinct(), "family", "left_semi")
     multi_named = multi.groupBy("family").cogroup(family_existing.groupBy("family")).applyInPandas(
         _walk_family, UNIQUE_SCHEMA)
-
-    return single_named.unionByName(multi_named).unionByName(staging)
+    return named.unionByName(multi_named)
 
 
 def outcomes(checks: DataFrame, unique: DataFrame) -> DataFrame:
