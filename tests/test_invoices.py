@@ -167,7 +167,7 @@ def test_register_parser_on_dirty_rows(spark):
 
 
 def test_register_duplicates_equal_brute_force(spark):
-    from conftest import data_dir
+    from datasets import data_dir
     from quintal.runtime import read_table
 
     reg = register.register_rows(read_table(spark, data_dir("odd"), "register_pages"))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from quintal.operators import ledger
 from quintal.plans import ledger_store
 from quintal.runtime import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from datasets import data_dir
 from quintal.plans import reference_sql as R
 from quintal.plans import sales
 

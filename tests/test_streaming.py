@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir
+from datasets import data_dir
 from quintal.operators import kpis, ledger
 from quintal.plans import invoices as inv_plans
 from quintal.runtime import read_table
