@@ -447,3 +447,18 @@ SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY value, sel
                      AS INTEGER) AS position,
        seller, value, {fmt_int('value')} AS label
 FROM long"""
+
+# Invoice collector -------------------------------------------------------------
+
+SCAN_WORKLIST = f"""
+SELECT file_name,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY pos) - 1 AS BIGINT) AS seq,
+       line AS invoice_no
+FROM (
+  SELECT file_name, pos, {strip('raw')} AS line
+  FROM (
+    SELECT file_name,
+           unnest(regexp_split_to_array(content, '\\r\\n|\\r|\\n')) AS raw,
+           generate_subscripts(regexp_split_to_array(content, '\\r\\n|\\r|\\n'), 1) AS pos
+    FROM worklist_files))
+WHERE line <> ''"""

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from datasets import data_dir
 from quintal.plans import reference_sql as R
-from quintal.plans import sales
+from quintal.plans import invoices, sales
 
 CASES = {
     "clean_sales": (sales.clean_sales, R.CLEAN_SALES),
@@ -61,6 +61,7 @@ CASES = {
     "seller_scorecard": (sales.seller_scorecard, R.SELLER_SCORECARD),
     "seller_scorecard_all_weeks": (sales.seller_scorecard_all_weeks, R.SELLER_SCORECARD_ALL_WEEKS),
     "seller_rankings": (sales.seller_rankings, R.SELLER_RANKINGS),
+    "scan_worklist": (invoices.scan_worklist, R.SCAN_WORKLIST),
 }
 
 _CONNECTIONS: dict[str, object] = {}
