@@ -462,3 +462,46 @@ FROM (
            generate_subscripts(regexp_split_to_array(content, '\\r\\n|\\r|\\n'), 1) AS pos
     FROM worklist_files))
 WHERE line <> ''"""
+
+
+def _decode(c: str) -> str:
+    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
+                         ("&#39;", "''"), ("&amp;", "&")):
+        c = f"replace({c}, '{entity}', '{char}')"
+    return c
+
+
+def _html_text(c: str) -> str:
+    tags = f"regexp_replace({c}, '<[^>]*>', ' ', 'g')"
+    return f"trim(regexp_replace({_decode(tags)}, '{WS}+', ' ', 'g'))"
+
+
+_HREF = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""".replace("'", "''")
+_TAG = "regexp_extract(row_html, '(?is)<a\\b[^>]*>', 0)"
+
+
+def _href(group: int) -> str:
+    return f"nullif(regexp_extract({_TAG}, '{_HREF}', {group}), '')"
+
+
+REGISTER_ROWS = f"""
+SELECT page_id, CAST(pos - 1 AS INTEGER) AS row_pos,
+       CASE WHEN regexp_matches(row_html, '(?is)<td\\b')
+            THEN {_html_text("regexp_extract(row_html, '(?is)<td\\b[^>]*>(.*?)(?:</td>|<td\\b|$)', 1)")}
+       END AS invoice_no,
+       {_html_text('row_html')} AS row_text,
+       CASE WHEN regexp_matches({_TAG}, '{_HREF}')
+            THEN {_decode(f"coalesce({_href(1)}, {_href(2)}, {_href(3)}, '')")}
+       END AS url
+FROM (
+  SELECT page_id,
+         unnest(regexp_extract_all(html, '(?is)<tr\\b[^>]*>(.*?)</tr>', 1)) AS row_html,
+         generate_subscripts(regexp_extract_all(html, '(?is)<tr\\b[^>]*>(.*?)</tr>', 1), 1) AS pos
+  FROM register_pages)"""
+
+URL_FILE_NAMES = f"""
+WITH urls AS (SELECT DISTINCT url FROM ({REGISTER_ROWS}) WHERE url IS NOT NULL),
+named AS (
+  SELECT url, {strip("split_part(regexp_extract(url, '[^/]*$', 0), '?', 1)")} AS n FROM urls)
+SELECT url, CASE WHEN lower(n) LIKE '%.pdf' THEN n ELSE n || '.pdf' END AS url_file_name
+FROM named"""

@@ -62,6 +62,8 @@ CASES = {
     "seller_scorecard_all_weeks": (sales.seller_scorecard_all_weeks, R.SELLER_SCORECARD_ALL_WEEKS),
     "seller_rankings": (sales.seller_rankings, R.SELLER_RANKINGS),
     "scan_worklist": (invoices.scan_worklist, R.SCAN_WORKLIST),
+    "register_rows": (invoices.register_rows, R.REGISTER_ROWS),
+    "url_file_names": (invoices.url_file_names, R.URL_FILE_NAMES),
 }
 
 _CONNECTIONS: dict[str, object] = {}
