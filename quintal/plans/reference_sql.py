@@ -505,3 +505,59 @@ named AS (
   SELECT url, {strip("split_part(regexp_extract(url, '[^/]*$', 0), '?', 1)")} AS n FROM urls)
 SELECT url, CASE WHEN lower(n) LIKE '%.pdf' THEN n ELSE n || '.pdf' END AS url_file_name
 FROM named"""
+
+_COLLECTOR = f"""
+WITH entries AS ({SCAN_WORKLIST}),
+reg AS ({REGISTER_ROWS}),
+first_rows AS (
+  SELECT invoice_no,
+         arg_min(struct_pack(page_id := page_id, row_pos := row_pos, url := url),
+                 (page_id, row_pos)) AS m
+  FROM reg WHERE invoice_no IS NOT NULL GROUP BY invoice_no),
+lookup AS (
+  SELECT e.file_name, e.seq, e.invoice_no, f.m IS NOT NULL AS found,
+         f.m.page_id AS page_id, f.m.row_pos AS row_pos, f.m.url AS url
+  FROM entries e LEFT JOIN first_rows f ON f.invoice_no = e.invoice_no),
+checks AS (
+  SELECT l.file_name, l.seq, l.invoice_no,
+         CASE WHEN NOT l.found THEN 'not_found'
+              WHEN l.url IS NULL OR NOT contains(lower(l.url), '.pdf') THEN 'not_pdf_url'
+              WHEN d.url IS NULL THEN 'no_document'
+              WHEN NOT (d.http_status BETWEEN 200 AND 299) THEN 'bad_status' END AS error
+  FROM lookup l LEFT JOIN invoice_documents d ON d.url = l.url)
+"""
+
+INVOICE_LOOKUP = _COLLECTOR + "SELECT * FROM lookup"
+
+INVOICE_LOOKUP_CONTAINS = _COLLECTOR + """,
+hits AS (
+  SELECT e.invoice_no,
+         arg_min(struct_pack(page_id := r.page_id, row_pos := r.row_pos,
+                             matched_no := r.invoice_no, url := r.url),
+                 (r.page_id, r.row_pos)) AS m
+  FROM (SELECT DISTINCT invoice_no FROM entries) e
+  JOIN reg r ON contains(r.row_text, e.invoice_no)
+  GROUP BY e.invoice_no)
+SELECT e.file_name, e.seq, e.invoice_no, h.m IS NOT NULL AS found, h.m.page_id AS page_id,
+       h.m.row_pos AS row_pos, h.m.matched_no AS matched_no, h.m.url AS url
+FROM entries e LEFT JOIN hits h ON h.invoice_no = e.invoice_no"""
+
+ATTACH_DOCUMENT = _COLLECTOR + """
+SELECT l.file_name, l.seq, l.url, d.url IS NOT NULL AS has_document, d.http_status,
+       CAST(octet_length(d.content) AS BIGINT) AS n_bytes
+FROM lookup l LEFT JOIN invoice_documents d ON d.url = l.url
+WHERE l.url IS NOT NULL"""
+
+DOCUMENT_CHECKS = _COLLECTOR + """
+SELECT file_name, seq, invoice_no, error IS NULL AS ok, error FROM checks"""
+
+RUN_SUMMARY = _COLLECTOR + """
+SELECT 'ok' AS status, count(*) FILTER (WHERE error IS NULL) AS n FROM checks
+UNION ALL
+SELECT 'failed', count(*) FILTER (WHERE error IS NOT NULL) FROM checks"""
+
+FAILURE_REASONS = _COLLECTOR + """
+SELECT e.error, count(c.error) AS n
+FROM (VALUES ('not_found'), ('not_pdf_url'), ('no_document'), ('bad_status')) e(error)
+LEFT JOIN checks c ON c.error = e.error
+GROUP BY e.error"""

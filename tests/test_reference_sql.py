@@ -64,6 +64,12 @@ CASES = {
     "scan_worklist": (invoices.scan_worklist, R.SCAN_WORKLIST),
     "register_rows": (invoices.register_rows, R.REGISTER_ROWS),
     "url_file_names": (invoices.url_file_names, R.URL_FILE_NAMES),
+    "invoice_lookup": (invoices.invoice_lookup, R.INVOICE_LOOKUP),
+    "invoice_lookup_contains": (invoices.invoice_lookup_contains, R.INVOICE_LOOKUP_CONTAINS),
+    "attach_document": (invoices.attach_document, R.ATTACH_DOCUMENT),
+    "document_checks": (invoices.document_checks, R.DOCUMENT_CHECKS),
+    "run_summary": (invoices.run_summary, R.RUN_SUMMARY),
+    "failure_reasons": (invoices.failure_reasons, R.FAILURE_REASONS),
 }
 
 _CONNECTIONS: dict[str, object] = {}
