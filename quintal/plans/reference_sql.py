@@ -561,3 +561,10 @@ SELECT e.error, count(c.error) AS n
 FROM (VALUES ('not_found'), ('not_pdf_url'), ('no_document'), ('bad_status')) e(error)
 LEFT JOIN checks c ON c.error = e.error
 GROUP BY e.error"""
+
+LEDGER_PREVIEW = BASE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY delivery_date, exported_at, customer, product, amount,
+                                          seller, product_base) AS INTEGER) AS position,
+         delivery_date, customer, product, product_base, amount, seller, week_label, exported_at
+  FROM ledger) WHERE position <= 10"""

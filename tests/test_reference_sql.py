@@ -11,6 +11,7 @@ from quintal.plans import invoices, sales
 
 CASES = {
     "clean_sales": (sales.clean_sales, R.CLEAN_SALES),
+    "ledger_preview": (sales.ledger_preview, R.LEDGER_PREVIEW),
     "select_sellers": (sales.select_sellers, R.SELECT_SELLERS),
     "week_catalog": (sales.week_catalog, R.WEEK_CATALOG),
     "previous_observed_week": (sales.previous_observed_week, R.PREVIOUS_OBSERVED_WEEK),
