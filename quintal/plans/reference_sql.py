@@ -8,8 +8,8 @@ Reports that take a week use the default: the newest week of the ledger.
 
 from __future__ import annotations
 
-# Unicode whitespace for RE2: ASCII spaces and controls, separators, NEL.
-WS = r"[\s\pZ\x{85}]"
+# Unicode whitespace for RE2: ASCII spaces and controls, vertical tab, separators, NEL.
+WS = r"[\s\x{0B}\pZ\x{85}]"
 # Date shapes read by the ledger (same as the Spark job).
 _TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
 DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + "$"
@@ -568,3 +568,39 @@ SELECT * FROM (
                                           seller, product_base) AS INTEGER) AS position,
          delivery_date, customer, product, product_base, amount, seller, week_label, exported_at
   FROM ledger) WHERE position <= 10"""
+
+_BODY = "CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END"
+
+SCAN_DOCUMENTS = f"""
+SELECT url, http_status, CAST(coalesce(octet_length(content), 0) AS BIGINT) AS n_bytes,
+       body IS NOT NULL AS is_text,
+       CASE WHEN body IS NOT NULL
+            THEN CAST(strlen(body) - strlen(replace(body, chr(12), '')) + 1 AS INTEGER) END AS pages
+FROM (SELECT url, http_status, content, {_BODY} AS body FROM invoice_documents)"""
+
+FIRST_PAGE_TEXT = f"""
+SELECT url, CASE WHEN body IS NOT NULL AND NOT regexp_matches(page, '^{WS}*$') THEN page END AS text
+FROM (SELECT url, body, split_part(body, chr(12), 1) AS page
+      FROM (SELECT url, {_BODY} AS body FROM invoice_documents
+            WHERE http_status BETWEEN 200 AND 299))"""
+
+
+def _capture(label: str) -> str:
+    pattern = "(?is)" + label + WS + "+(.+?)" + WS + "+RUC[:" + WS[1:-1] + "]"
+    extracted = "regexp_extract(text, '" + pattern + "', 1)"
+    return "nullif(" + strip(extracted) + ", '')"
+
+
+# Characters deleted from customer names in file-name slugs, as an RE2 class in SQL.
+_SLUG_DROP = "'[\\\\/:*?\"<>|.,()''’]'"
+_SLUG = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "strip_accents(upper(raw_name)), " + _SLUG_DROP + ", '', 'g'), "
+    "'" + WS + "+', '_', 'g'), '_+', '_', 'g'), '^_+|_+$', '', 'g')"
+)
+
+EXTRACT_CUSTOMER = f"""
+WITH pages AS ({FIRST_PAGE_TEXT}),
+named AS (SELECT url, coalesce({_capture('Nombre o razón')}, {_capture('Nombre o razon')}) AS raw_name
+          FROM pages)
+SELECT url, raw_name, nullif({_SLUG}, '') AS slug FROM named"""

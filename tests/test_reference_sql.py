@@ -71,6 +71,9 @@ CASES = {
     "document_checks": (invoices.document_checks, R.DOCUMENT_CHECKS),
     "run_summary": (invoices.run_summary, R.RUN_SUMMARY),
     "failure_reasons": (invoices.failure_reasons, R.FAILURE_REASONS),
+    "scan_documents": (invoices.scan_documents, R.SCAN_DOCUMENTS),
+    "first_page_text": (invoices.first_page_text, R.FIRST_PAGE_TEXT),
+    "extract_customer": (invoices.extract_customer, R.EXTRACT_CUSTOMER),
 }
 
 _CONNECTIONS: dict[str, object] = {}
