@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quintal.llm import chat_format, exact_dedup, language_id, quality, sharding
+from quintal.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    language_id,
+    personal_data,
+    quality,
+    sharding,
+    similar_documents,
+)
 from quintal.llm.storage import RunTables
 from quintal.runtime import read_table
 
@@ -62,3 +71,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score(described, model).select(
         "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data and the terms that reveal it, as spans in code points."""
+    found = personal_data.find_personal_data(
+        read_table(spark, tables_dir, "documents"), RunTables(spark, "personal_data"))
+
+    def joined(spans: str | F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    order = F.array_sort(F.transform(F.concat("base", "revealing"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, [*personal_data.KINDS, personal_data.TERM])),
+                                                    s["kind"]).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined(order).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each benchmark item that a document holds."""
+    found = decontamination.find_benchmark_passages(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shingle count and component of near-duplicates."""
+    found = similar_documents.find_similar_documents(
+        read_table(spark, tables_dir, "documents"), RunTables(spark, "similar_documents"))
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -72,22 +72,23 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
-@lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random value for each byte (A-Z as a-z), and which bytes are white space."""
+@lru_cache(maxsize=2)
+def _byte_tables(terms: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A random value for each byte (A-Z as a-z), and which bytes stand between words."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     space = np.zeros(256, bool)
-    space[[0x20, *range(0x09, 0x0E)]] = True
+    space[[b for b in range(128) if not chr(b).isalnum()] if terms else [0x20, *range(0x09, 0x0E)]] = True
     return values, space
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, terms: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word in order, and where each text's words start.
 
     Words are runs without the six ASCII white-space characters; A-Z count as a-z.
+    With ``terms`` every other ASCII character but letters and digits parts words too.
     """
-    values, space = _byte_tables()
+    values, space = _byte_tables(terms)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     blank = space[data]
