@@ -16,6 +16,7 @@ from quintal.llm import (
     quality,
     sharding,
     similar_documents,
+    subword,
 )
 from quintal.llm.storage import RunTables
 from quintal.runtime import read_table
@@ -104,3 +105,9 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = similar_documents.find_similar_documents(
         read_table(spark, tables_dir, "documents"), RunTables(spark, "similar_documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piece ids under merge-dropout, decoded again as a check."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return subword.encode_documents(docs).select("doc_id", "piece_ids", "restored")
