@@ -17,6 +17,7 @@ from quintal.llm import (
     sharding,
     similar_documents,
     subword,
+    token_files,
 )
 from quintal.llm.storage import RunTables
 from quintal.runtime import read_table
@@ -111,3 +112,11 @@ def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece ids under merge-dropout, decoded again as a check."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return subword.encode_documents(docs).select("doc_id", "piece_ids", "restored")
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and digest in the token files, read back from them."""
+    path = os.path.join(RunTables(spark, "token_files").path, "ids")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path)

@@ -31,8 +31,9 @@ from quintal.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-COUNTED_SHARE = 0.4
+COUNTED_SHARE = 0.3
 GROUP_MEMBERS = 64
+PIVOTS = 3
 
 
 def _needed(n: int) -> int:
@@ -67,8 +68,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in sets:
                 low = found[:np.searchsorted(found, top)]
                 prefix = len(found) - _needed(len(found)) + 1
-                counted.append(found if len(low) < prefix else low)
-                spare.append(prefix - len(counted[-1]))
+                whole = len(low) < prefix
+                counted.append(found if whole else low)
+                spare.append(0 if whole else prefix - len(low))
                 signs.append(_signature(found))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int32()),
@@ -96,6 +98,24 @@ def _whole_sets(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     return texts.select("text").mapInArrow(compute, "high long, low long, shingles array<long>")
 
 
+def _rarest(listed: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, as many as hold one that any partner shares.
+
+    ``listed`` has ``node, spare, shingle``; ``spare`` is that number less the
+    shingles listed for the set. Shingles of one set only come first among the
+    rarest: they take up places, but no partner has them, so they aren't returned.
+    ``lone`` tells how many a set has of those, against its size.
+    """
+    repeated = listed.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+    rarest = F.array_sort(F.collect_list(F.struct("rows", "shingle")))
+    found = listed.join(repeated, "shingle").groupBy("node").agg(rarest.alias("found"), F.first("spare").alias("spare"))
+    open_places = F.col("spare") + F.size("found")
+    lone = F.round(-open_places / F.size("found"), 3)
+    return found.where(open_places > 0).select(
+        "node", lone.alias("lone"), F.explode(F.slice("found", F.lit(1), open_places)).alias("f")).select(
+        "node", "lone", "f.shingle")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets that link."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
@@ -131,10 +151,17 @@ def connected_components(edges: DataFrame, tables: RunTables, name: str) -> Data
                                                F.col("m").alias("b")).where("a <> b").distinct())
 
 
-def _pivot_pairs(rare: DataFrame, turn: int) -> DataFrame:
-    """Each set with the sets that stand for its rare shingles, one a shingle."""
-    pivots = rare.groupBy("shingle").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
-    return rare.join(pivots, "shingle").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+def _pivot_pairs(rare: DataFrame) -> DataFrame:
+    """Each set with the sets that stand for its rare shingles, ``PIVOTS`` a shingle.
+
+    The first is the set with the fewest shingles of its own, most likely the
+    text that the others were made from; the rest are drawn by hash.
+    """
+    turns = [F.min_by("node", F.struct("lone", F.xxhash64("node"))),
+             *[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, PIVOTS)]]
+    pivots = rare.groupBy("shingle").agg(F.array_distinct(F.array(*turns)).alias("pivots"))
+    return (rare.join(pivots, "shingle").select(F.col("node").alias("a"), "pivots").distinct()
+            .select("a", F.explode("pivots").alias("b")).where("a <> b").distinct())
 
 
 def _group_pairs(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: RunTables) -> DataFrame:
@@ -143,11 +170,13 @@ def _group_pairs(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: Ru
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_MEMBERS))
     members = tables.store(labels.join(sizes, "label").select(
         "node", "label", F.xxhash64("label", part).alias("group")), "members")
-    placed = rare.join(members, "node")
+    placed = rare.join(members, "node").join(sets.select("node", "n"), "node")
     split = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     placed = tables.store(placed.join(split.select("shingle"), "shingle"), "placed")
-    matrix = placed.select("shingle", F.col("label").alias("other"), F.col("group").alias("opened")).distinct()
-    asked = tables.store(placed.join(matrix, "shingle").where("label > other").select("node", "opened").distinct(), "asked")
+    matrix = placed.groupBy("shingle", F.col("label").alias("other"), F.col("group").alias("opened")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"))
+    asked = tables.store(placed.join(matrix, "shingle").where(
+        "label > other AND 5 * n >= 4 * least AND 4 * n <= 5 * most").select("node", "opened").distinct(), "asked")
     unions = (members.join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
               .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
     bound = F.size(F.array_intersect("shingles", "union"))
@@ -172,23 +201,18 @@ def find_similar_documents(docs: DataFrame, tables: RunTables, doc_id: str = "do
     distinct = tables.store(rows.where("n > 0").groupBy("high", "low").agg(
         F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.first("n").alias("n")), "distinct")
 
-    counted = rows.select("node", "spare", F.explode("counted").alias("shingle"))
-    repeated = counted.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
-    rarest = F.array_sort(F.collect_list(F.struct("rows", "shingle")))
-    # Shingles of one document only come first among the rarest and take up their places.
-    probes = (counted.join(repeated, "shingle").groupBy("node").agg(rarest.alias("found"), F.first("spare").alias("spare"))
-              .withColumn("open", F.col("spare") + F.size("found")).where("open > 0"))
-    rare = tables.store(
-        probes.join(distinct.select("node"), "node")
-        .select("node", F.explode(F.slice("found", F.lit(1), F.col("open"))).alias("f")).select("node", "f.shingle"), "rare")
-    kept = rare.select("node").distinct().join(distinct, "node")
+    listed = rows.select("node", "spare", F.explode("counted").alias("shingle"))
+    kept = tables.store(_rarest(listed).select("node").distinct().join(distinct, "node"), "kept")
     wanted = HashFilter(kept, "low")
     if wanted:
         whole = _whole_sets(texts, wanted).groupBy("high", "low").agg(F.first("shingles").alias("shingles"))
         sets = tables.store(kept.join(whole, ["high", "low"]).select("node", "n", "shingles"), "sets")
-        links = tables.store(_linked(_pivot_pairs(rare, 0).union(_pivot_pairs(rare, 1)).distinct(), sets), "pivot_links")
+        # All partners are among these sets, so counts over their whole sets judge them once more.
+        spare = F.lit(1) - F.floor((4 * F.col("n") + 4) / 5)
+        rare = tables.store(_rarest(sets.select("node", spare.cast("int").alias("spare"), F.explode("shingles").alias("shingle"))), "rare")
+        links = tables.store(_linked(_pivot_pairs(rare), sets), "pivot_links")
         first = connected_components(links, tables, "pivots")
-        labels = sets.select("node").join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        labels = rare.select("node").distinct().join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
         links = links.union(tables.store(_linked(_group_pairs(rare, labels, sets, tables), sets), "group_links"))
         labels = connected_components(links, tables, "components")
         named = distinct.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from quintal.llm.text_arrays import code_points, mix, slices
+from quintal.llm.text_arrays import code_points, gather_lists, mix, slices
 from quintal.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -154,12 +154,8 @@ class MergeDropout:
         if not np.array_equal(sizes[chosen][of], sizes) or not np.array_equal(points[same], points):
             chosen = of = np.arange(len(words))  # two words with one hash
         ids, counts = self._encode_words(points, words[chosen], sizes[chosen], keys[chosen])
-        starts = np.cumsum(counts) - counts
-        n = counts[of]
-        before = np.cumsum(n) - n
-        out = ids[np.repeat(starts[of] - before, n) + np.arange(n.sum())]
+        out, total = gather_lists(ids, counts, of)
         ends = np.zeros(len(offsets), np.int64)
-        total = np.concatenate((before, [n.sum()]))
         ends[full + 1] = total[np.searchsorted(words, np.append(firsts[1:], len(points)))]
         return pa.ListArray.from_arrays(pa.array(np.maximum.accumulate(ends).astype(np.int32)), pa.array(out))
 

@@ -72,11 +72,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
-@lru_cache(maxsize=2)
-def _byte_tables(terms: bool) -> tuple[np.ndarray, np.ndarray]:
-    """A random value for each byte (A-Z as a-z), and which bytes stand between words."""
+@lru_cache(maxsize=3)
+def _byte_tables(terms: bool, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A random value for each byte (``fold``: A-Z as a-z), and which bytes stand between words."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    if fold:
+        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     space = np.zeros(256, bool)
     space[[b for b in range(128) if not chr(b).isalnum()] if terms else [0x20, *range(0x09, 0x0E)]] = True
     return values, space
@@ -88,9 +89,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, terms: bool = False) -> t
     Words are runs without the six ASCII white-space characters; A-Z count as a-z.
     With ``terms`` every other ASCII character but letters and digits parts words too.
     """
-    values, space = _byte_tables(terms)
+    hashes, starts, _ = find_words(data, offsets, terms)
+    return hashes, np.searchsorted(starts, offsets).astype(np.int64)
+
+
+def gather_lists(flat: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists one after the other, and where each starts, with the total at the end.
+
+    ``flat`` holds all lists in a row and ``counts`` their lengths.
+    """
+    n = counts[chosen]
+    before = np.concatenate(([0], np.cumsum(n)))
+    starts = (np.cumsum(counts) - counts)[chosen]
+    return flat[np.repeat(starts - before[:-1], n) + np.arange(before[-1])], before
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, terms: bool = False,
+               fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word; without ``fold`` capitals differ from small letters."""
+    values, space = _byte_tables(terms, fold)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     blank = space[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -99,8 +118,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, terms: bool = False) -> t
     powers, inverses = _powers(SLICE_BYTES if len(data) <= SLICE_BYTES else 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return hashes, np.searchsorted(starts, offsets).astype(np.int64)
+    return mix((sums[ends] - sums[starts]) * inverses[starts]), starts, ends
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS_PER_SHINGLE) -> list[np.ndarray]:
