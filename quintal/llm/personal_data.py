@@ -183,15 +183,18 @@ def find_personal_data(docs: DataFrame, tables: RunTables, disclosure: float = D
         "doc_id", "text_key", "base", F.coalesce("terms_found", none).alias("revealing"))
 
 
-@F.pandas_udf(SPANS)
-def _term_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
+def _term_spans(text: str, terms: str) -> F.Column:
     """Where the given terms stand in each whole text, outside its personal data."""
-    out = []
-    for text, wanted in zip(texts, terms, strict=True):
-        wanted, base = set(wanted), find_base_spans(text)
-        out.append([{"kind": TERM, "start": m.start(), "end": m.end()} for m in _TERMS.finditer(text)
-                    if m[0].lower() in wanted and not any(a < m.end() and m.start() < b for a, b, _ in base)])
-    return pd.Series(out)
+    @F.pandas_udf(SPANS)
+    def find(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        out = []
+        for text, wanted in zip(texts, terms, strict=True):
+            wanted, base = set(wanted), find_base_spans(text)
+            out.append([{"kind": TERM, "start": m.start(), "end": m.end()} for m in _TERMS.finditer(text)
+                        if m[0].lower() in wanted and not any(a < m.end() and m.start() < b for a, b, _ in base)])
+        return pd.Series(out)
+
+    return find(text, terms)
 
 
 def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
