@@ -14,7 +14,7 @@ HTML_FIRST_CELL = r"(?is)<td\b[^>]*>(.*?)(?:</td>|<td\b|$)"
 # The first anchor start tag of a row.
 HTML_FIRST_ANCHOR = r"(?is)<a\b[^>]*>"
 # The href attribute inside one start tag, quoted or bare.
-HTML_HREF = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
+HTML_HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 # Customer-name patterns on an invoice's first page: the accented label first,
 # then the plain one. Case is ignored (Unicode-aware), the name may span lines.
 NAME_PATTERNS = (
@@ -58,7 +58,7 @@ def first_link(row_html: Column) -> Column:
         F.nullif(F.regexp_extract(tag, HTML_HREF, 3), F.lit("")),
     )
     has_href = F.regexp_like(tag, F.lit(HTML_HREF))
-    return F.when(has_href, F.coalesce(decode_entities(href), F.lit("")))
+    return F.when(has_href, F.coalesce(F.replace(href, F.lit("&amp;"), F.lit("&")), F.lit("")))
 
 
 def url_file_name(url: Column) -> Column:

@@ -142,8 +142,9 @@ def document_names(checks: DataFrame, documents: DataFrame) -> DataFrame:
 #
 # A customer row with stem S may take S.pdf, S_1.pdf, S_2.pdf, ... The name
 # N.pdf is a candidate of stem N and, when N = P_k, of stem P. Stems that share
-# candidates therefore share a root once trailing _<digits> groups are stripped
-# ("family"); different families never compete for a name. A family with one
+# candidates therefore share an ancestor: a stem of the same run that is left when
+# trailing _<digits> groups are cut off. The shortest one names their "family";
+# different families never compete for a name. A family with one
 # stem needs no sequential walk: its j-th row (in worklist order) takes the j-th
 # candidate not already in the folder, and j comes from a range-partitioned
 # sort, so a stem listed very many times is still ranked by many tasks. Only
@@ -158,8 +159,21 @@ def _stem(base_name: Column) -> Column:
     return F.regexp_replace(base_name, r"\.pdf$", "")
 
 
-def _family(stem: Column) -> Column:
-    return F.regexp_replace(stem, r"(_[0-9]+)+$", "")
+def _ancestors(stem: Column) -> Column:
+    """The stem itself and what is left as its trailing _<digits> groups are cut off one by one."""
+    tail = F.regexp_extract(stem, r"((?:_[0-9]+)*)$", 1)
+    root = F.substr(stem, F.lit(1), F.length(stem) - F.length(tail))
+    groups = F.regexp_extract_all(tail, F.lit("(_[0-9]+)"), 1)
+    return F.transform(F.sequence(F.lit(0), F.size(groups)),
+                       lambda n: F.concat(root, F.array_join(F.slice(groups, F.lit(1), n), "")))
+
+
+def _families(stems: DataFrame) -> DataFrame:
+    """Each distinct stem's shortest ancestor among the stems."""
+    stems = stems.select("stem").distinct()
+    above = stems.select("stem", F.explode(_ancestors(F.col("stem"))).alias("family"))
+    return above.join(stems.withColumnRenamed("stem", "family"), "family").groupBy("stem").agg(
+        F.min_by("family", F.length("family")).alias("family"))
 
 
 def _existing_slots(existing: DataFrame) -> DataFrame:
@@ -209,7 +223,7 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
         "file_name", "seq", "invoice_no", F.col("base_name").alias("saved_name"))
     customer = names.filter(F.col("name_kind") == "customer").select(
         "file_name", "seq", "invoice_no", _stem(F.col("base_name")).alias("stem"))
-    customer = customer.withColumn("family", _family(F.col("stem")))
+    customer = customer.join(_families(customer), "stem")
     stems_per_family = customer.groupBy("family").agg(
         F.count_distinct("stem").alias("stems"))
     customer = customer.join(stems_per_family, "family")
@@ -236,7 +250,7 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
     if multi.isEmpty():
         return named
     family_existing = existing.select(
-        "file_name", _family(_stem(F.col("file_name"))).alias("family")).join(
+        "file_name", F.explode(_ancestors(_stem(F.col("file_name")))).alias("family")).join(
         multi.select("family").distinct(), "family", "left_semi")
     multi_named = multi.groupBy("family").cogroup(family_existing.groupBy("family")).applyInPandas(
         _walk_family, UNIQUE_SCHEMA)
@@ -256,10 +270,10 @@ def outcomes(checks: DataFrame, unique: DataFrame) -> DataFrame:
 
 
 def run_summary(outcome_rows: DataFrame) -> DataFrame:
-    """Exactly two rows: ok and failed counts, zeros included."""
+    """Exactly two rows: ok and failed counts, zeros included. Document checks do as well as outcomes."""
     counts = outcome_rows.agg(
-        F.count_if(F.col("status") == "ok").alias("ok"),
-        F.count_if(F.col("status") == "failed").alias("failed"))
+        F.count_if(F.col("error").isNull()).alias("ok"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"))
     return counts.select(F.explode(F.array(
         F.struct(F.lit("ok").alias("status"), F.col("ok").cast("bigint").alias("n")),
         F.struct(F.lit("failed").alias("status"), F.col("failed").cast("bigint").alias("n")),

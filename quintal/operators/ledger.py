@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quintal.functions import dates, numbers, text
-from quintal.runtime import SPREAD_MARKER
 
 # Ledger columns in order, with the cleaned types.
 LEDGER_COLUMNS = [
@@ -64,14 +63,8 @@ def clean_sales(deliveries: DataFrame) -> DataFrame:
 
     Repeated sheet rows stay repeated: in the sheet they are separate deliveries.
     """
-    spread = [SPREAD_MARKER] if SPREAD_MARKER in deliveries.columns else []
-    df = deliveries.select(*cleaned_columns(deliveries), "note", "exported_at", *spread)
-    keep = F.col("delivery_date").isNotNull()
-    if spread:
-        # Referencing the spread marker keeps the date filter (and the parsing
-        # it needs) after the exchange that dealt rows over all task slots.
-        keep = keep & (F.col(SPREAD_MARKER) >= 0)
-    df = df.filter(keep)
+    df = deliveries.select(*cleaned_columns(deliveries), "note", "exported_at")
+    df = df.filter(F.col("delivery_date").isNotNull())
     return with_week_fields(df).select(*LEDGER_COLUMNS)
 
 
@@ -115,7 +108,7 @@ def load_diagnostics(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
     the seller-based reports.
     """
     columns = spark.createDataFrame(
-        [("column", c) for c in deliveries.columns if c != SPREAD_MARKER],
+        [("column", c) for c in deliveries.columns],
         "kind string, value string")
     dated = deliveries.filter(dates.parse_delivery_date(F.col("delivery_date")).isNotNull())
     sellers = dated.select(

@@ -26,11 +26,11 @@ def _entries(spark, tables_dir):
 
 
 def _register(spark, tables_dir):
-    return reg.register_rows(read_table(spark, tables_dir, "register_pages", spread=True))
+    return reg.register_rows(read_table(spark, tables_dir, "register_pages"))
 
 
 def _documents(spark, tables_dir):
-    return read_table(spark, tables_dir, "invoice_documents", spread=True)
+    return read_table(spark, tables_dir, "invoice_documents")
 
 
 def scan_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,12 +158,12 @@ def _outcomes(spark, tables_dir, match):
 
 def run_summary(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
     """Collected and failed counts of a collection run."""
-    return inv.run_summary(_outcomes(spark, tables_dir, match))
+    return inv.run_summary(document_checks(spark, tables_dir, match))
 
 
 def failure_reasons(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
     """Failed outcomes per reason."""
-    return inv.failure_reasons(_outcomes(spark, tables_dir, match))
+    return inv.failure_reasons(document_checks(spark, tables_dir, match))
 
 
 def register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quintal.operators import ledger as lg
 from quintal.runtime import new_run_dir, read_parquet_if_exists, read_table
@@ -34,7 +35,8 @@ def _replace_weeks(staged: DataFrame, ledger_dir: str) -> None:
      .partitionBy("week_start").parquet(ledger_dir))
 
 
-def _finish_pending(spark: SparkSession, store: str) -> None:
+def _finish_pending(spark: SparkSession, store: str, schema: StructType) -> None:
+    """Replace the weeks of a run that was recorded but not committed; a run may hold no dated row."""
     runs = read_parquet_if_exists(spark, os.path.join(store, "_runs"), RUN_SCHEMA, True)
     if runs is None:
         return
@@ -42,7 +44,7 @@ def _finish_pending(spark: SparkSession, store: str) -> None:
                                      True)
     pending = runs if commits is None else runs.join(commits, "run_id", "left_anti")
     for r in pending.collect():  # at most the one run that was interrupted
-        _replace_weeks(spark.read.parquet(r["staging"]), os.path.join(store, "ledger"))
+        _replace_weeks(spark.read.schema(schema).parquet(r["staging"]), os.path.join(store, "ledger"))
         spark.createDataFrame([(r["run_id"],)], "run_id string").write.mode("overwrite").parquet(
             os.path.join(store, "_commits", r["run_id"]))
 
@@ -56,11 +58,14 @@ def _watermark(spark: SparkSession, store: str):
 
 def update_ledger_store(spark: SparkSession, deliveries: DataFrame, store: str) -> DataFrame:
     """Add newly exported rows to the week-partitioned store; returns per-week totals."""
-    _finish_pending(spark, store)
+    schema = lg.clean_sales(deliveries).schema
+    _finish_pending(spark, store, schema)
     ledger_dir = os.path.join(store, "ledger")
-    watermark = _watermark(spark, store)
+    newest_stored = _watermark(spark, store)
+    # As text, so that neither Python's nor the session's time zone shifts it.
+    watermark = None if newest_stored is None else F.lit(str(newest_stored)).cast("timestamp_ntz")
     new = deliveries if watermark is None else deliveries.filter(
-        F.col("exported_at") > F.lit(watermark))
+        F.col("exported_at") > watermark)
     newest = new.agg(F.max("exported_at")).first()[0]
     if newest is not None:
         run_id = uuid.uuid4().hex
@@ -69,13 +74,13 @@ def update_ledger_store(spark: SparkSession, deliveries: DataFrame, store: str)
         if stored is not None:
             touched = cleaned.select("week_start").distinct()
             kept = stored.join(touched, "week_start", "left_semi").filter(
-                F.col("exported_at") <= F.lit(watermark))
+                F.col("exported_at") <= watermark)
             cleaned = cleaned.unionByName(kept.select(*lg.LEDGER_COLUMNS))
         staging = os.path.join(store, "_staging", run_id)
         cleaned.write.mode("overwrite").partitionBy("week_start").parquet(staging)
         spark.createDataFrame([(run_id, newest, staging)], RUN_SCHEMA).write.mode(
             "overwrite").parquet(os.path.join(store, "_runs", run_id))
-        _finish_pending(spark, store)
+        _finish_pending(spark, store, schema)
     return stored_weeks(spark, store)
 
 
@@ -93,4 +98,4 @@ def ledger_week_partitions(spark: SparkSession, tables_dir: str,
                            store: str | None = None) -> DataFrame:
     """Bring a week-partitioned ledger store up to date with the deliveries table."""
     store = store or new_run_dir(spark, "ledger_week_partitions")
-    return update_ledger_store(spark, read_table(spark, tables_dir, "deliveries", spread=True), store)
+    return update_ledger_store(spark, read_table(spark, tables_dir, "deliveries"), store)

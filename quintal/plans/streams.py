@@ -18,8 +18,16 @@ from quintal.streaming import invoices as sinv
 from quintal.streaming import sales as ss
 
 
+def _table_source(tables_dir: str, name: str) -> str:
+    """A stream source for one table, whether it is a single file or a folder of part files.
+
+    A stream only takes folders or patterns, so the table's path is written as a pattern.
+    """
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
 def _rows(spark, tables_dir):
-    return ss.deliveries_stream(spark, tables_dir, pattern="deliveries.parquet")
+    return ss.deliveries_stream(spark, _table_source(tables_dir, "deliveries"))
 
 
 def stream_clean_sales(spark: SparkSession, tables_dir: str, store: str | None = None):
@@ -60,7 +68,7 @@ def stream_worklist_outcomes(spark: SparkSession, tables_dir: str, store: str |
                              match: str = "exact") -> DataFrame:
     """Invoice outcomes of every worklist file, collected as the files arrive."""
     store = store or new_run_dir(spark, "stream_worklist_outcomes")
-    files = sinv.worklist_stream(spark, tables_dir, pattern="worklist_files.parquet")
+    files = sinv.worklist_stream(spark, _table_source(tables_dir, "worklist_files"))
     sinv.stream_worklist_outcomes(
         spark, files, reg.register_rows(read_table(spark, tables_dir, "register_pages")),
         read_table(spark, tables_dir, "invoice_documents"),

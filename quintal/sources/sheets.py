@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import logging
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from quintal.functions.text import EDGE_WS
 from quintal.runtime import ship_with_tasks
@@ -44,6 +47,7 @@ LINE_END = r"\r\n|\r|\n"
 
 
 def _csv_records(content: str) -> tuple[list[str], list[list[str]]]:
+    csv.field_size_limit(sys.maxsize)  # set here, as it holds for one worker process only
     reader = csv.reader(io.StringIO(content, newline=""))
     header = next(reader, None)
     if header is None:
@@ -54,8 +58,8 @@ def _csv_records(content: str) -> tuple[list[str], list[list[str]]]:
 def _parse_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = list(SHEET_COLUMNS.values())
     for pdf in batches:
-        out: list[dict] = []
         for file_name, content in zip(pdf["file_name"], pdf["content"]):
+            out: list[dict] = []
             header, records = _csv_records(content or "")
             index = {}
             for i, h in enumerate(header):
@@ -67,7 +71,7 @@ def _parse_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     value = rec[i] if i is not None and i < len(rec) else None
                     row[col] = value if value != "" else None
                 out.append(row)
-        yield pd.DataFrame(out, columns=["file_name", "record_no", *names])
+            yield pd.DataFrame(out, columns=["file_name", "record_no", *names])
 
 
 def _csv_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,6 +96,21 @@ def scan_sales_csv(files: DataFrame) -> DataFrame:
     return _of_format(files, "csv").mapInPandas(_parse_csv, RAW_RECORD_SCHEMA)
 
 
+@F.pandas_udf(MapType(StringType(), StringType()))
+def _json_texts(lines: pd.Series) -> pd.Series:
+    """Each object's values as text, numbers exactly as written; null for a line that is no object."""
+    def read(line: str) -> dict[str, str | None] | None:
+        try:
+            found = json.loads(line, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        if not isinstance(found, dict):
+            return None
+        return {k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in found.items()}
+
+    return pd.Series([read(line) for line in lines], dtype=object)
+
+
 def _json_objects(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split(F.col("content"), LINE_END, -1),
                      lambda x: F.regexp_like(x, F.lit(r"\S")))
@@ -99,7 +118,7 @@ def _json_objects(files: DataFrame) -> DataFrame:
         "file_name", F.posexplode(lines).alias("pos", "line"))
     return exploded.select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        F.from_json("line", "map<string,string>").alias("obj"))
+        _json_texts("line").alias("obj"))
 
 
 def _trimmed(key: Column) -> Column:
