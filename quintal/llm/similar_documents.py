@@ -116,15 +116,20 @@ def _rarest(listed: DataFrame) -> DataFrame:
         "node", "lone", "f.shingle")
 
 
+def _link(n_a: F.Column, a: F.Column, n_b: F.Column, b: F.Column) -> F.Column:
+    """Whether two sets with their sizes link."""
+    both = F.size(F.array_intersect(a, b)).cast("long")
+    return (5 * n_a >= 4 * n_b) & (5 * n_b >= 4 * n_a) & (100 * both >= 80 * (n_a + n_b - both))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets that link."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
     sizes = pairs.join(left.drop("s_a"), "a").join(right.drop("s_b"), "b").where(
         (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a")))
-    both = F.size(F.array_intersect("s_a", "s_b")).cast("long")
     return (sizes.select("a", "b").join(left, "a").join(right, "b")
-            .where(100 * both >= 80 * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
+            .where(_link(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))).select("a", "b"))
 
 
 def connected_components(edges: DataFrame, tables: RunTables, name: str) -> DataFrame:
@@ -164,8 +169,12 @@ def _pivot_pairs(rare: DataFrame) -> DataFrame:
             .select("a", F.explode("pivots").alias("b")).where("a <> b").distinct())
 
 
-def _group_pairs(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: RunTables) -> DataFrame:
-    """Pairs of sets from different components that the token-group matrix leaves open."""
+def _group_links(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: RunTables) -> DataFrame:
+    """Links between sets of different components, found in the groups that the token-group matrix opens.
+
+    A group stands in one row with its members and their union, so a set is
+    compared with them in place and only links become rows.
+    """
     sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_MEMBERS))
     members = tables.store(labels.join(sizes, "label").select(
@@ -177,12 +186,13 @@ def _group_pairs(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: Ru
         F.min("n").alias("least"), F.max("n").alias("most"))
     asked = tables.store(placed.join(matrix, "shingle").where(
         "label > other AND 5 * n >= 4 * least AND 4 * n <= 5 * most").select("node", "opened").distinct(), "asked")
-    unions = (members.join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
-              .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
+    groups = (members.join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
+              .groupBy("group").agg(F.collect_list(F.struct("node", "n", "shingles")).alias("held"))
+              .withColumn("union", F.array_distinct(F.flatten("held.shingles"))))
     bound = F.size(F.array_intersect("shingles", "union"))
-    qualified = (asked.join(sets, "node").join(unions, F.col("opened") == F.col("group"))
-                 .where(5 * bound >= 4 * F.col("n")).select(F.col("node").alias("a"), "group"))
-    return qualified.join(members.select(F.col("node").alias("b"), "group"), "group").select("a", "b")
+    opened = asked.join(sets, "node").join(groups, F.col("opened") == F.col("group")).where(5 * bound >= 4 * F.col("n"))
+    found = F.filter("held", lambda m: _link(F.col("n"), F.col("shingles"), m["n"], m["shingles"]))
+    return opened.select(F.col("node").alias("a"), F.explode(F.transform(found, lambda m: m["node"])).alias("b"))
 
 
 def find_similar_documents(docs: DataFrame, tables: RunTables, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,7 +223,7 @@ def find_similar_documents(docs: DataFrame, tables: RunTables, doc_id: str = "do
         links = tables.store(_linked(_pivot_pairs(rare), sets), "pivot_links")
         first = connected_components(links, tables, "pivots")
         labels = rare.select("node").distinct().join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-        links = links.union(tables.store(_linked(_group_pairs(rare, labels, sets, tables), sets), "group_links"))
+        links = links.union(tables.store(_group_links(rare, labels, sets, tables), "group_links"))
         labels = connected_components(links, tables, "components")
         named = distinct.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         least = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
