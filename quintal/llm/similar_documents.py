@@ -4,10 +4,11 @@ Two documents link if their sets of five-word shingles have a Jaccard similarity
 of 0.8 or more; linked documents, directly or through others, form a component.
 
 The join works with a token-group matrix. Sets that may have a partner are put
-into groups whose members are already known to hang together; each group keeps
-the union of its members' shingles. A set shares at most as many shingles with
+into groups whose members have a rare shingle in common; each group keeps the
+union of its members' shingles. A set shares at most as many shingles with
 any member as with the union, so this bound tells which groups to open; only
-their members are compared one by one.
+their members are compared one by one. Sets that a comparison with a few central
+ones has already joined aren't compared again.
 
 How the candidates stay few: a set of n shingles needs ceil(0.8 n) in common
 with a partner, so some shingle among any n - ceil(0.8 n) + 1 of them is shared.
@@ -175,23 +176,25 @@ def _group_links(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: Ru
     A group stands in one row with its members and their union, so a set is
     compared with them in place and only links become rows.
     """
-    sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
+    anchors = rare.groupBy("node").agg(F.min_by("shingle", F.xxhash64("shingle")).alias("anchor"))
+    sizes = anchors.groupBy("anchor").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_MEMBERS))
-    members = tables.store(labels.join(sizes, "label").select(
-        "node", "label", F.xxhash64("label", part).alias("group")), "members")
-    placed = rare.join(members, "node").join(sets.select("node", "n"), "node")
+    members = tables.store(anchors.join(sizes, "anchor").join(labels, "node").join(sets.select("node", "n"), "node").select(
+        "node", "label", "n", F.xxhash64("anchor", part).alias("group")), "members")
+    placed = rare.select("node", "shingle").join(members, "node")
     split = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     placed = tables.store(placed.join(split.select("shingle"), "shingle"), "placed")
-    matrix = placed.groupBy("shingle", F.col("label").alias("other"), F.col("group").alias("opened")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = placed.groupBy("shingle", F.col("group").alias("opened")).agg(
+        F.min("label").alias("low"), F.min("n").alias("least"), F.max("n").alias("most"))
     asked = tables.store(placed.join(matrix, "shingle").where(
-        "label > other AND 5 * n >= 4 * least AND 4 * n <= 5 * most").select("node", "opened").distinct(), "asked")
-    groups = (members.join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
-              .groupBy("group").agg(F.collect_list(F.struct("node", "n", "shingles")).alias("held"))
+        "label > low AND 5 * n >= 4 * least AND 4 * n <= 5 * most").select("node", "label", "opened").distinct(), "asked")
+    groups = (members.drop("n").join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
+              .groupBy("group").agg(F.collect_list(F.struct("node", "label", "n", "shingles")).alias("held"))
               .withColumn("union", F.array_distinct(F.flatten("held.shingles"))))
     bound = F.size(F.array_intersect("shingles", "union"))
     opened = asked.join(sets, "node").join(groups, F.col("opened") == F.col("group")).where(5 * bound >= 4 * F.col("n"))
-    found = F.filter("held", lambda m: _link(F.col("n"), F.col("shingles"), m["n"], m["shingles"]))
+    found = F.filter("held", lambda m: (m["label"] < F.col("label")) & _link(
+        F.col("n"), F.col("shingles"), m["n"], m["shingles"]))
     return opened.select(F.col("node").alias("a"), F.explode(F.transform(found, lambda m: m["node"])).alias("b"))
 
 
