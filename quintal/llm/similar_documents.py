@@ -105,7 +105,8 @@ def _rarest(listed: DataFrame) -> DataFrame:
     ``listed`` has ``node, spare, shingle``; ``spare`` is that number less the
     shingles listed for the set. Shingles of one set only come first among the
     rarest: they take up places, but no partner has them, so they aren't returned.
-    ``lone`` tells how many a set has of those, against its size.
+    ``lone`` tells how many a set has of those, against its size, and ``rest`` how
+    many of the listed ones aren't rarer than this one, itself included.
     """
     repeated = listed.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
     rarest = F.array_sort(F.collect_list(F.struct("rows", "shingle")))
@@ -113,8 +114,9 @@ def _rarest(listed: DataFrame) -> DataFrame:
     open_places = F.col("spare") + F.size("found")
     lone = F.round(-open_places / F.size("found"), 3)
     return found.where(open_places > 0).select(
-        "node", lone.alias("lone"), F.explode(F.slice("found", F.lit(1), open_places)).alias("f")).select(
-        "node", "lone", "f.shingle")
+        "node", lone.alias("lone"), F.size("found").alias("total"),
+        F.posexplode(F.slice("found", F.lit(1), open_places)).alias("before", "f")).select(
+        "node", "lone", "f.shingle", (F.col("total") - F.col("before")).cast("long").alias("rest"))
 
 
 def _link(n_a: F.Column, a: F.Column, n_b: F.Column, b: F.Column) -> F.Column:
@@ -175,19 +177,24 @@ def _group_links(rare: DataFrame, labels: DataFrame, sets: DataFrame, tables: Ru
 
     A group stands in one row with its members and their union, so a set is
     compared with them in place and only links become rows.
+
+    Sets of a and b shingles link with 4/9 (a + b) or more in common. All of those
+    stand at or after the rarest one that both have, so a group is asked through
+    a shingle only if that many are left there on both sides.
     """
     anchors = rare.groupBy("node").agg(F.min_by("shingle", F.xxhash64("shingle")).alias("anchor"))
     sizes = anchors.groupBy("anchor").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_MEMBERS))
     members = tables.store(anchors.join(sizes, "anchor").join(labels, "node").join(sets.select("node", "n"), "node").select(
         "node", "label", "n", F.xxhash64("anchor", part).alias("group")), "members")
-    placed = rare.select("node", "shingle").join(members, "node")
+    placed = rare.select("node", "shingle", "rest").join(members, "node")
     split = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     placed = tables.store(placed.join(split.select("shingle"), "shingle"), "placed")
     matrix = placed.groupBy("shingle", F.col("group").alias("opened")).agg(
-        F.min("label").alias("low"), F.min("n").alias("least"), F.max("n").alias("most"))
+        F.min("label").alias("low"), F.min("n").alias("least"), F.max("n").alias("most"),
+        F.max(9 * F.col("rest") - 4 * F.col("n")).alias("reach"))
     asked = tables.store(placed.join(matrix, "shingle").where(
-        "label > low AND 5 * n >= 4 * least AND 4 * n <= 5 * most").select("node", "label", "opened").distinct(), "asked")
+        "label > low AND 5 * n >= 4 * least AND 4 * n <= 5 * most AND 9 * rest >= 4 * (n + least) AND reach >= 4 * n").select("node", "label", "opened").distinct(), "asked")
     groups = (members.drop("n").join(asked.select(F.col("opened").alias("group")).distinct(), "group").join(sets, "node")
               .groupBy("group").agg(F.collect_list(F.struct("node", "label", "n", "shingles")).alias("held"))
               .withColumn("union", F.array_distinct(F.flatten("held.shingles"))))
