@@ -72,7 +72,12 @@ def customer_totals(week_rows: DataFrame) -> DataFrame:
 def product_comparison(filtered: DataFrame, chosen: ChosenWeek) -> DataFrame:
     """Both weeks' product totals, the difference and the % change."""
     rows = product_rows(filtered).drop("product").withColumnRenamed("product_base", "product")
-    df = _delta(period_totals(rows, "product", chosen))
+    return raw_product_comparison(rows, chosen)
+
+
+def raw_product_comparison(filtered: DataFrame, chosen: ChosenWeek) -> DataFrame:
+    """The same by product as typed in the sheet; blank products form one, so every sale counts."""
+    df = _delta(period_totals(filtered, "product", chosen))
     return df.select("product", "sales", "prev_sales", "delta",
                      numbers.pct_change(F.col("sales"), F.col("prev_sales")).alias("pct"))
 

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintal.functions import documents as doc
-from quintal.operators.rankings import rank_within
+from quintal.operators.rankings import global_position, rank_within
 from quintal.runtime import ship_with_tasks
 from quintal.sources import documents as docsrc
 
 # Failure reasons of a worklist entry, in the order the checks run.
 ERRORS = ["not_found", "not_pdf_url", "no_document", "bad_status"]
+# How the names of documents without a readable customer begin.
+STAGING = "Factura_"
 LOOKUP_COLUMNS = ["file_name", "seq", "invoice_no", "found", "page_id", "row_pos", "url"]
 
 
@@ -128,7 +130,7 @@ def document_names(checks: DataFrame, documents: DataFrame) -> DataFrame:
     ok = checks.filter("ok").select("file_name", "seq", "invoice_no", "url")
     named = ok.join(document_slugs(documents), "url", "left")
     has_slug = F.coalesce(F.col("slug"), F.lit("")) != ""
-    staging = F.concat(F.lit("Factura_"), "invoice_no", F.lit("_"), doc.url_file_name(F.col("url")))
+    staging = F.concat(F.lit(STAGING), "invoice_no", F.lit("_"), doc.url_file_name(F.col("url")))
     return named.select(
         "file_name", "seq", "invoice_no",
         F.when(has_slug, "customer").otherwise("staging").alias("name_kind"),
@@ -288,6 +290,51 @@ def failure_reasons(outcome_rows: DataFrame) -> DataFrame:
     ])).alias("r")).select("r.error", "r.n")
 
 
+def invoice_link_mismatches(register: DataFrame) -> DataFrame:
+    """Register rows whose link carries another invoice's number than the row.
+
+    A link number is a whole run of digits behind the host that is as long as the
+    row's number. Links without one say nothing and are left out.
+    """
+    path = F.regexp_replace("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?", "")
+    linked = F.filter(F.regexp_extract_all(path, F.lit("([0-9]+)"), 1),
+                      lambda n: F.length(n) == F.length("invoice_no"))
+    rows = register.filter(F.regexp_like("invoice_no", F.lit(r"^[0-9]+\z"))).withColumn("linked", linked)
+    other = rows.filter((F.size("linked") > 0) & ~F.array_contains("linked", F.col("invoice_no")))
+    return other.select("page_id", "row_pos", "invoice_no", F.col("linked")[0].alias("linked_no"), "url")
+
+
+def _documented_numbers(existing: DataFrame) -> DataFrame:
+    """Every number that a file in the invoice folder can stand for.
+
+    NAME_NUMBER.pdf and NAME_NUMBER_2.pdf hold a customer's invoice, and
+    Factura_NUMBER_<file> one without a readable name. A number may have '_' too.
+    """
+    pdf = existing.filter(F.col("file_name").endswith(".pdf"))
+    parts, at = F.col("parts"), F.col("at")
+    cuts = F.explode(F.sequence(F.lit(1), F.size(parts) - 1)).alias("at")
+    staging = pdf.filter(F.col("file_name").startswith(STAGING)).select(
+        F.split(F.substr("file_name", F.lit(len(STAGING) + 1)), "_").alias("parts"))
+    stem = _stem(F.col("file_name"))
+    named = pdf.filter(~F.col("file_name").startswith(STAGING)).select(F.explode(F.array_distinct(
+        F.array(stem, F.regexp_replace(stem, r"_[0-9]+\z", "")))).alias("stem")).select(
+        F.split("stem", "_").alias("parts"))
+    before = staging.filter(F.size(parts) > 1).select("parts", cuts).select(
+        F.array_join(F.slice(parts, F.lit(1), at), "_").alias("invoice_no"))
+    after = named.filter(F.size(parts) > 1).select("parts", cuts).filter((at > 1) | (parts[0] != "")).select(
+        F.array_join(F.slice(parts, at + 1, F.size(parts)), "_").alias("invoice_no"))
+    return before.union(after).distinct()
+
+
+def missing_invoices(register: DataFrame, existing: DataFrame) -> DataFrame:
+    """The register's invoices without a document in the folder, in the order of their first rows."""
+    first = register.filter(F.col("invoice_no") != "").groupBy("invoice_no").agg(
+        F.min(F.struct("page_id", "row_pos", "url")).alias("m"))
+    missing = first.join(_documented_numbers(existing), "invoice_no", "left_anti").select("invoice_no", "m.*")
+    placed = global_position(missing, [F.col("page_id").asc(), F.col("row_pos").asc()])
+    return placed.select((F.col("position") - 1).alias("seq"), "invoice_no", "page_id", "row_pos", "url")
+
+
 def register_duplicates(register: DataFrame) -> DataFrame:
     """Invoice numbers listed on more than one register row, to audit the search results.
 

@@ -8,7 +8,7 @@ per task and week instead of one row per delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -113,9 +113,14 @@ def weekly_trend(filtered: DataFrame) -> DataFrame:
         "position", F.row_number().over(Window.orderBy("week_start")).cast("int"))
 
 
+def _exported_late() -> Column:
+    """Whether a row reached the sheet after its week had ended."""
+    return F.col("exported_at") >= F.to_timestamp_ntz(F.date_add("week_start", 7))
+
+
 def late_row_restatements(ledger: DataFrame) -> DataFrame:
     """Per week: rows, rows exported after the week ended, their sales, last export."""
-    late = F.col("exported_at") >= F.to_timestamp_ntz(F.date_add("week_start", 7))
+    late = _exported_late()
     per_week = ledger.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
@@ -127,6 +132,26 @@ def late_row_restatements(ledger: DataFrame) -> DataFrame:
         "week_start", "week_label", "rows", "late_rows", "late_sales", "last_exported_at")
 
 
+def late_export_share_by_seller(filtered: DataFrame) -> DataFrame:
+    """Per week and seller: the share of rows and of sales exported after the week ended.
+
+    Shares are fractions. Returns can take the share of sales below 0 or above 1.
+    """
+    late = _exported_late()
+    per_seller = filtered.groupBy("week_start", "seller").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.sum("amount").cast(SUM_TYPE).alias("sales"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), zero_sum()).cast(SUM_TYPE)
+        .alias("late_sales"),
+    )
+    return wk.with_week_fields(per_seller).select(
+        "week_start", "week_label", "seller", "rows", "late_rows",
+        numbers.safe_ratio(F.col("late_rows"), F.col("rows")).alias("late_rows_share"),
+        "sales", "late_sales",
+        numbers.safe_ratio(F.col("late_sales"), F.col("sales")).alias("late_sales_share"))
+
+
 def approx_weekly_customers(filtered: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per (week, seller) and per week (seller null).
 

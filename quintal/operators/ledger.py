@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quintal.functions import dates, numbers, text
+from quintal.runtime import reuse
 
 # Ledger columns in order, with the cleaned types.
 LEDGER_COLUMNS = [
@@ -188,6 +189,26 @@ def customer_spelling_variants(ledger: DataFrame) -> DataFrame:
     return per_key.filter(F.col("spelling_count") >= 2)
 
 
+def customer_duplicate_candidates(ledger: DataFrame) -> DataFrame:
+    """Pairs of customer keys whose slugs are equal or one edit apart, with their rows.
+
+    Slugs that close share a text once at most one character is left out of each,
+    so pairs come from an equi-join on those texts and are then checked.
+    """
+    slug = F.col("slug")
+    keys = reuse(ledger.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "slug", text.customer_slug(F.col("customer_key"))).filter(slug.isNotNull()))
+    shorter = F.transform(F.sequence(F.lit(1), F.length(slug)), lambda i: F.concat(
+        F.substr(slug, F.lit(1), i - 1), F.substr(slug, i + 1)))
+    near = keys.withColumn("near", F.explode(F.array_distinct(F.concat(F.array(slug), shorter))))
+    a = near.select("near", *[F.col(c).alias(f"{c}_a") for c in keys.columns])
+    b = near.select("near", *[F.col(c).alias(f"{c}_b") for c in keys.columns])
+    edits = F.levenshtein("slug_a", "slug_b")
+    pairs = a.join(b, "near").filter((F.col("customer_key_a") < F.col("customer_key_b")) & (edits <= 1))
+    return pairs.select(F.col("customer_key_a").alias("key_a"), F.col("customer_key_b").alias("key_b"),
+                        edits.alias("edits"), "rows_a", "rows_b").distinct()
+
+
 def parse_delivery_dates(deliveries: DataFrame) -> DataFrame:
     """How each distinct raw date text is read, with its row count."""
     return (deliveries.groupBy(F.col("delivery_date").alias("raw"))

@@ -169,3 +169,16 @@ def failure_reasons(spark: SparkSession, tables_dir: str, match: str = "exact")
 def register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers listed more than once in the stored result pages."""
     return inv.register_duplicates(_register(spark, tables_dir))
+
+
+def invoice_link_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register rows under whose number a run would store another invoice's document."""
+    return inv.invoice_link_mismatches(_register(spark, tables_dir))
+
+
+def missing_invoice_worklist(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next worklist: registered invoices without a document yet, also written as worklist text."""
+    missing = reuse(inv.missing_invoices(
+        _register(spark, tables_dir), read_table(spark, tables_dir, "existing_files")))
+    worklists.write_worklist(missing, out_dir or new_run_dir(spark, "missing_invoice_worklist"))
+    return missing

@@ -102,6 +102,11 @@ def customer_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
     return ledger.customer_spelling_variants(sales_ledger(spark, tables_dir))
 
 
+def customer_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of customers that are probably one, written with other accents or a typing slip."""
+    return ledger.customer_duplicate_candidates(sales_ledger(spark, tables_dir))
+
+
 def product_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which raw products feed each report product."""
     return ledger.product_mapping(sales_ledger(spark, tables_dir))
@@ -176,6 +181,11 @@ def late_row_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.late_row_restatements(sales_ledger(spark, tables_dir))
 
 
+def late_export_share_by_seller(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
+    """Per week and seller, how much was exported after the week had ended."""
+    return kpis.late_export_share_by_seller(_filtered(spark, tables_dir, sellers))
+
+
 def approx_weekly_customers(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
     """Approximate distinct customers per week and per seller-week."""
     return kpis.approx_weekly_customers(_filtered(spark, tables_dir, sellers))
@@ -183,13 +193,12 @@ def approx_weekly_customers(spark: SparkSession, tables_dir: str, sellers=None)
 
 # Products -------------------------------------------------------------------
 
-def _product_comparison(spark, tables_dir, week, sellers):
+def _product_comparison(spark, tables_dir, week, sellers, compare=cmp.product_comparison):
     chosen = _chosen(spark, tables_dir, week)
     filtered = _filtered(spark, tables_dir, sellers)
     if chosen is None:
-        return _empty_like(cmp.product_comparison(
-            filtered, wk.ChosenWeek("", None, None, None)))
-    return cmp.product_comparison(filtered, chosen)
+        return _empty_like(compare(filtered, wk.ChosenWeek("", None, None, None)))
+    return compare(filtered, chosen)
 
 
 def product_totals(spark: SparkSession, tables_dir: str, week=None, sellers=None) -> DataFrame:
@@ -206,6 +215,12 @@ def product_comparison(spark: SparkSession, tables_dir: str, week=None,
     return _product_comparison(spark, tables_dir, week, sellers)
 
 
+def raw_product_comparison(spark: SparkSession, tables_dir: str, week=None,
+                           sellers=None) -> DataFrame:
+    """The same by product as typed in the sheet, blanks included, so it covers every sale."""
+    return _product_comparison(spark, tables_dir, week, sellers, cmp.raw_product_comparison)
+
+
 def top_products(spark: SparkSession, tables_dir: str, week=None, sellers=None) -> DataFrame:
     """Ten best-selling products of the chosen week."""
     ranked = rankings.top_products(_product_comparison(spark, tables_dir, week, sellers))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.functions.text import strip_or_null
@@ -45,3 +45,15 @@ def log_empty_worklists(files: DataFrame) -> list[str]:
     for e in errors:
         log.error(e)
     return errors
+
+
+def write_worklist(entries: DataFrame, path: str) -> None:
+    """Write ``invoice_no`` in order of ``seq``, one a line, as text files below ``path``."""
+    entries.orderBy("seq").select("invoice_no").write.text(path)
+
+
+def read_worklist_files(spark: SparkSession, path: str) -> DataFrame:
+    """Worklist text files below ``path`` as ``file_name, content``, for :func:`scan_worklist`."""
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                        F.col("value").alias("content"))
