@@ -8,7 +8,8 @@ those of the sentencepiece library.
 
 Pieces never cross the start of a word, so a batch's distinct words are encoded
 once each, all at the same time: every round makes the best merge of each word.
-Very long words go through an agenda (a heap of candidates) one by one.
+Very long words go through an agenda (a heap of candidates) one by one. A worker
+remembers words for its next batches, up to a fixed size.
 
 A model must leave texts unchanged before encoding (identity normalisation) and
 have byte pieces; both are checked.
@@ -37,6 +38,7 @@ NEVER = np.int64(1 << 62)
 AGENDA_LENGTH = 48
 VARIANTS = 4
 SLICE_BYTES = 4 << 20
+KNOWN_POINTS = 8 << 20
 
 
 @dataclass
@@ -112,6 +114,45 @@ def _skipped(word: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.nd
     return mix(word ^ mix(place + np.uint64(1))) < np.uint64(int(rate * 2**64))
 
 
+def gather_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The spans of ``values`` one after the other."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+class KnownWords:
+    """Words encoded before: their hashes in order, and their code points and ids as they came."""
+
+    def __init__(self):
+        self.keys, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.points, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def find(self, keys: np.ndarray, points: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The entry of each word (its hash, and where it stands in ``points``), or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = np.where(self.keys[at] == keys, self.entries[at], -1)
+        found[self.sizes[found] != sizes] = -1
+        hits = np.flatnonzero(found >= 0)
+        if len(hits):
+            known, first = gather_lists(self.points, self.sizes, found[hits])
+            other = known != gather_spans(points, words[hits], sizes[hits])
+            found[hits[np.logical_or.reduceat(other, first[:-1])]] = -1
+        return found
+
+    def add(self, keys: np.ndarray, points: np.ndarray, sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember words; ``points`` and ``ids`` hold theirs one after the other."""
+        if len(self.points) + len(points) > KNOWN_POINTS:
+            self.__init__()
+        order = np.argsort(keys, kind="stable")
+        at = np.searchsorted(self.keys, keys[order])
+        self.entries = np.insert(self.entries, at, order + len(self.sizes))
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.points, self.sizes = np.append(self.points, points), np.append(self.sizes, sizes)
+        self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+
+
 class MergeDropout:
     """Encodes columns of texts; ``seed`` picks the segmentation, ``rate`` 0 gives the best merges only."""
 
@@ -153,7 +194,7 @@ class MergeDropout:
         same = np.repeat(words[chosen][of] - words, sizes) + np.arange(len(points))
         if not np.array_equal(sizes[chosen][of], sizes) or not np.array_equal(points[same], points):
             chosen = of = np.arange(len(words))  # two words with one hash
-        ids, counts = self._encode_words(points, words[chosen], sizes[chosen], keys[chosen])
+        ids, counts = self._recall_words(points, words[chosen], sizes[chosen], keys[chosen])
         out, total = gather_lists(ids, counts, of)
         ends = np.zeros(len(offsets), np.int64)
         ends[full + 1] = total[np.searchsorted(words, np.append(firsts[1:], len(points)))]
@@ -169,6 +210,24 @@ class MergeDropout:
             keys = keys + mix(mix(sums) % np.uint64(VARIANTS) + np.uint64(self.seed * VARIANTS + 1))[text]
         return mix(keys)
 
+    def _recall_words(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray,
+                      keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_encode_words`, which gets only words that aren't remembered."""
+        if not hasattr(self, "known"):
+            self.known = KnownWords()
+        entries = self.known.find(keys, points, words, sizes)
+        old, new = np.flatnonzero(entries >= 0), np.flatnonzero(entries < 0)
+        ids, counts = gather_lists(self.known.ids, self.known.counts, entries[old])[0], self.known.counts[entries[old]]
+        if len(new):
+            new_ids, new_counts = self._encode_words(points, words[new], sizes[new], keys[new])
+            short = np.flatnonzero(sizes[new] <= AGENDA_LENGTH)
+            self.known.add(keys[new][short], gather_spans(points, words[new][short], sizes[new][short]), sizes[new][short],
+                           gather_lists(new_ids, new_counts, short)[0], new_counts[short])
+            ids, counts = np.append(ids, new_ids), np.append(counts, new_counts)
+        place = np.empty(len(keys), np.int64)
+        place[np.append(old, new)] = np.arange(len(keys))
+        return gather_lists(ids, counts, place)[0], counts[place]
+
     def _encode_words(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray,
                       keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after the other, and how many each has."""
@@ -183,30 +242,40 @@ class MergeDropout:
                 final[first[k] + at] = symbol
         live = sizes[word] <= AGENDA_LENGTH
         word, start, symbols = word[live], start[live], symbols[live]
+        ranks, results = self._judge(np.arange(len(word)), word, start, symbols, sizes, keys)
         while len(word):
-            after = np.append(word[1:], -1) == word
-            at = np.flatnonzero(after)
-            ranks = np.full(len(word), NEVER)
-            results = np.zeros(len(word), np.int32)
-            ranks[at], results[at] = self.table.look_up(symbols[at], symbols[at + 1])
-            at = at[ranks[at] < NEVER]
-            if self.rate and len(at):
-                last = np.append(word[2:], [-1, -1]) == word
-                end = np.where(last[at], start[np.minimum(at + 2, len(word) - 1)], sizes[word[at]])
-                ranks[at[_skipped(keys[word[at]], start[at], start[at + 1], end, self.rate)]] = NEVER
             heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(np.where(ranks < NEVER, ranks << 32 | np.arange(len(word)), NEVER), heads)
             merged = best[best < NEVER] & ((1 << 32) - 1)
             symbols[merged] = results[merged]
-            keep = np.ones(len(word), bool)
-            keep[merged + 1] = False
             done = np.repeat(best == NEVER, np.diff(heads, append=len(word)))
             final[first[word[done]] + start[done]] = symbols[done]
-            keep &= ~done
-            word, start, symbols = word[keep], start[keep], symbols[keep]
+            keep = ~done
+            keep[merged + 1] = False
+            merged = np.cumsum(keep)[merged] - 1
+            word, start, symbols, ranks, results = (x[keep] for x in (word, start, symbols, ranks, results))
+            # A merge changes only the pairs that the new piece is in.
+            changed = np.append(merged, merged[(merged > 0) & (word[merged - 1] == word[merged])] - 1)
+            ranks[changed], results[changed] = self._judge(changed, word, start, symbols, sizes, keys)
         at = np.flatnonzero(final >= 0)
         return self._spell(final[at], np.searchsorted(first, at, side="right") - 1, len(words))
 
+    def _judge(self, at: np.ndarray, word: np.ndarray, start: np.ndarray, symbols: np.ndarray, sizes: np.ndarray,
+               keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank (NEVER if there is none or dropout skips it) and result of merging the pieces ``at`` with their next ones."""
+        ranks, results = np.full(len(at), NEVER), np.zeros(len(at), np.int32)
+        final = len(word) - 1
+        pairs = np.flatnonzero((at < final) & (word[np.minimum(at + 1, final)] == word[at]))
+        ranks[pairs], results[pairs] = self.table.look_up(symbols[at[pairs]], symbols[at[pairs] + 1])
+        if self.rate:
+            pairs = pairs[ranks[pairs] < NEVER]
+            here = at[pairs]
+            after = np.minimum(here + 2, final)
+            inside = (here + 2 <= final) & (word[after] == word[here])
+            end = np.where(inside, start[after], sizes[word[here]])
+            ranks[pairs[_skipped(keys[word[here]], start[here], start[here + 1], end, self.rate)]] = NEVER
+        return ranks, results
+
     def _agenda(self, symbols: np.ndarray, key: np.uint64) -> Iterator[tuple[int, int]]:
         """Merges one long word with a heap of candidates; yields each piece's place and symbol."""
         size = len(symbols)

@@ -160,6 +160,17 @@ def test_merge_dropout_restores_every_text():
     assert all(subword.decode(v, table).to_pylist() == [t or "" for t in column.to_pylist()] for v in varied)
 
 
+def test_remembered_words_keep_their_ids(monkeypatch):
+    table = subword.MergeTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    columns = [pa.array([prose(k, 200), prose(k % 3, 50), "日本 " + "y" * 90]) for k in range(6)]
+    fresh = [subword.MergeDropout(table, 0.2, 1).encode(c) for c in columns]
+    one = subword.MergeDropout(table, 0.2, 1)
+    assert [one.encode(c) for c in columns] == fresh
+    monkeypatch.setattr(subword, "KNOWN_POINTS", 500)
+    one = subword.MergeDropout(table, 0.2, 1)
+    assert [one.encode(c) for c in columns] == fresh
+
+
 def test_benchmark_passages_with_edits(spark, docs, nothing):
     item = prose(70, 30)
     edited = item.replace(item.split()[9], "Q", 1).upper()
