@@ -37,7 +37,7 @@ OTHER = 1 << 20          # symbols from here on are characters without a piece
 NEVER = np.int64(1 << 62)
 AGENDA_LENGTH = 48
 VARIANTS = 4
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KNOWN_POINTS = 8 << 20
 
 
