@@ -73,8 +73,7 @@ def customer_week_summary(ledger: DataFrame, sellers: list[str] | None = None) -
     """Per (week, customer): filtered sales and movements, over every ledger row.
 
     Rows outside the seller filter still create their week (with zero
-    movements), which keeps weeks without real sellers in the catalog. This is
-    also the state a stream keeps to refresh the KPIs.
+    movements), which keeps weeks without real sellers in the catalog.
     """
     keep = seller_condition(sellers)
     return ledger.groupBy("week_start", "customer_key").agg(

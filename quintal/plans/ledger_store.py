@@ -30,6 +30,33 @@ from quintal.runtime import new_run_dir, read_parquet_if_exists, read_table
 RUN_SCHEMA = "run_id string, watermark timestamp_ntz, staging string"
 
 
+LEDGER_SCHEMA = (
+    "delivery_date date, customer string, customer_key string, product string, "
+    "product_base string, amount decimal(20,4), seller string, iso_year int, iso_week int, "
+    "week_label string, week_start date, note string, exported_at timestamp_ntz"
+)
+
+
+def write_weeks(ledger: DataFrame, path: str) -> None:
+    """Write ledger rows in a folder per week, in files of even size however busy a week is."""
+    (ledger.hint("rebalance", "week_start").write.mode("overwrite").partitionBy("week_start")
+     .parquet(path))
+
+
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Write the ledger rows of one run or batch, in week order within each file.
+
+    One pass without a shuffle; filters on the week skip the other weeks' row groups.
+    """
+    ledger.sortWithinPartitions("week_start").write.mode("overwrite").parquet(path)
+
+
+def stored_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The ledger rows of a store; a filter on ``week_start`` reads only those weeks' partitions."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(store, "ledger")).select(
+        *lg.LEDGER_COLUMNS)
+
+
 def _replace_weeks(staged: DataFrame, ledger_dir: str) -> None:
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_start").parquet(ledger_dir))
@@ -77,7 +104,7 @@ def update_ledger_store(spark: SparkSession, deliveries: DataFrame, store: str)
                 F.col("exported_at") <= watermark)
             cleaned = cleaned.unionByName(kept.select(*lg.LEDGER_COLUMNS))
         staging = os.path.join(store, "_staging", run_id)
-        cleaned.write.mode("overwrite").partitionBy("week_start").parquet(staging)
+        write_weeks(cleaned, staging)
         spark.createDataFrame([(run_id, newest, staging)], RUN_SCHEMA).write.mode(
             "overwrite").parquet(os.path.join(store, "_runs", run_id))
         _finish_pending(spark, store, schema)

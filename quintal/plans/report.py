@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import comparisons as cmp
 from quintal.operators import kpis, ledger, priority, rankings
 from quintal.operators import weeks as wk
+from quintal.plans.ledger_store import stored_ledger, write_ledger
 from quintal.runtime import new_run_dir, read_table
 from quintal.sources.sinks import publish_table
 
@@ -17,66 +19,64 @@ KPI_SCHEMA = (
     "customers bigint, movements bigint, avg_ticket double, sales_pct double, "
     "customers_pct double, movements_pct double, avg_ticket_pct double"
 )
-# Report ledger columns; the free-text note is not needed by any report table.
-REPORT_COLUMNS = [c for c in ledger.LEDGER_COLUMNS if c != "note"]
 
 
-def build_report(spark: SparkSession, deliveries: DataFrame, priority_products: DataFrame,
-                 out_dir: str, week: str | None = None, sellers: list[str] | None = None,
-                 products: list[str] | None = None) -> DataFrame:
+def build_report(spark: SparkSession, lg: DataFrame, diagnostics: DataFrame,
+                 priority_products: DataFrame | None, out_dir: str, week: str | None = None,
+                 sellers: list[str] | None = None, products: list[str] | None = None,
+                 by_week: bool = True) -> DataFrame:
     """Publish every report table for one week and return that week's headline KPIs.
 
-    The cleaned ledger is persisted once (memory, spilling to disk) because
-    every table reads it; lost blocks are recomputed from the source. An empty
-    ledger or an unknown week publishes nothing and returns no rows.
+    ``lg`` is a stored ledger, so the tables of one week read only the parts
+    they need. Tables that others derive from are computed once and
+    read back. ``by_week`` keeps the reports of other weeks; without it each
+    table is replaced whole. An empty ledger or an unknown week publishes
+    nothing and returns no rows.
     """
-    lg = ledger.clean_sales(deliveries).select(*REPORT_COLUMNS).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        catalog = wk.week_catalog(lg)
-        chosen = wk.choose_week(catalog, week)
-        if chosen is None:
-            return spark.createDataFrame([], KPI_SCHEMA)
-        label = chosen.week_label
-        filtered = ledger.select_sellers(lg, sellers)
-        if products is None:
-            defaults = priority.default_priority_products(priority_products,
-                                                          ledger.product_domain(lg))
-            products = [r["product"] for r in defaults.orderBy("rank").collect()]
+    chosen = wk.choose_week(wk.week_catalog(lg), week)
+    if chosen is None:
+        return spark.createDataFrame([], KPI_SCHEMA)
+    if products is None:
+        products = [] if priority_products is None else [
+            r["product"] for r in priority.default_priority_products(
+                priority_products, ledger.product_domain(lg)).orderBy("rank").collect()]
 
-        tables: dict[str, DataFrame] = {
-            "load_diagnostics": ledger.load_diagnostics(spark, deliveries),
-            "kpi_week_over_week": kpis.kpi_week_over_week(lg, sellers),
-            "weekly_trend": kpis.weekly_trend(filtered),
-        }
-        products_cmp = cmp.product_comparison(filtered, chosen)
-        tables["product_comparison"] = products_cmp
-        tables["top_products"] = rankings.top_products(products_cmp)
-        tables["product_movers"] = rankings.product_movers(
-            rankings.product_extremes(products_cmp))
-        customers_cmp = cmp.customer_comparison(filtered, chosen)
-        tables["customer_comparison"] = customers_cmp
-        tables["top_customers"] = rankings.top_customers(customers_cmp)
-        tables["customer_gainers"] = rankings.customer_gainers(customers_cmp)
-        tables["customer_decliners"] = rankings.customer_decliners(customers_cmp)
-        scorecard = cmp.seller_scorecard(wk.rows_of_week(filtered, chosen.week_start))
-        tables["seller_scorecard"] = scorecard
-        tables["seller_rankings"] = rankings.seller_rankings(scorecard)
-        tables["priority_pivot"] = priority.priority_pivot(spark, filtered, products)
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        path = publish_table(table, out_dir, name, chosen.week_label if by_week else None)
+        return spark.read.schema(table.schema).parquet(path)
 
-        paths = {name: publish_table(df, out_dir, name, label) for name, df in tables.items()}
-        published = spark.read.parquet(paths["kpi_week_over_week"])
-        return published.filter(F.col("week_label") == label).select(
-            *[f.split()[0] for f in KPI_SCHEMA.split(", ")])
-    finally:
-        lg.unpersist()
+    filtered = ledger.select_sellers(lg, sellers)
+    publish("load_diagnostics", diagnostics)
+    published = publish("kpi_week_over_week", kpis.kpi_week_over_week(lg, sellers))
+    publish("weekly_trend", kpis.weekly_trend(filtered))
+    products_cmp = publish("product_comparison", cmp.product_comparison(filtered, chosen))
+    publish("top_products", rankings.top_products(products_cmp))
+    publish("product_movers", rankings.product_movers(rankings.product_extremes(products_cmp)))
+    customers_cmp = publish("customer_comparison", cmp.customer_comparison(filtered, chosen))
+    publish("top_customers", rankings.top_customers(customers_cmp))
+    publish("customer_gainers", rankings.customer_gainers(customers_cmp))
+    publish("customer_decliners", rankings.customer_decliners(customers_cmp))
+    scorecard = publish("seller_scorecard", cmp.seller_scorecard(
+        wk.rows_of_week(filtered, chosen.week_start)))
+    publish("seller_rankings", rankings.seller_rankings(scorecard))
+    publish("priority_pivot", priority.priority_pivot(spark, filtered, products))
+    return published.filter(F.col("week_label") == chosen.week_label).select(
+        *[f.split()[0] for f in KPI_SCHEMA.split(", ")])
 
 
 def weekly_sales_report(spark: SparkSession, tables_dir: str, week: str | None = None,
                         sellers: list[str] | None = None, products: list[str] | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Run the weekly report over the stored sheet and priority list."""
+                        out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """Run the weekly report over the stored sheet and priority list.
+
+    ``store`` is a store kept by :mod:`quintal.plans.ledger_store`; its ledger is
+    used as it stands. Without one the sheet is cleaned and stored for this run.
+    """
+    deliveries = read_table(spark, tables_dir, "deliveries")
+    if store is None:
+        store = new_run_dir(spark, "weekly_sales_report_ledger")
+        write_ledger(ledger.clean_sales(deliveries), os.path.join(store, "ledger"))
     return build_report(
-        spark, read_table(spark, tables_dir, "deliveries"),
+        spark, stored_ledger(spark, store), ledger.load_diagnostics(spark, deliveries),
         read_table(spark, tables_dir, "priority_products"),
         out_dir or new_run_dir(spark, "weekly_sales_report"), week, sellers, products)

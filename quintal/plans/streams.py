@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintal.runtime import new_run_dir, read_table
+from quintal.plans.ledger_store import LEDGER_SCHEMA
+from quintal.plans.report import KPI_SCHEMA
+from quintal.runtime import new_run_dir, read_parquet_if_exists, read_table
 from quintal.sources import register as reg
 from quintal.streaming import invoices as sinv
 from quintal.streaming import sales as ss
@@ -35,7 +37,7 @@ def stream_clean_sales(spark: SparkSession, tables_dir: str, store: str | None =
     store = store or new_run_dir(spark, "stream_clean_sales")
     sink = os.path.join(store, "ledger")
     ss.stream_clean_sales(spark, _rows(spark, tables_dir), sink, os.path.join(store, "_checkpoint"))
-    return spark.read.schema(ss.ledger_schema()).parquet(sink)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(sink)
 
 
 def stream_weekly_trend(spark: SparkSession, tables_dir: str, store: str | None = None):
@@ -57,11 +59,13 @@ def stream_weekly_kpis_approx(spark: SparkSession, tables_dir: str, store: str |
 
 
 def report_snapshot_refresh(spark: SparkSession, tables_dir: str, store: str | None = None):
-    """Week-over-week KPIs recomputed from all rows received so far."""
+    """The whole report republished at each trigger; returns its week-over-week KPIs."""
     store = store or new_run_dir(spark, "report_snapshot_refresh")
     ss.report_snapshot_refresh(spark, _rows(spark, tables_dir), store,
-                               os.path.join(store, "_checkpoint"))
-    return spark.read.parquet(os.path.join(store, "report"))
+                               os.path.join(store, "_checkpoint"),
+                               priority_products=read_table(spark, tables_dir, "priority_products"))
+    kpis = read_parquet_if_exists(spark, os.path.join(store, "report", "kpi_week_over_week"), KPI_SCHEMA)
+    return spark.createDataFrame([], KPI_SCHEMA) if kpis is None else kpis
 
 
 def stream_worklist_outcomes(spark: SparkSession, tables_dir: str, store: str | None = None,

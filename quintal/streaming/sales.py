@@ -7,8 +7,8 @@ sink, or ``foreachBatch`` writes keyed by the batch id, so a batch replayed
 after a failure overwrites its own output instead of adding to it.
 
 There is no watermark: late rows update the week they belong to, as in the
-batch report. State is one row per week (the trend, the KPI sketches) or one
-row per week and customer (the refreshed report), never one per row.
+batch report. State is one row per week (the trend, the KPI sketches); the
+refreshed report reads its rows from a stored ledger instead.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from quintal.operators import kpis, ledger
 from quintal.operators.weeks import with_week_fields
+from quintal.plans.ledger_store import stored_ledger, write_ledger
+from quintal.plans.report import build_report
 
 DELIVERIES_SCHEMA = (
     "delivery_date string, customer string, product string, amount string, seller string, "
@@ -88,29 +90,25 @@ def stream_weekly_kpis_approx(spark: SparkSession, rows: DataFrame, published: s
 
 
 def report_snapshot_refresh(spark: SparkSession, rows: DataFrame, store: str, checkpoint: str,
-                            sellers: list[str] | None = None, available_now: bool = True):
-    """Keep the week-over-week KPIs current over every row received so far.
-
-    The stream keeps per-(week, customer) sales and movements as state, one row
-    per customer and week however many rows arrive, with no watermark, so late
-    rows restate their weeks. Each trigger republishes ``report/`` from that
-    state; a replayed batch republishes the same report.
+                            sellers: list[str] | None = None, available_now: bool = True,
+                            priority_products: DataFrame | None = None):
+    """Keep the whole weekly report current over every row received so far.
+
+    Each trigger adds its cleaned rows to a stored ledger, in a folder of its
+    own that a replayed batch overwrites, and then replaces every table
+    below ``report/`` for the newest week. Late rows restate their weeks. The
+    stream itself keeps no state.
     """
-    report = os.path.join(store, "report")
-
-    def refresh(state: DataFrame, batch_id: int) -> None:
-        kpis.kpis_from_customer_weeks(state).write.mode("overwrite").parquet(report)
-
-    summary = kpis.customer_week_summary(ledger.clean_sales(rows), sellers)
-    writer = (summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(refresh))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_ledger(ledger.clean_sales(batch), os.path.join(store, "ledger", f"batch={batch_id}"))
+        seen = os.path.join(store, "diagnostics")
+        diagnostics = ledger.load_diagnostics(session, batch)
+        diagnostics.write.mode("overwrite").parquet(os.path.join(seen, f"batch={batch_id}"))
+        build_report(session, stored_ledger(session, store),
+                     session.read.parquet(seen).select(*diagnostics.columns).distinct(),
+                     priority_products, os.path.join(store, "report"), sellers=sellers,
+                     by_week=False)
+
+    writer = (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh))
     return _run(writer, available_now)
-
-
-def ledger_schema() -> str:
-    """Schema of the cleaned ledger rows a stream writes."""
-    return (
-        "delivery_date date, customer string, customer_key string, product string, "
-        "product_base string, amount decimal(20,4), seller string, iso_year int, iso_week int, "
-        "week_label string, week_start date, note string, exported_at timestamp_ntz"
-    )

@@ -13,7 +13,9 @@ from decimal import Decimal
 
 import pytest
 
-from quintal.plans import report, sales
+from compare import assert_same_rows, rows_of_spark
+from quintal.operators import comparisons, weeks
+from quintal.plans import ledger_store, report, sales
 
 # Made-up sheet rows: (date, customer, product, amount, seller, report product).
 SHEET = [
@@ -156,6 +158,27 @@ def test_weekly_report_publishes_tables(spark, tables, scratch):
                                       out_dir=os.path.join(scratch, "none")).count() == 0
 
 
+def test_published_tables_equal_their_jobs(spark, tables, scratch):
+    store, out = os.path.join(scratch, "store"), os.path.join(scratch, "from_store")
+    ledger_store.ledger_week_partitions(spark, tables, store)
+    report.weekly_sales_report(spark, tables, week="2025-S02", out_dir=out, store=store)
+    whole = {"load_diagnostics", "kpi_week_over_week", "weekly_trend", "priority_pivot"}
+    assert len(os.listdir(out)) == 13
+    for name in os.listdir(out):
+        want = getattr(sales, name)(spark, tables, **({} if name in whole else {"week": "2025-S02"}))
+        got = spark.read.parquet(os.path.join(out, name, "report_week=2025-S02"))
+        assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), name)
+
+
+def test_one_week_reads_only_its_partitions(spark, tables, scratch):
+    store = os.path.join(scratch, "store")
+    ledger_store.ledger_week_partitions(spark, tables, store)
+    stored = ledger_store.stored_ledger(spark, store)
+    chosen = weeks.choose_week(weeks.week_catalog(stored), "2025-S02")
+    files = comparisons.product_comparison(stored, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [week_start" in files
+
+
 def test_customer_churn_by_week(spark, tables):
     got = {r["week_label"]: (r["new_customers"], r["returning_customers"], r["lost_customers"],
                              r["new_sales"], r["returning_sales"], r["lost_prev_sales"])

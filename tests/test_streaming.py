@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from datasets import data_dir
-from quintal.operators import kpis, ledger
+from quintal.operators import comparisons, kpis, ledger, weeks
 from quintal.plans import invoices as inv_plans
+from quintal.plans.ledger_store import LEDGER_SCHEMA
 from quintal.runtime import read_table
 from quintal.sources import register
 from quintal.streaming import invoices as sinv
@@ -55,7 +56,7 @@ def test_clean_sales_stream_restarts_without_duplicates(spark, feed, scratch):
     ss.stream_clean_sales(spark, ss.deliveries_stream(spark, src, files_per_trigger=1), sink, ckpt)
     landing(parts, 4, src)
     ss.stream_clean_sales(spark, ss.deliveries_stream(spark, src, files_per_trigger=1), sink, ckpt)
-    got = spark.read.schema(ss.ledger_schema()).parquet(sink)
+    got = spark.read.schema(LEDGER_SCHEMA).parquet(sink)
     want = ledger.clean_sales(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
@@ -98,10 +99,16 @@ def test_report_refresh_equals_batch_report(spark, feed, scratch):
     landing(parts, 4, src)
     ss.report_snapshot_refresh(spark, ss.deliveries_stream(spark, src, files_per_trigger=1),
                                store, ckpt)
-    got = spark.read.parquet(os.path.join(store, "report"))
-    want = kpis.kpi_week_over_week(ledger.clean_sales(raw))
-    assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns),
-                     "report_snapshot_refresh")
+    lg = ledger.clean_sales(raw)
+    real, newest = ledger.select_sellers(lg), weeks.choose_week(weeks.week_catalog(lg))
+    for name, want in {
+        "kpi_week_over_week": kpis.kpi_week_over_week(lg),
+        "load_diagnostics": ledger.load_diagnostics(spark, raw),
+        "product_comparison": comparisons.product_comparison(real, newest),
+        "customer_comparison": comparisons.customer_comparison(real, newest),
+    }.items():
+        got = spark.read.parquet(os.path.join(store, "report", name))
+        assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), name)
 
 
 def test_worklist_stream_equals_one_collection_run(spark, scratch):
