@@ -2,14 +2,18 @@
 
 Byte-pair encoding joins neighbouring pieces, best merge first, until none is
 left. With dropout each candidate merge is skipped if a keyed hash of its place
-falls below the dropout rate, so a text gets another segmentation for every seed
-while a given seed always gives the same one. Without dropout the ids equal
-those of the sentencepiece library.
+falls below the dropout rate. The key is the seed, the whole text and the word's
+place in it, so a word varies from one place to the next, while a given seed
+always gives a text the same segmentation. Without dropout the ids equal those of
+the sentencepiece library.
 
-Pieces never cross the start of a word, so a batch's distinct words are encoded
-once each, all at the same time: every round makes the best merge of each word.
-Very long words go through an agenda (a heap of candidates) one by one. A worker
-remembers words for its next batches, up to a fixed size.
+Pieces never cross the start of a word, so many words are encoded at the same
+time: every round makes the best merge of each word. Very long words go through an
+agenda (a heap of candidates) one by one.
+
+A worker remembers distinct words without dropout, with the merges that lead to
+their ids. Where dropout skips none of these merges, it changes nothing: the best
+merge is open at every step. All other words are merged anew at each place.
 
 A model must leave texts unchanged before encoding (identity normalisation) and
 have byte pieces; both are checked.
@@ -35,8 +39,9 @@ ship_with_tasks(__name__)
 SPACE = 0x2581
 OTHER = 1 << 20          # symbols from here on are characters without a piece
 NEVER = np.int64(1 << 62)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 AGENDA_LENGTH = 48
-VARIANTS = 4
+PLACES_AT_ONCE = 1 << 13
 SLICE_BYTES = 2 << 20
 KNOWN_POINTS = 8 << 20
 
@@ -108,10 +113,14 @@ class MergeTable:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
 
 
-def _skipped(word: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray, rate: float) -> np.ndarray:
-    """Whether dropout skips the merge of [start, middle) with [middle, end) in a word with this key."""
-    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return mix(word ^ mix(place + np.uint64(1))) < np.uint64(int(rate * 2**64))
+def _merge_place(start: np.ndarray, middle: np.ndarray, end: np.ndarray, bits: int = 21) -> np.ndarray:
+    """One number for the merge of [start, middle) with [middle, end), each below 2**bits."""
+    return (start.astype(np.int64) << 2 * bits) | (middle.astype(np.int64) << bits) | end
+
+
+def _skipped(word: np.ndarray, merge: np.ndarray, rate: float) -> np.ndarray:
+    """Whether dropout skips the merge at this place in a word with this key."""
+    return mix(word + (merge.astype(np.uint64) + np.uint64(1)) * STEP) < np.uint64(int(rate * 2**64))
 
 
 def gather_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -120,12 +129,13 @@ def gather_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
 
 
 class KnownWords:
-    """Words encoded before: their hashes in order, and their code points and ids as they came."""
+    """Words encoded before: their hashes in order, and their code points, ids and merges as they came."""
 
     def __init__(self):
         self.keys, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.points, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.merges, self.steps = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def find(self, keys: np.ndarray, points: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The entry of each word (its hash, and where it stands in ``points``), or -1."""
@@ -141,8 +151,9 @@ class KnownWords:
             found[hits[np.logical_or.reduceat(other, first[:-1])]] = -1
         return found
 
-    def add(self, keys: np.ndarray, points: np.ndarray, sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        """Remember words; ``points`` and ``ids`` hold theirs one after the other."""
+    def add(self, keys: np.ndarray, points: np.ndarray, sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray,
+            merges: np.ndarray, steps: np.ndarray) -> None:
+        """Remember words; ``points``, ``ids`` and ``merges`` hold theirs one after the other."""
         if len(self.points) + len(points) > KNOWN_POINTS:
             self.__init__()
         order = np.argsort(keys, kind="stable")
@@ -151,6 +162,7 @@ class KnownWords:
         self.keys = np.insert(self.keys, at, keys[order])
         self.points, self.sizes = np.append(self.points, points), np.append(self.sizes, sizes)
         self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+        self.merges, self.steps = np.append(self.merges, merges), np.append(self.steps, steps)
 
 
 class MergeDropout:
@@ -189,48 +201,80 @@ class MergeDropout:
         begins[firsts] = True
         words = np.flatnonzero(begins)
         sizes = np.diff(words, append=len(points))
-        keys = self._word_keys(points, words, sizes, firsts)
-        _, chosen, of = np.unique(keys, return_index=True, return_inverse=True)
-        same = np.repeat(words[chosen][of] - words, sizes) + np.arange(len(points))
-        if not np.array_equal(sizes[chosen][of], sizes) or not np.array_equal(points[same], points):
-            chosen = of = np.arange(len(words))  # two words with one hash
-        ids, counts = self._recall_words(points, words[chosen], sizes[chosen], keys[chosen])
-        out, total = gather_lists(ids, counts, of)
+        keys = self._word_keys(points, words, sizes)
+        short = np.flatnonzero(sizes <= AGENDA_LENGTH) if self.rate else np.arange(len(words))
+        _, chosen, of = np.unique(keys[short], return_index=True, return_inverse=True)
+        chosen = short[chosen]
+        first = gather_spans(points, words[chosen][of], sizes[short]) if np.array_equal(sizes[chosen][of], sizes[short]) else None
+        if first is None or not np.array_equal(first, gather_spans(points, words[short], sizes[short])):
+            chosen, of = short, np.arange(len(short))  # two words with one hash
+        ids, counts, merges, steps = self._recall_words(points, words[chosen], sizes[chosen], keys[chosen])
+        entry = np.full(len(words), -1)
+        entry[short] = of
+        if self.rate:
+            places = self._place_keys(keys, words, firsts)
+            entry[short[self._changed(places[short], merges, steps, of)]] = -1
+            varied = np.flatnonzero(entry < 0)
+            entry[varied] = np.arange(len(varied)) + len(counts)
+            parts = [(ids, counts)]
+            for k in range(0, len(varied), PLACES_AT_ONCE):
+                some = varied[k:k + PLACES_AT_ONCE]
+                parts.append(self._encode_words(points, words[some], sizes[some], places[some])[:2])
+            ids, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+        out, total = gather_lists(ids, counts, entry)
         ends = np.zeros(len(offsets), np.int64)
         ends[full + 1] = total[np.searchsorted(words, np.append(firsts[1:], len(points)))]
         return pa.ListArray.from_arrays(pa.array(np.maximum.accumulate(ends).astype(np.int32)), pa.array(out))
 
-    def _word_keys(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """A hash of each word with the seed and its text's variant."""
+    def _word_keys(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A hash of each word's characters."""
         place = (np.arange(len(points)) - np.repeat(words, sizes)).astype(np.uint64)
-        keys = np.add.reduceat(mix(points.astype(np.uint64) + (place << np.uint64(32))), words)
-        if self.rate:
-            text = np.searchsorted(firsts, words, side="right") - 1
-            sums = np.add.reduceat(keys, np.searchsorted(words, firsts))
-            keys = keys + mix(mix(sums) % np.uint64(VARIANTS) + np.uint64(self.seed * VARIANTS + 1))[text]
-        return mix(keys)
+        return mix(np.add.reduceat(mix(points.astype(np.uint64) + (place << np.uint64(32))), words))
+
+    def _place_keys(self, keys: np.ndarray, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """A hash of the seed, the whole text and the word's place in it, for each word."""
+        begin = np.searchsorted(words, firsts)
+        sizes = np.diff(begin, append=len(words))
+        place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64) * STEP
+        texts = mix(np.add.reduceat(mix(keys + place), begin) + mix(np.array([self.seed + 1], np.uint64)))
+        return mix(np.repeat(texts, sizes) + place)
+
+    def _changed(self, places: np.ndarray, merges: np.ndarray, steps: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """The words, by their place keys, in which dropout skips one of the merges made without it."""
+        found = []
+        for k in range(0, len(of), PLACES_AT_ONCE):
+            some = of[k:k + PLACES_AT_ONCE]
+            word = np.repeat(np.arange(k, k + len(some)), steps[some])
+            found.append(word[_skipped(places[word], gather_lists(merges, steps, some)[0], self.rate)])
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def _recall_words(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray,
-                      keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_encode_words`, which gets only words that aren't remembered."""
+                      keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`_encode_words` without dropout, which gets only words that aren't remembered."""
         if not hasattr(self, "known"):
             self.known = KnownWords()
-        entries = self.known.find(keys, points, words, sizes)
+        known = self.known
+        entries = known.find(keys, points, words, sizes)
         old, new = np.flatnonzero(entries >= 0), np.flatnonzero(entries < 0)
-        ids, counts = gather_lists(self.known.ids, self.known.counts, entries[old])[0], self.known.counts[entries[old]]
+        ids, counts = gather_lists(known.ids, known.counts, entries[old])[0], known.counts[entries[old]]
+        merges, steps = gather_lists(known.merges, known.steps, entries[old])[0], known.steps[entries[old]]
         if len(new):
-            new_ids, new_counts = self._encode_words(points, words[new], sizes[new], keys[new])
+            new_ids, new_counts, new_merges, new_steps = self._encode_words(points, words[new], sizes[new])
             short = np.flatnonzero(sizes[new] <= AGENDA_LENGTH)
-            self.known.add(keys[new][short], gather_spans(points, words[new][short], sizes[new][short]), sizes[new][short],
-                           gather_lists(new_ids, new_counts, short)[0], new_counts[short])
+            known.add(keys[new][short], gather_spans(points, words[new][short], sizes[new][short]), sizes[new][short],
+                      gather_lists(new_ids, new_counts, short)[0], new_counts[short], new_merges, new_steps[short])
             ids, counts = np.append(ids, new_ids), np.append(counts, new_counts)
+            merges, steps = np.append(merges, new_merges), np.append(steps, new_steps)
         place = np.empty(len(keys), np.int64)
         place[np.append(old, new)] = np.arange(len(keys))
-        return gather_lists(ids, counts, place)[0], counts[place]
+        return gather_lists(ids, counts, place)[0], counts[place], gather_lists(merges, steps, place)[0], steps[place]
 
     def _encode_words(self, points: np.ndarray, words: np.ndarray, sizes: np.ndarray,
-                      keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words one after the other, and how many each has."""
+                      keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words one after the other and how many each has, then the same of the merges made.
+
+        With ``keys`` dropout skips merges. Words that go through the agenda list no merges.
+        """
         word = np.repeat(np.arange(len(words)), sizes)
         first = np.cumsum(sizes) - sizes
         start = np.arange(sizes.sum()) - np.repeat(first, sizes)
@@ -238,15 +282,19 @@ class MergeDropout:
         final = np.full(len(symbols), -1, np.int32)
         long = np.flatnonzero(sizes > AGENDA_LENGTH)
         for k in long:
-            for at, symbol in self._agenda(symbols[first[k]:first[k] + sizes[k]], keys[k]):
+            for at, symbol in self._agenda(symbols[first[k]:first[k] + sizes[k]], None if keys is None else keys[k]):
                 final[first[k] + at] = symbol
         live = sizes[word] <= AGENDA_LENGTH
         word, start, symbols = word[live], start[live], symbols[live]
         ranks, results = self._judge(np.arange(len(word)), word, start, symbols, sizes, keys)
+        made, made_in = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         while len(word):
             heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(np.where(ranks < NEVER, ranks << 32 | np.arange(len(word)), NEVER), heads)
             merged = best[best < NEVER] & ((1 << 32) - 1)
+            if keys is None:
+                made.append(self._places(merged, word, start, sizes).astype(np.int32))
+                made_in.append(word[merged])
             symbols[merged] = results[merged]
             done = np.repeat(best == NEVER, np.diff(heads, append=len(word)))
             final[first[word[done]] + start[done]] = symbols[done]
@@ -258,33 +306,39 @@ class MergeDropout:
             changed = np.append(merged, merged[(merged > 0) & (word[merged - 1] == word[merged])] - 1)
             ranks[changed], results[changed] = self._judge(changed, word, start, symbols, sizes, keys)
         at = np.flatnonzero(final >= 0)
-        return self._spell(final[at], np.searchsorted(first, at, side="right") - 1, len(words))
+        made_in = np.concatenate(made_in)
+        return (*self._spell(final[at], np.searchsorted(first, at, side="right") - 1, len(words)),
+                np.concatenate(made)[np.argsort(made_in, kind="stable")], np.bincount(made_in, minlength=len(words)))
+
+    @staticmethod
+    def _places(at: np.ndarray, word: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The places of the merges of the pieces ``at`` with their next ones, in words for the rounds."""
+        after = np.minimum(at + 2, len(word) - 1)
+        inside = (at + 2 < len(word)) & (word[after] == word[at])
+        return _merge_place(start[at], start[at + 1], np.where(inside, start[after], sizes[word[at]]), 8)
 
     def _judge(self, at: np.ndarray, word: np.ndarray, start: np.ndarray, symbols: np.ndarray, sizes: np.ndarray,
-               keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+               keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Rank (NEVER if there is none or dropout skips it) and result of merging the pieces ``at`` with their next ones."""
         ranks, results = np.full(len(at), NEVER), np.zeros(len(at), np.int32)
         final = len(word) - 1
         pairs = np.flatnonzero((at < final) & (word[np.minimum(at + 1, final)] == word[at]))
         ranks[pairs], results[pairs] = self.table.look_up(symbols[at[pairs]], symbols[at[pairs] + 1])
-        if self.rate:
+        if keys is not None:
             pairs = pairs[ranks[pairs] < NEVER]
             here = at[pairs]
-            after = np.minimum(here + 2, final)
-            inside = (here + 2 <= final) & (word[after] == word[here])
-            end = np.where(inside, start[after], sizes[word[here]])
-            ranks[pairs[_skipped(keys[word[here]], start[here], start[here + 1], end, self.rate)]] = NEVER
+            ranks[pairs[_skipped(keys[word[here]], self._places(here, word, start, sizes), self.rate)]] = NEVER
         return ranks, results
 
-    def _agenda(self, symbols: np.ndarray, key: np.uint64) -> Iterator[tuple[int, int]]:
+    def _agenda(self, symbols: np.ndarray, key: np.uint64 | None) -> Iterator[tuple[int, int]]:
         """Merges one long word with a heap of candidates; yields each piece's place and symbol."""
         size = len(symbols)
         piece, after, before = symbols.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
         ranks, results = self.table.look_up(symbols[:-1], symbols[1:])
         open_ = ranks < NEVER
-        if self.rate:
+        if key is not None:
             places = np.arange(size - 1)
-            open_ &= ~_skipped(np.full(size - 1, key), places, places + 1, places + 2, self.rate)
+            open_ &= ~_skipped(key, _merge_place(places, places + 1, places + 2), self.rate)
         heap = [(int(ranks[k]), int(k), int(k) + 1, int(k) + 2, int(results[k])) for k in np.flatnonzero(open_)]
         heapq.heapify(heap)
         alive = [True] * size
@@ -293,8 +347,8 @@ class MergeDropout:
             middle = after[start]
             if middle < size:
                 rank, result = self.table.look_up(np.array([piece[start]]), np.array([piece[middle]]))
-                spot = [np.array([v]) for v in (start, middle, after[middle])]
-                if rank[0] < NEVER and not (self.rate and _skipped(np.array([key]), *spot, self.rate)[0]):
+                spot = _merge_place(*(np.array([v]) for v in (start, middle, after[middle])))
+                if rank[0] < NEVER and not (key is not None and _skipped(key, spot, self.rate)[0]):
                     heapq.heappush(heap, (int(rank[0]), start, middle, after[middle], int(result[0])))
 
         while heap:

@@ -160,6 +160,14 @@ def test_merge_dropout_restores_every_text():
     assert all(subword.decode(v, table).to_pylist() == [t or "" for t in column.to_pylist()] for v in varied)
 
 
+def test_merge_dropout_varies_a_word_from_place_to_place():
+    table = subword.MergeTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    spelt = [b"".join(b"|" + table.pieces[k] for k in ids).split(b"| ")[1:] for ids in subword.MergeDropout(table, 0.1).encode(
+        pa.array(["international " * 500, "international " * 499 + "end"])).to_pylist()]
+    assert len(set(spelt[0])) > 20
+    assert sum(a != b for a, b in zip(*spelt, strict=False)) > 100
+
+
 def test_remembered_words_keep_their_ids(monkeypatch):
     table = subword.MergeTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     columns = [pa.array([prose(k, 200), prose(k % 3, 50), "日本 " + "y" * 90]) for k in range(6)]
