@@ -49,10 +49,17 @@ class HashFilter:
 
     def keep(self, df: DataFrame, column: str) -> DataFrame:
         """The rows whose key may be in the table."""
+        return df.where(self._passes(df, column))
+
+    def leave_out(self, df: DataFrame, column: str) -> DataFrame:
+        """The other rows, whose key isn't in the table."""
+        return df.where(~self._passes(df, column))
+
+    def _passes(self, df: DataFrame, column: str) -> F.Column:
         held = df.sparkSession.sparkContext.broadcast(self)
 
         @F.pandas_udf("boolean")
         def passes(keys: pd.Series) -> pd.Series:
             return pd.Series(held.value.may_hold(keys.to_numpy(np.int64)))
 
-        return df.where(passes(column))
+        return passes(column)

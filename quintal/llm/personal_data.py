@@ -1,20 +1,23 @@
 """Personal data in texts, and the terms that give it away.
 
 Addresses, IPs, card and phone numbers are found by their form. Hiding them is
-not enough when a term beside them says the same: a nickname that stands next to
-one phone number wherever it is used tells whose number it was. Co-occurrence in
-the whole corpus measures this. With N documents, a term t in n(t) of them, an
+not enough when a term in the same text says the same: a nickname that shares
+every text with one phone number tells whose number it was. Co-occurrence in the
+whole corpus measures this. With N different texts, a term t in n(t) of them, an
 entity e in n(e) and both together in n(t, e), t reveals
 
     log(N n(t, e) / (n(t) n(e))) / log(N / n(e))
 
 of the information in e: 0 if they are independent, 1 if t always implies e.
-Terms at or above a threshold are marked in the documents that hold e.
+Terms at or above a threshold are marked in the documents that hold e. Copies of a
+text count once, and terms count only where they stand outside personal data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +36,9 @@ ship_with_tasks(__name__)
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
+LEAST_TEXTS = 3
+PAIRS_AT_ONCE = 1 << 20
 CONTEXT_WORDS = 8
-LEAST_CONTEXTS = 3
 DISCLOSURE = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -90,51 +94,120 @@ def term_keys(terms: list[str]) -> np.ndarray:
     return word_hashes(*text_bytes(pa.array(terms, pa.string())), terms=True)[0].view(np.int64)
 
 
-def _entity(kind: str, value: str) -> str:
-    return value.lower() if kind in ("email", "ip") else _NOT_DIGITS.sub("", value)
+def _entities(text: str, spans: list[tuple[int, int, str]]) -> list[int]:
+    """A 64-bit key for each different entity of a text, however it is written."""
+    names = {text[a:b].lower() if kind in ("email", "ip") else _NOT_DIGITS.sub("", text[a:b]) for a, b, kind in spans}
+    return [int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest(), "little", signed=True) for n in sorted(names)]
 
 
-def _contexts(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[str, list[str]]]:
-    """Each entity of a text with the terms around it, without those inside any span."""
-    reach = 40 * CONTEXT_WORDS
-    for start, end, kind in spans:
-        near = [m for m in _TERMS.finditer(text, max(0, start - reach), end + reach)
-                if not any(a < m.end() and m.start() < b for a, b, _ in spans if b > start - reach and a < end + reach)]
-        before = [m[0].lower() for m in near if m.end() <= start][-CONTEXT_WORDS:]
-        after = [m[0].lower() for m in near if m.start() >= end][:CONTEXT_WORDS]
-        yield _entity(kind, text[start:end]), before + after
+def _hide(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with blanks in place of personal data and of terms that reach into it."""
+    out, done = [], 0
+    for start, end, _ in spans:
+        if _TERMS.match(text, start):
+            while start > done and _TERMS.match(text[start - 1]):
+                start -= 1
+        after = _TERMS.match(text, end) if _TERMS.match(text[end - 1]) else None
+        start, end = max(start, done), max(after.end() if after else end, done)
+        out += [text[done:start], " " * (end - start)]
+        done = end
+    return "".join(out) + text[done:]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            spans, contexts = [], []
+            spans, entities = [], []
             for text in part.column("text").to_pylist():
                 found = find_base_spans(text or "")
                 spans.append([{"kind": k, "start": a, "end": b} for a, b, k in found])
-                contexts.append([{"entity": e, "terms": t} for e, t in _contexts(text, found)] if found else [])
+                entities.append(_entities(text, found) if found else [])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"),
                  pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                 pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))])))],
-                ["doc_id", "text_key", "base", "contexts"])
+                 pa.array(entities, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "base", "entities"])
+
+
+def _different_texts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """One row for each text; only texts that may have copies are shuffled."""
+    copied = HashFilter(found.groupBy("text_key").count().where("count > 1"), "text_key")
+    if not copied:
+        return rows
+    return copied.leave_out(rows, "text_key").unionByName(copied.keep(rows, "text_key").dropDuplicates(["text_key"]))
+
+
+def _free_terms(part: pa.RecordBatch) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+    """Each text's entities, the hashes of all terms outside personal data, and where each text's terms start."""
+    entities, free = [], []
+    for text in part.column("text").to_pylist():
+        spans = find_base_spans(text or "")
+        entities.append(_entities(text, spans) if spans else [])
+        free.append((_hide(text, spans) if spans else text or "").lower())
+    return entities, *word_hashes(*text_bytes(pa.array(free, pa.string())), terms=True)
+
+
+def _near_terms(text: str) -> dict[int, set[str]]:
+    """The terms within ``CONTEXT_WORDS`` of each entity of a text."""
+    spans, near = find_base_spans(text), {}
+    free = list(_TERMS.finditer(_hide(text, spans))) if spans else []
+    starts = [m.start() for m in free]
+    for span in spans:
+        at = bisect(starts, span[0])
+        near.setdefault(_entities(text, [span])[0], set()).update(
+            m[0].lower() for m in free[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS])
+    return near
+
+
+def _pair_counts(texts: DataFrame, judged: HashFilter) -> DataFrame:
+    """In how many texts each term stands near each judged entity, summed up before the shuffle."""
+    held = texts.sparkSession.sparkContext.broadcast(judged)
+
+    def total(pairs: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        entity = np.repeat(np.array([e for e, _ in pairs], np.int64), [len(t) for _, t in pairs])
+        term = np.concatenate([t for _, t in pairs]).view(np.int64)
+        order = np.lexsort((term, entity))
+        entity, term = entity[order], term[order]
+        first = np.flatnonzero(np.append(True, (entity[1:] != entity[:-1]) | (term[1:] != term[:-1])))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(entity[first]), pa.array(term[first]), pa.array(np.diff(first, append=len(entity)))], ["entity", "term", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, size = [], 0
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for text in part.column("text").to_pylist():
+                    for entity, terms in _near_terms(text or "").items():
+                        if terms and held.value.may_hold(np.array([entity], np.int64))[0]:
+                            pairs.append((entity, term_keys(sorted(terms))))
+                            size += len(terms)
+                        if size >= PAIRS_AT_ONCE:
+                            yield total(pairs)
+                            pairs, size = [], 0
+        if pairs:
+            yield total(pairs)
+
+    return (texts.select("text").mapInArrow(count, "entity long, term long, n long")
+            .groupBy("entity", "term").agg(F.sum("n").alias("n_both")))
 
 
-def _term_counts(rows: DataFrame, wanted: HashFilter) -> DataFrame:
-    """In how many documents each wanted term stands, over all whole texts."""
-    held = rows.sparkSession.sparkContext.broadcast(wanted)
+def _term_counts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
+    """In how many texts each wanted term stands."""
+    held = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, first = word_hashes(*text_bytes(part.column("text")), terms=True)
+                _, keys, first = _free_terms(part)
                 at = np.flatnonzero(held.value.may_hold(keys))
                 of = np.searchsorted(first, at, side="right")
-                pairs = np.unique(np.stack([keys[at], of.astype(np.uint64)]), axis=1)
-                terms, n = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term_key", "n"])
+                order = np.lexsort((of, keys[at]))
+                term, of = keys[at][order], of[order]
+                new = np.append(True, (term[1:] != term[:-1]) | (of[1:] != of[:-1]))[:len(term)]
+                terms, n = np.unique(term[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
 
-    return rows.select("text").mapInArrow(count, "term_key long, n long").groupBy("term_key").agg(F.sum("n").alias("n_term"))
+    return texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def find_personal_data(docs: DataFrame, tables: RunTables, disclosure: float = DISCLOSURE,
@@ -143,37 +216,41 @@ def find_personal_data(docs: DataFrame, tables: RunTables, disclosure: float = D
 
     Returns ``doc_id, text_key`` (a hash of the text, which with the id names
     the row), ``base`` and ``revealing``, both arrays of kind, start and end in
-    code points. Null and empty texts have none. Only terms that stand beside an
-    entity in at least ``LEAST_CONTEXTS`` different surroundings are judged, so
-    copies of one text prove nothing.
+    code points. Null and empty texts have none. Only terms that share at least
+    ``LEAST_TEXTS`` different texts with an entity are judged, so copies of one
+    text prove nothing.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"))
-    found = tables.store(rows.mapInArrow(
-        _scan, f"doc_id long, text_key long, base {SPANS}, contexts array<struct<entity:string,terms:array<string>>>"),
-        "base")
-    near = found.select(F.explode("contexts").alias("c")).select(
-        "c.entity", "c.terms", F.xxhash64("c.terms").alias("context"))
-    per_entity = near.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(
-        F.col("n_entity") >= LEAST_CONTEXTS)
-    pairs = (near.select("entity", "context", F.explode(F.array_distinct("terms")).alias("term"))
-             .groupBy("entity", "term").agg(F.countDistinct("context").alias("n_both"))
-             .where(F.col("n_both") >= LEAST_CONTEXTS).join(per_entity, "entity"))
-    key = F.pandas_udf(lambda terms: pd.Series(term_keys(terms.tolist())), "long")
-    pairs = tables.store(pairs.withColumn("term_key", key("term")), "pairs")
+    found = tables.store(
+        rows.mapInArrow(_scan, f"doc_id long, text_key long, base {SPANS}, entities array<long>"), "base")
     none = F.array().cast(SPANS)
-    wanted = HashFilter(pairs, "term_key")
+    unmarked = found.select("doc_id", "text_key", "base", none.alias("revealing"))
+    total = found.select("text_key").distinct().count()
+    held = found.select("text_key", F.explode("entities").alias("entity"))
+    per_entity = tables.store(  # an entity in every text has nothing left to reveal
+        held.distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+        .where((F.col("n_entity") >= LEAST_TEXTS) & (F.col("n_entity") < total)), "entities")
+    judged = HashFilter(per_entity, "entity")
+    if not judged:
+        return unmarked
+
+    texts = _different_texts(rows, found)
+    holders = HashFilter(judged.keep(held, "entity"), "text_key")
+    pairs = tables.store(_pair_counts(holders.keep(texts, "text_key"), judged)
+                         .where(F.col("n_both") >= LEAST_TEXTS).join(per_entity, "entity"), "pairs")
+    wanted = HashFilter(pairs, "term")
     if not wanted:
-        return found.select("doc_id", "text_key", "base", none.alias("revealing"))
+        return unmarked
 
-    total = F.lit(float(found.count()))
-    together = F.least("n_both", "n_term", "n_entity")
-    share = F.log(total * together / (F.col("n_term") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
+    n = F.lit(float(total))
+    share = F.log(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log(n / F.col("n_entity"))
     revealing = tables.store(
-        pairs.join(_term_counts(rows, wanted), "term_key").where(share >= disclosure).select("entity", "term"), "revealing")
+        pairs.join(_term_counts(texts, wanted), "term").where(share >= disclosure)
+        .groupBy("entity").agg(F.collect_set("term").alias("terms")), "revealing")
     marked = tables.store(
-        found.select("doc_id", "text_key", F.explode("contexts.entity").alias("entity")).distinct()
-        .join(revealing, "entity").groupBy("doc_id", "text_key").agg(F.collect_set("term").alias("terms")), "marked")
+        found.select("doc_id", "text_key", F.explode("entities").alias("entity")).distinct().join(revealing, "entity")
+        .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")), "marked")
     spans = (HashFilter(marked, "text_key").keep(rows, "text_key").dropDuplicates(["doc_id", "text_key"])
              .join(marked.withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "key"),
                    F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
@@ -189,9 +266,9 @@ def _term_spans(text: str, terms: str) -> F.Column:
     def find(texts: pd.Series, terms: pd.Series) -> pd.Series:
         out = []
         for text, wanted in zip(texts, terms, strict=True):
-            wanted, base = set(wanted), find_base_spans(text)
-            out.append([{"kind": TERM, "start": m.start(), "end": m.end()} for m in _TERMS.finditer(text)
-                        if m[0].lower() in wanted and not any(a < m.end() and m.start() < b for a, b, _ in base)])
+            free = list(_TERMS.finditer(_hide(text, find_base_spans(text))))
+            known = np.isin(term_keys([m[0].lower() for m in free]), wanted)
+            out.append([{"kind": TERM, "start": free[k].start(), "end": free[k].end()} for k in np.flatnonzero(known)])
         return pd.Series(out)
 
     return find(text, terms)

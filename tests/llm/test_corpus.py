@@ -120,6 +120,22 @@ def test_personal_data_and_what_reveals_it(spark, tables, nothing):
     assert personal_data.find_personal_data(nothing, RunTables(spark, "test")).count() == 0
 
 
+def revealing_terms(spark, texts: list[str]) -> list[set[str]]:
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["revealing"] for r in
+             personal_data.find_personal_data(data, RunTables(spark, "test")).collect()}
+    return [{t[s["start"]:s["end"]].lower() for s in found[k]} for k, t in enumerate(texts)]
+
+
+def test_a_fixed_footer_reveals_whose_number_it_holds(spark):
+    # The names and the number are made up.
+    letters = [f"{prose(k, 20)} Zorro call +1 (555) 010-9999 on any working day between nine and five" for k in range(8)]
+    marked = revealing_terms(spark, letters + [prose(100 + k, 40) for k in range(60)])
+    assert all("zorro" in terms for terms in marked[:8]) and not any(marked[8:])
+    copies = revealing_terms(spark, letters[:2] * 4 + [prose(100 + k, 40) for k in range(60)])
+    assert not any(copies)
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, tables, spark, nothing):
     rows = [(k, prose(k % 40, 5 + k % 60)) for k in range(3000)]
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), tables, shards=7).collect()
