@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +37,7 @@ TERM = "term"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 LEAST_TEXTS = 3
 PAIRS_AT_ONCE = 1 << 20
-CONTEXT_WORDS = 8
+ANY = 0  # stands for all entities together
 DISCLOSURE = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -147,20 +146,11 @@ def _free_terms(part: pa.RecordBatch) -> tuple[list[list[int]], np.ndarray, np.n
     return entities, *word_hashes(*text_bytes(pa.array(free, pa.string())), terms=True)
 
 
-def _near_terms(text: str) -> dict[int, set[str]]:
-    """The terms within ``CONTEXT_WORDS`` of each entity of a text."""
-    spans, near = find_base_spans(text), {}
-    free = list(_TERMS.finditer(_hide(text, spans))) if spans else []
-    starts = [m.start() for m in free]
-    for span in spans:
-        at = bisect(starts, span[0])
-        near.setdefault(_entities(text, [span])[0], set()).update(
-            m[0].lower() for m in free[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS])
-    return near
-
-
 def _pair_counts(texts: DataFrame, judged: HashFilter) -> DataFrame:
-    """In how many texts each term stands near each judged entity, summed up before the shuffle."""
+    """In how many texts each judged entity and each term stand together, summed up before the shuffle.
+
+    Under the entity ``ANY`` each term has the number of texts with a judged entity that it stands in.
+    """
     held = texts.sparkSession.sparkContext.broadcast(judged)
 
     def total(pairs: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
@@ -176,11 +166,14 @@ def _pair_counts(texts: DataFrame, judged: HashFilter) -> DataFrame:
         pairs, size = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                for text in part.column("text").to_pylist():
-                    for entity, terms in _near_terms(text or "").items():
-                        if terms and held.value.may_hold(np.array([entity], np.int64))[0]:
-                            pairs.append((entity, term_keys(sorted(terms))))
-                            size += len(terms)
+                entities, keys, first = _free_terms(part)
+                for k, own in enumerate(entities):
+                    own = np.array(own, np.int64)
+                    own = own[held.value.may_hold(own)].tolist()
+                    terms = np.unique(keys[first[k]:first[k + 1]]) if own else keys[:0]
+                    for entity in [ANY, *own] if len(terms) else ():
+                        pairs.append((entity, terms))
+                        size += len(terms)
                         if size >= PAIRS_AT_ONCE:
                             yield total(pairs)
                             pairs, size = [], 0
@@ -195,7 +188,12 @@ def _term_counts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     """In how many texts each wanted term stands."""
     held = texts.sparkSession.sparkContext.broadcast(wanted)
 
+    def total(terms: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(terms).view(np.int64), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["term", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, size = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 _, keys, first = _free_terms(part)
@@ -203,9 +201,13 @@ def _term_counts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
                 of = np.searchsorted(first, at, side="right")
                 order = np.lexsort((of, keys[at]))
                 term, of = keys[at][order], of[order]
-                new = np.append(True, (term[1:] != term[:-1]) | (of[1:] != of[:-1]))[:len(term)]
-                terms, n = np.unique(term[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+                terms.append(term[np.append(True, (term[1:] != term[:-1]) | (of[1:] != of[:-1]))[:len(term)]])
+                size += len(terms[-1])
+                if size >= PAIRS_AT_ONCE:
+                    yield total(terms)
+                    terms, size = [], 0
+        if size:
+            yield total(terms)
 
     return texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
@@ -237,16 +239,23 @@ def find_personal_data(docs: DataFrame, tables: RunTables, disclosure: float = D
 
     texts = _different_texts(rows, found)
     holders = HashFilter(judged.keep(held, "entity"), "text_key")
-    pairs = tables.store(_pair_counts(holders.keep(texts, "text_key"), judged)
-                         .where(F.col("n_both") >= LEAST_TEXTS).join(per_entity, "entity"), "pairs")
+    counts = tables.store(
+        _pair_counts(holders.keep(texts, "text_key"), judged).where(F.col("n_both") >= LEAST_TEXTS), "counts")
+    n = F.lit(float(total))
+
+    def share(n_term: str) -> F.Column:
+        return F.log(n * F.col("n_both") / (F.col(n_term) * F.col("n_entity"))) / F.log(n / F.col("n_entity"))
+
+    # A term stands in at least the texts seen here, so a share too small already stays so over all texts.
+    seen = counts.where(F.col("entity") == ANY).select("term", F.col("n_both").alias("n_seen"))
+    pairs = tables.store(counts.where(F.col("entity") != ANY).join(per_entity, "entity").join(seen, "term")
+                         .where(share("n_seen") >= disclosure), "pairs")
     wanted = HashFilter(pairs, "term")
     if not wanted:
         return unmarked
 
-    n = F.lit(float(total))
-    share = F.log(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log(n / F.col("n_entity"))
     revealing = tables.store(
-        pairs.join(_term_counts(texts, wanted), "term").where(share >= disclosure)
+        pairs.join(_term_counts(texts, wanted), "term").where(share("n_term") >= disclosure)
         .groupBy("entity").agg(F.collect_set("term").alias("terms")), "revealing")
     marked = tables.store(
         found.select("doc_id", "text_key", F.explode("entities").alias("entity")).distinct().join(revealing, "entity")

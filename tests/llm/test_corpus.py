@@ -136,6 +136,13 @@ def test_a_fixed_footer_reveals_whose_number_it_holds(spark):
     assert not any(copies)
 
 
+def test_a_name_far_from_the_number_reveals_it(spark):
+    # The names and the number are made up.
+    letters = [f"Zorro Émile {prose(k, 80)} call +1 (555) 010-9999 {prose(50 + k, 9)}" for k in range(8)]
+    marked = revealing_terms(spark, letters + [prose(100 + k, 40) for k in range(60)])
+    assert all(terms == {"zorro", "émile", "call"} for terms in marked[:8]) and not any(marked[8:])
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, tables, spark, nothing):
     rows = [(k, prose(k % 40, 5 + k % 60)) for k in range(3000)]
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), tables, shards=7).collect()
