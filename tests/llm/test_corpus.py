@@ -129,7 +129,7 @@ def revealing_terms(spark, texts: list[str]) -> list[set[str]]:
 
 def test_a_fixed_footer_reveals_whose_number_it_holds(spark):
     # The names and the number are made up.
-    letters = [f"{prose(k, 20)} Zorro call +1 (555) 010-9999 on any working day between nine and five" for k in range(8)]
+    letters = [f"{prose(k, 20)} with kind regards from all of us here Zorro call +1 (555) 010-9999 on any working day between nine and five" for k in range(8)]
     marked = revealing_terms(spark, letters + [prose(100 + k, 40) for k in range(60)])
     assert all("zorro" in terms for terms in marked[:8]) and not any(marked[8:])
     copies = revealing_terms(spark, letters[:2] * 4 + [prose(100 + k, 40) for k in range(60)])
