@@ -20,6 +20,7 @@ from quintal.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 SCALE = 15
+MOST_BITS = 32
 CELLS = 1 << 10
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
@@ -107,7 +108,7 @@ def _run(coder: _Range, lengths: np.ndarray, ids: np.ndarray | None) -> np.ndarr
     guess = [np.zeros(n * CELLS, np.int64) for _ in range(2)]
     trust = [np.zeros(n * CELLS, np.int64) for _ in range(2)]
     right = [_Chances(n, 4, 3, 5) for _ in range(2)]
-    magnitude = _Chances(n, 1, 17, 5)
+    magnitude = _Chances(n, 1, MOST_BITS + 1, 5)
     before, earlier = np.zeros(n, np.int64), np.zeros(n, np.int64)
     for t in range(out.shape[1]):
         blocks = np.arange(int(np.searchsorted(-lengths, -t, side="left")))
@@ -156,9 +157,11 @@ def _run(coder: _Range, lengths: np.ndarray, ids: np.ndarray | None) -> np.ndarr
 
 
 def encode_blocks(ids: np.ndarray, block: int) -> list[bytes]:
-    """Code ids (0 to 65,535) in blocks of ``block``; the last may be shorter."""
+    """Code ids of up to 32 bits in blocks of ``block``; the last may be shorter."""
     if not len(ids):
         return []
+    if int(ids.min()) < 0 or int(ids.max()) >> MOST_BITS:
+        raise ValueError("token ids have to be between 0 and 2**32 - 1")
     lengths = np.diff(np.append(np.arange(0, len(ids), block), len(ids)))
     padded = np.zeros(len(lengths) * block, np.int64)
     padded[:len(ids)] = ids

@@ -8,7 +8,6 @@ stand in any store, and a lost executor never leaves half a file.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -18,36 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintal.llm.id_coder import decode_blocks, encode_blocks
-from quintal.llm.text_arrays import find_words, gather_lists, slices, text_bytes
+from quintal.llm.text_arrays import slices
+from quintal.llm.word_ids import WordTokenizer
 from quintal.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_IDS = 2048
-SEGMENT_IDS = 4 << 20
-SLICE_BYTES = 8 << 20
+BLOCK_IDS = 1024
+SEGMENT_IDS = 512 << 10
 SEGMENT = ("part int, segment int, doc_ids array<long>, lengths array<int>, n_ids long, "
            "blocks array<binary>, checksums array<long>")
 
 
-def encode_texts(tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and where each text's ids start.
-
-    The tokenizer drops white space and never joins words, so each distinct word
-    is encoded once.
-    """
-    data, offsets = text_bytes(column)
-    hashes, starts, ends = find_words(data, offsets, fold=False)
-    _, chosen, of = np.unique(hashes, return_index=True, return_inverse=True)
-    body = data.tobytes()
-    words = [body[a:b].decode() for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)]
-    found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.int64, int(counts.sum()))
-    ids, before = gather_lists(flat, counts, of)
-    return ids, before[np.searchsorted(starts, offsets)]
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, add ``end_id`` to each, and write all ids below ``path``.
@@ -69,15 +50,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ("checksums", pa.list_(pa.int64()))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
+        tokenizer = WordTokenizer(tokenizer_json.value)
         part, number, doc_ids, lengths, held = 0, 0, [], [], []
         for batch in batches:
-            for piece in slices(batch, "text", SLICE_BYTES):
+            for piece in slices(batch, "text"):
                 part = piece.column("part")[0].as_py()
-                ids, first = encode_texts(tokenizer, piece.column("text"))
+                ids, first = tokenizer.encode(piece.column("text"))
                 held.append(np.insert(ids, first[1:], end_id))
                 doc_ids += piece.column("doc_id").to_pylist()
                 lengths += (np.diff(first) + 1).tolist()

@@ -216,7 +216,7 @@ def test_benchmark_passages_with_edits(spark, docs, nothing):
 
 def test_id_coder_round_trip():
     draw = np.random.default_rng(3)
-    for n, top in ((1, 1), (100, 1 << 16), (5000, 7), (4096, 50_000)):
+    for n, top in ((1, 1), (100, 1 << 16), (5000, 7), (4096, 50_000), (3000, 70_001), (2100, 1 << 32)):
         ids = draw.integers(0, top, n)
         blocks = id_coder.encode_blocks(ids, 1024)
         sizes = np.diff(np.append(np.arange(0, n, 1024), n))
