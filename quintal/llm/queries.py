@@ -11,6 +11,7 @@ from quintal.llm import (
     chat_format,
     decontamination,
     exact_dedup,
+    fill_in_middle,
     language_id,
     personal_data,
     quality,
@@ -120,3 +121,12 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path,
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text restored from it."""
+    forms = fill_in_middle.FillInMiddle()
+    filled = read_table(spark, tables_dir, "documents").select("doc_id", forms.fill("text", "doc_id").alias("filled"))
+    return filled.select("doc_id", "filled.*").select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(forms.restore("output", "form"), 256).alias("restored_sha256"))
