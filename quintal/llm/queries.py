@@ -13,10 +13,12 @@ from quintal.llm import (
     exact_dedup,
     fill_in_middle,
     language_id,
+    packing,
     personal_data,
     quality,
     sharding,
     similar_documents,
+    source_divergence,
     subword,
     token_files,
 )
@@ -130,3 +132,16 @@ def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.select("doc_id", "filled.*").select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(forms.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2048 tokens."""
+    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"),
+                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_pieces(pieces, RunTables(spark, "packed_documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms that it overuses."""
+    return source_divergence.audit_sources(
+        read_table(spark, tables_dir, "documents"), RunTables(spark, "source_differences"))
