@@ -6,8 +6,8 @@ sequences per free length smallest: free lengths stay varied, so that later
 pieces find one that they fill. A new sequence opens when no open one has room.
 
 Pieces are dealt at random into groups of bounded size that are packed side by
-side. At most about one sequence of each group stays partly empty, whatever the
-size of the corpus.
+side. What the sequences of a group of 20,000 documents leave free amounts to
+about one sequence, whatever the size of the corpus.
 """
 
 from __future__ import annotations

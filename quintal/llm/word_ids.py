@@ -1,8 +1,9 @@
 """Token ids of many texts at once, encoding each distinct word once.
 
 For tokenizers that drop white space, a text's ids are those of its words in a
-row. Words repeat, so the ids of those seen last are remembered, and new words
-go to the tokenizer many at a time.
+row. Words are also parted where letters meet punctuation or digits, as no token
+holds both. Words repeat, so the ids of those seen last are remembered, and new
+words go to the tokenizer many at a time.
 """
 
 from __future__ import annotations
@@ -19,15 +20,34 @@ ship_with_tasks(__name__)
 
 SLOTS = 1 << 20
 KEPT_IDS = 4 << 20
-WORDS_A_CALL = 200
+WORDS_A_CALL = 100
+
+
+def _kinds() -> np.ndarray:
+    """For each byte: 1 for ASCII letters, 2 for other visible ASCII, 0 for the rest.
+
+    The bar is left out because it stands inside special tokens.
+    """
+    kinds = np.zeros(256, np.uint8)
+    for code in range(0x21, 0x7F):
+        kinds[code] = 1 if chr(code).isalpha() else 2
+    kinds[ord("|")] = 0
+    return kinds
+
+
+def _seams(data: np.ndarray) -> np.ndarray:
+    """Where letters meet other characters; an apostrophe stays with the letters after it, as in contractions."""
+    kind = _kinds()[data]
+    return np.flatnonzero((kind[1:] + kind[:-1] == 3) & (data[:-1] != ord("'"))) + 1
 
 
 class WordTokenizer:
     """Encodes columns of texts with a tokenizer given as its JSON text.
 
-    Its pre-tokenizer has to drop white space and never join words. A word's slot
-    holds the last word that fell into it, and all are forgotten when their ids
-    fill ``KEPT_IDS``, so memory stays below about 40 MB for any corpus.
+    Its pre-tokenizer has to drop white space and part ASCII letters from other ASCII
+    characters, except in contractions such as ``'s``. A word's slot holds the last
+    word that fell into it, and all are forgotten when their ids fill ``KEPT_IDS``,
+    so memory stays below about 40 MB for any corpus.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,7 +68,7 @@ class WordTokenizer:
         Null texts are empty. Texts are encoded whole, without special tokens around them.
         """
         data, offsets = text_bytes(column)
-        hashes, starts, ends = find_words(data, offsets, fold=False)
+        hashes, starts, ends = find_words(data, np.concatenate((offsets, _seams(data))), fold=False)
         if self.used > KEPT_IDS:
             self.forget()
         slots = (hashes >> np.uint64(20)).astype(np.int64) % SLOTS

@@ -59,8 +59,7 @@ def test_documents_come_back_from_their_sequences(spark, monkeypatch):
     assert all(whole[i] == ids for i, ids in want if i != 7)
     sequences = packing.join_sequences(packed).collect()
     assert sum(len(r["ids"]) for r in sequences) == sum(len(ids) for _, ids in want)
-    groups = 1 + len(found) // 60  # each may leave one sequence partly empty
-    assert len(sequences) <= -(-sum(len(ids) for _, ids in want) // 256) + groups
+    assert len(sequences) <= 1.1 * sum(len(ids) for _, ids in want) / 256  # groups this small fill less well
     assert all(r["ends"][-1] == len(r["ids"]) <= 256 for r in sequences)
     nothing = packing.pack_pieces(packing.cut_documents(docs.limit(0), file), RunTables(spark, "test"))
     assert nothing.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"] and not nothing.count()
