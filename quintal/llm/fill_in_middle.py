@@ -97,8 +97,11 @@ class FillInMiddle:
         """The text that an output was made of."""
         @F.arrow_udf("string")
         def restored(outputs: pa.Array, forms: pa.Array) -> pa.Array:
-            return pa.array([None if o is None else self.restore_text(o, f) for o, f in zip(
-                pc.cast(outputs, pa.large_binary()).to_pylist(), forms.to_pylist(), strict=True)], pa.string())
+            rows = pa.RecordBatch.from_arrays([outputs, forms], ["output", "form"])
+            parts = [pa.array([None if o is None else self.restore_text(o, f) for o, f in zip(
+                pc.cast(part.column("output"), pa.large_binary()).to_pylist(), part.column("form").to_pylist(), strict=True)],
+                pa.string()) for part in slices(rows, "output")]
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
         return restored(output, form)
 

@@ -70,6 +70,17 @@ def test_exact_copies_keep_the_largest_id(docs, tables, spark):
     assert [(r["doc_id"], r["n"]) for r in kept] == [(21, 1)]
 
 
+def test_a_repeated_batch_keeps_its_documents(docs, tables, spark):
+    index = exact_dedup.DigestIndex(spark, os.path.join(tables.path, "Index"), buckets=2)
+    first = index.add(docs, tables, batch="monday")
+    want = sorted(map(str, first.collect()))
+    again = index.add(docs, RunTables(spark, "test"), batch="monday")  # as after a run that failed once its texts were stored
+    assert sorted(map(str, again.collect())) == want
+    assert index.add(docs, RunTables(spark, "test"), batch="tuesday").where("kept").count() == 0
+    other = exact_dedup.DigestIndex(spark, os.path.join(tables.path, "index"), buckets=2)
+    assert other.read().count() == 0 < index.read().count()
+
+
 def test_exact_dedup_of_an_empty_table(nothing, tables, spark):
     assert exact_dedup.DigestIndex(spark, os.path.join(tables.path, "index")).add(nothing, tables).count() == 0
 
