@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from quintal.functions import documents as doc
 from quintal.operators.rankings import global_position, rank_within
-from quintal.runtime import ship_with_tasks
+from quintal.runtime import reuse, ship_with_tasks
 from quintal.sources import documents as docsrc
 
 # Failure reasons of a worklist entry, in the order the checks run.
 ERRORS = ["not_found", "not_pdf_url", "no_document", "bad_status"]
 # How the names of documents without a readable customer begin.
 STAGING = "Factura_"
+# Lengths of the substrings that the permissive lookup indexes; a number uses the longest that fits.
+GRAM_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16]
 LOOKUP_COLUMNS = ["file_name", "seq", "invoice_no", "found", "page_id", "row_pos", "url"]
 
 
@@ -44,37 +46,48 @@ def invoice_lookup(entries: DataFrame, register: DataFrame) -> DataFrame:
     return joined.select("file_name", "seq", "invoice_no", *_match_columns(F.col("m")))
 
 
-def _substrings(text: Column, n: int) -> Column:
-    """Every substring of length ``n`` (the whole text when shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-    return F.transform(starts, lambda i: text.substr(i, F.lit(n)))
+def _gram_length(text: Column) -> Column:
+    """The longest indexed length that fits into a text."""
+    return F.element_at(F.filter(F.array(*map(F.lit, GRAM_LENGTHS)), lambda q: q <= F.length(text)), -1)
+
+
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """The distinct substrings of a text that have one of the lengths."""
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+        return F.when(F.length(text) >= n, F.transform(starts, lambda i: text.substr(i, F.lit(n)))).otherwise(F.array())
+
+    return F.array_distinct(F.flatten(F.array(*map(of_length, lengths))))
 
 
 def invoice_lookup_contains(entries: DataFrame, register: DataFrame) -> DataFrame:
     """First register row whose text contains the entry's number anywhere (case-sensitive).
 
-    A substring match is a theta join; it is turned into an equi-join by
-    exploding each register row's distinct substrings of the lengths that occur
-    in the worklist and joining them to the distinct numbers. The work grows
-    with register size times row length, never with register times worklist.
+    Register rows are indexed by their substrings of a few fixed lengths. A number
+    is looked up through its rarest indexed substring, and the rows found there
+    are checked for the whole number. So the work follows the register's size and
+    the rows that share a rare substring, never register times worklist; a long
+    junk line in a worklist costs its own substrings. An empty number is found in
+    the first row with text, a null number nowhere.
     """
-    numbers = entries.select("invoice_no").distinct()
-    lengths = sorted(r[0] for r in numbers.select(F.length("invoice_no")).distinct().collect())
-    if not lengths:
-        return entries.select("file_name", "seq", "invoice_no", F.lit(False).alias("found"),
-                              F.lit(None).cast("bigint").alias("page_id"),
-                              F.lit(None).cast("int").alias("row_pos"),
-                              F.lit(None).cast("string").alias("matched_no"),
-                              F.lit(None).cast("string").alias("url"))
-    text = F.col("row_text")
-    per_length = [_substrings(text, n) for n in lengths]
-    subs = F.filter(F.array_distinct(F.flatten(F.array(*per_length))),
-                    lambda s: F.length(s).isin(lengths))
-    candidates = register.filter(text.isNotNull()).select(
-        "page_id", "row_pos", F.col("invoice_no").alias("matched_no"), "url",
-        F.explode(subs).alias("sub"))
-    hits = candidates.join(numbers, candidates["sub"] == numbers["invoice_no"]).groupBy(
-        "invoice_no").agg(F.min(F.struct("page_id", "row_pos", "matched_no", "url")).alias("m"))
+    numbers = entries.select("invoice_no").where("invoice_no IS NOT NULL").distinct()
+    lengths = sorted(r[0] for r in numbers.select(_gram_length(F.col("invoice_no"))).distinct().collect())
+    rows = reuse(register.select("page_id", "row_pos", F.col("invoice_no").alias("matched_no"), "url", "row_text")
+                 .where("row_text IS NOT NULL"))
+    wanted = numbers.select("invoice_no", F.explode(F.filter(
+        _grams(F.col("invoice_no"), lengths or [0]),
+        lambda gram: F.length(gram) == _gram_length(F.col("invoice_no")))).alias("gram"))
+    # Only rows of wanted substrings are kept, so this grows with the register at most.
+    places = reuse(rows.select("page_id", "row_pos", F.explode(_grams(F.col("row_text"), lengths or [0])).alias("gram"))
+                   .join(wanted.select("gram").distinct(), "gram", "left_semi"))
+    known = places.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("page_id", "row_pos")).alias("first"))
+    rarest = wanted.join(known, "gram", "left").groupBy("invoice_no").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram", "first")).alias("by")).where("by.n > 0")
+    whole = F.length("by.gram") == F.length("invoice_no")
+    direct = rarest.where(whole).select("invoice_no", "by.first.*")
+    candidates = rarest.where(~whole).select("invoice_no", F.col("by.gram").alias("gram")).join(places, "gram").drop("gram")
+    hits = (direct.unionByName(candidates).join(rows, ["page_id", "row_pos"]).where(F.contains("row_text", "invoice_no"))
+            .groupBy("invoice_no").agg(F.min(F.struct("page_id", "row_pos", "matched_no", "url")).alias("m")))
     joined = entries.join(hits, "invoice_no", "left")
     return joined.select("file_name", "seq", "invoice_no",
                          *_match_columns(F.col("m"), ("matched_no",)))
@@ -106,8 +119,15 @@ def attach_document(lookup: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def document_checks(lookup: DataFrame, documents: DataFrame) -> DataFrame:
-    """The first failing check of each entry (null when collectable) and ``ok``."""
-    joined = lookup.join(document_index(documents), "url", "left")
+    """The first failing check of each entry (null when collectable) and ``ok``.
+
+    Entries without a link match no document. They are dealt by their own place in
+    the worklist, so that no task gets all of them, however many were not found.
+    """
+    fetched = document_index(documents).withColumnRenamed("url", "document_url")
+    own_place = F.concat_ws(" ", F.lit("no link"), "file_name", "seq")
+    dealt = lookup.withColumn("dealt_by", F.coalesce("url", own_place))
+    joined = dealt.join(fetched, (F.col("dealt_by") == F.col("document_url")) & F.col("url").isNotNull(), "left")
     error = (F.when(~F.col("found"), "not_found")
              .when(~doc.is_pdf_url(F.col("url")), "not_pdf_url")
              .when(F.col("has_document").isNull(), "no_document")

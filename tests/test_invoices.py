@@ -11,6 +11,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quintal.operators import invoices as inv
 from quintal.plans import invoices as plans
 from quintal.sources import register, worklists
@@ -147,6 +149,9 @@ def test_contains_lookup_equals_brute_force(spark):
         "page_id long, row_pos int, invoice_no string, row_text string, url string")
     numbers = ["".join(rnd.choice("0123456789") for _ in range(rnd.randint(1, 4)))
                for _ in range(60)]
+    pieces = [texts[k][k % 7:k % 7 + n] for k, n in enumerate([5, 7, 9, 11, 13, 16, 17, 20, 24] * 9)]
+    numbers += [piece for piece in pieces if piece] + [piece + "x" for piece in pieces]
+    numbers += ["junk 123 " * 2000, texts[3] + texts[4], "", " "]  # a long line that is no number
     entries = spark.createDataFrame([("w", i, n) for i, n in enumerate(numbers)],
                                     "file_name string, seq long, invoice_no string")
     got = {r["seq"]: (r["page_id"], r["row_pos"]) for r in
@@ -156,6 +161,25 @@ def test_contains_lookup_equals_brute_force(spark):
         assert got[i] == (hits[0] if hits else (None, None))
 
 
+def test_entries_without_a_link_are_spread_over_the_tasks(spark):
+    lookup = spark.range(4000).selectExpr(
+        "'w' AS file_name", "id AS seq", "string(id) AS invoice_no", "id % 10 = 0 AS found",
+        "CASE WHEN id % 10 = 0 THEN concat('http://x/', id, '.pdf') END AS url")
+    documents = spark.createDataFrame([("http://x/10.pdf", 200, b"x"), ("no link w 7", 200, b"x")],
+                                      "url string, http_status int, content binary")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        checks = inv.document_checks(lookup, documents).withColumn("task", F.spark_partition_id())
+        assert {r["error"]: r["count"] for r in checks.groupBy("error").count().collect()} == {
+            None: 1, "no_document": 399, "not_found": 3600}
+        tasks = [r["count"] for r in checks.where("error = 'not_found'").groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) > 4 and max(tasks) < 1200
+
+
 def test_register_parser_on_dirty_rows(spark):
     # Made-up page fragments for the test.
     pages = spark.createDataFrame([(1, "<tr><td>1</td></tr><tr\n data-x='1'><td> 2 </td>"
