@@ -51,9 +51,7 @@ def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus marks.
 
     Built from the Unicode database at import time, so ``translate`` can drop
-    accents on the JVM without a Python UDF. Characters that decompose into more
-    than one base character (Hangul syllables, a few compatibility forms) are
-    left alone.
+    accents on the JVM without a Python UDF.
     """
     src: list[str] = []
     dst: list[str] = []
@@ -71,12 +69,54 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def _several_letters() -> dict[str, str]:
+    """Characters that decompose into several letters, such as Hangul syllables, with these letters."""
+    found = {}
+    for cp in (*range(0xA0, 0xD800), *range(0xE000, 0x30000)):
+        decomposed = unicodedata.normalize("NFD", chr(cp))
+        base = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+        if len(base) > 1:
+            found[chr(cp)] = base
+    return found
+
+
+def _letter_tables(several: dict[str, str]) -> list[tuple[str, str]]:
+    """For each place in a decomposition the arguments of ``translate`` that give its letter, or nothing."""
+    tables = []
+    for place in range(max(map(len, several.values()))):
+        longer = [c for c, base in several.items() if len(base) > place]
+        shorter = [c for c, base in several.items() if len(base) <= place]
+        tables.append(("".join(longer + shorter), "".join(several[c][place] for c in longer)))
+    return tables
+
+
+def _class_of(characters: dict[str, str]) -> str:
+    """A regex class of the characters, with neighbours written as ranges."""
+    ranges: list[list[int]] = []
+    for code in sorted(map(ord, characters)):
+        if ranges and code == ranges[-1][1] + 1:
+            ranges[-1][1] = code
+        else:
+            ranges.append([code, code])
+    return "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges) + "]"
+
+
 _ACCENTED, _UNACCENTED = _accent_table()
+_SEVERAL = _several_letters()
+_LETTER_TABLES = _letter_tables(_SEVERAL)
+_HAS_SEVERAL = _class_of(_SEVERAL)
 
 
 def drop_accents(c: Column) -> Column:
-    """Canonical decomposition with combining marks removed."""
-    return F.regexp_replace(F.translate(c, _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
+    """Canonical decomposition with combining marks removed.
+
+    Only texts with characters that decompose into several letters are taken
+    apart character by character.
+    """
+    plain = F.regexp_replace(F.translate(c, _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
+    apart = F.transform(F.split(plain, ""), lambda ch: F.when(
+        ch.rlike(_HAS_SEVERAL), F.concat(*[F.translate(ch, src, dst) for src, dst in _LETTER_TABLES])).otherwise(ch))
+    return F.when(plain.rlike(_HAS_SEVERAL), F.array_join(apart, "")).otherwise(plain)
 
 
 def customer_slug(name: Column) -> Column:

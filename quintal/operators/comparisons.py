@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from quintal.functions import numbers
 from quintal.operators import weeks as wk
 from quintal.operators.kpis import zero_sum
-from quintal.operators.ledger import SUM_TYPE, seller_condition
+from quintal.operators.ledger import SUM_TYPE, count_movements, seller_condition
 from quintal.operators.weeks import ChosenWeek
 from quintal.runtime import reuse
 
@@ -144,7 +144,7 @@ def seller_scorecard(rows: DataFrame, by_week: bool = False) -> DataFrame:
     """
     weeks = ["week_start"] if by_week else []
     per_customer = rows.groupBy(*weeks, "seller", "customer_key").agg(
-        F.sum("amount").alias("sales"), F.count(F.lit(1)).alias("movements"))
+        F.sum("amount").alias("sales"), count_movements(rows).alias("movements"))
     card = per_customer.groupBy(*weeks, "seller").agg(
         F.sum("sales").cast(SUM_TYPE).alias("sales"),
         F.count(F.lit(1)).alias("customers"),

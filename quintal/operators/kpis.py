@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from quintal.functions import numbers
 from quintal.operators import weeks as wk
-from quintal.operators.ledger import SUM_TYPE, seller_condition
+from quintal.operators.ledger import SUM_TYPE, count_movements, seller_condition
 
 
 def zero_sum():
@@ -78,7 +78,7 @@ def customer_week_summary(ledger: DataFrame, sellers: list[str] | None = None) -
     keep = seller_condition(sellers)
     return ledger.groupBy("week_start", "customer_key").agg(
         F.sum(F.when(keep, F.col("amount"))).alias("sales"),
-        F.count_if(keep).alias("movements"))
+        count_movements(ledger, keep).alias("movements"))
 
 
 def kpis_from_customer_weeks(per_customer: DataFrame) -> DataFrame:

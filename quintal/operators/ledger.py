@@ -79,6 +79,14 @@ def seller_condition(sellers: list[str] | None = None) -> Column:
     return real & F.col("seller").isin(list(sellers))
 
 
+def count_movements(rows: DataFrame, keep: Column | None = None) -> Column:
+    """How many deliveries some rows stand for: summed rows know theirs, others are one each."""
+    if "movements" in rows.columns:
+        counted = F.col("movements") if keep is None else F.when(keep, F.col("movements"))
+        return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+    return F.count(F.lit(1)) if keep is None else F.count_if(keep)
+
+
 def select_sellers(ledger: DataFrame, sellers: list[str] | None = None) -> DataFrame:
     """Rows of real sellers; with a list, only those sellers (exact, case-sensitive).
 

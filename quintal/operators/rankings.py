@@ -72,16 +72,16 @@ def top_customers(comparison: DataFrame, k: int = 10, partition: list[str] | Non
     return top_k(comparison, by_sales("customer_key"), k, "rank", partition)
 
 
-def customer_gainers(comparison: DataFrame, k: int = 10) -> DataFrame:
+def customer_gainers(comparison: DataFrame, k: int = 10, partition: list[str] | None = None) -> DataFrame:
     """Largest strict increases."""
     return top_k(comparison.filter(F.col("delta") > 0),
-                 [F.col("delta").desc(), F.col("customer_key").asc()], k)
+                 [F.col("delta").desc(), F.col("customer_key").asc()], k, "rank", partition)
 
 
-def customer_decliners(comparison: DataFrame, k: int = 10) -> DataFrame:
+def customer_decliners(comparison: DataFrame, k: int = 10, partition: list[str] | None = None) -> DataFrame:
     """Largest strict decreases, customers who bought nothing this week included."""
     return top_k(comparison.filter(F.col("delta") < 0),
-                 [F.col("delta").asc(), F.col("customer_key").asc()], k)
+                 [F.col("delta").asc(), F.col("customer_key").asc()], k, "rank", partition)
 
 
 def customer_movers(comparison_all_weeks: DataFrame, k: int = 10) -> DataFrame:
@@ -93,21 +93,22 @@ def customer_movers(comparison_all_weeks: DataFrame, k: int = 10) -> DataFrame:
                  ["week_label", "direction"])
 
 
-def product_extremes(comparison: DataFrame, k: int = 5) -> DataFrame:
+def product_extremes(comparison: DataFrame, k: int = 5, partition: list[str] | None = None) -> DataFrame:
     """The k largest and k smallest product deltas, with no sign filter."""
-    up = top_k(comparison, [F.col("delta").desc(), F.col("product").asc()], k).withColumn(
+    up = top_k(comparison, [F.col("delta").desc(), F.col("product").asc()], k, "rank", partition).withColumn(
         "direction", F.lit("up"))
-    down = top_k(comparison, [F.col("delta").asc(), F.col("product").asc()], k).withColumn(
+    down = top_k(comparison, [F.col("delta").asc(), F.col("product").asc()], k, "rank", partition).withColumn(
         "direction", F.lit("down"))
-    return up.unionByName(down).select("direction", "rank", "product", "delta", "sales",
+    return up.unionByName(down).select(*(partition or []), "direction", "rank", "product", "delta", "sales",
                                        "prev_sales")
 
 
-def product_movers(extremes: DataFrame) -> DataFrame:
+def product_movers(extremes: DataFrame, partition: list[str] | None = None) -> DataFrame:
     """Both extreme lists merged, each product once, largest fall first."""
-    merged = extremes.select("product", "delta", "sales", "prev_sales").dropDuplicates(["product"])
-    w = Window.orderBy(F.col("delta").asc(), F.col("product").asc())
-    return merged.select(F.row_number().over(w).cast("int").alias("position"),
+    within = partition or []
+    merged = extremes.select(*within, "product", "delta", "sales", "prev_sales").dropDuplicates([*within, "product"])
+    w = Window.partitionBy(*within).orderBy(F.col("delta").asc(), F.col("product").asc())
+    return merged.select(*within, F.row_number().over(w).cast("int").alias("position"),
                          "product", "delta", "sales", "prev_sales")
 
 
@@ -134,16 +135,17 @@ def customer_table(comparison: DataFrame) -> DataFrame:
     )
 
 
-def seller_rankings(scorecard: DataFrame) -> DataFrame:
+def seller_rankings(scorecard: DataFrame, partition: list[str] | None = None) -> DataFrame:
     """Sellers ranked ascending by sales and by customers served, with labels."""
-    long = scorecard.select("seller", F.explode(F.array(
+    within = partition or []
+    long = scorecard.select(*within, "seller", F.explode(F.array(
         F.struct(F.lit("sales").alias("ranking"), F.col("sales").alias("value")),
         F.struct(F.lit("customers").alias("ranking"),
                  F.col("customers").cast("decimal(30,4)").alias("value")),
-    )).alias("r")).select("r.ranking", "seller", "r.value")
-    w = Window.partitionBy("ranking").orderBy(F.col("value").asc(), F.col("seller").asc())
+    )).alias("r")).select(*within, "r.ranking", "seller", "r.value")
+    w = Window.partitionBy(*within, "ranking").orderBy(F.col("value").asc(), F.col("seller").asc())
     ranked = long.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.select("ranking", "position", "seller", "value",
+    return ranked.select(*within, "ranking", "position", "seller", "value",
                          numbers.format_integer(F.col("value")).alias("label"))
 
 

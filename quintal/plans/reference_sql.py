@@ -448,6 +448,37 @@ SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY value, sel
        seller, value, {fmt_int('value')} AS label
 FROM long"""
 
+# Per week and report table: its rows and their sales.
+WEEKLY_REPORT_ARCHIVE = f"""
+WITH products AS ({PRODUCT_COMPARISON_ALL_WEEKS}),
+movers AS (
+  SELECT * FROM products QUALIFY
+    row_number() OVER (PARTITION BY week_label ORDER BY delta DESC, product) <= 5
+    OR row_number() OVER (PARTITION BY week_label ORDER BY delta, product) <= 5),
+customer_movers AS ({CUSTOMER_MOVERS_ALL_WEEKS}),
+card AS ({SELLER_SCORECARD_ALL_WEEKS}),
+kpis AS ({KPI_WEEK_OVER_WEEK}),
+tables AS (
+  SELECT week_label, 'kpi_week_over_week' AS table_name, sales FROM kpis
+  UNION ALL SELECT week_label, 'product_comparison', sales FROM products
+  UNION ALL SELECT week_label, 'top_products', sales FROM ({TOP_PRODUCTS_ALL_WEEKS})
+  UNION ALL SELECT week_label, 'product_movers', sales FROM movers
+  UNION ALL SELECT week_label, 'customer_comparison', sales FROM ({CUSTOMER_COMPARISON_ALL_WEEKS})
+  UNION ALL SELECT week_label, 'top_customers', sales FROM ({TOP_CUSTOMERS_ALL_WEEKS})
+  UNION ALL SELECT week_label, 'customer_gainers', sales FROM customer_movers WHERE direction = 'gain'
+  UNION ALL SELECT week_label, 'customer_decliners', sales FROM customer_movers WHERE direction = 'loss'
+  UNION ALL SELECT week_label, 'seller_scorecard', sales FROM card
+  UNION ALL SELECT week_label, 'seller_rankings', NULL FROM card, range(2)),
+names AS (SELECT unnest(['kpi_week_over_week', 'product_comparison', 'top_products', 'product_movers',
+                         'customer_comparison', 'top_customers', 'customer_gainers', 'customer_decliners',
+                         'seller_scorecard', 'seller_rankings']) AS table_name)
+SELECT k.week_label, k.week_start, n.table_name, count(t.table_name) AS rows,
+       CASE WHEN n.table_name <> 'seller_rankings'
+            THEN CAST(coalesce(sum(t.sales), 0) AS DECIMAL(30,4)) END AS sales
+FROM kpis k CROSS JOIN names n
+LEFT JOIN tables t ON t.week_label = k.week_label AND t.table_name = n.table_name
+GROUP BY k.week_label, k.week_start, n.table_name"""
+
 # Invoice collector -------------------------------------------------------------
 
 SCAN_WORKLIST = f"""

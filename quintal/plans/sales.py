@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import comparisons as cmp
-from quintal.operators import kpis, ledger, rankings
+from quintal.operators import forecasts, kpis, ledger, rankings
 from quintal.operators import weeks as wk
 from quintal.operators import priority
 from quintal.runtime import read_table
@@ -256,6 +256,11 @@ def top_products_all_weeks(spark: SparkSession, tables_dir: str, sellers=None) -
     return ranked.select("week_label", "rank", "product", "sales", "prev_sales", "delta", "pct")
 
 
+def product_demand_forecast(spark: SparkSession, tables_dir: str, sellers=None) -> DataFrame:
+    """Each product's sales forecast for the coming week and the last 26 weeks."""
+    return forecasts.product_demand_forecast(sales_ledger(spark, tables_dir), sellers)
+
+
 def default_priority_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured priority products that occur in the ledger, in configured order."""
     return priority.default_priority_products(

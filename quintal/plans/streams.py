@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.plans.ledger_store import LEDGER_SCHEMA
 from quintal.plans.report import KPI_SCHEMA
-from quintal.runtime import new_run_dir, read_parquet_if_exists, read_table
+from quintal.runtime import new_run_dir, read_table
 from quintal.sources import register as reg
+from quintal.sources.snapshots import Snapshots
 from quintal.streaming import invoices as sinv
 from quintal.streaming import sales as ss
 
@@ -64,7 +65,7 @@ def report_snapshot_refresh(spark: SparkSession, tables_dir: str, store: str | N
     ss.report_snapshot_refresh(spark, _rows(spark, tables_dir), store,
                                os.path.join(store, "_checkpoint"),
                                priority_products=read_table(spark, tables_dir, "priority_products"))
-    kpis = read_parquet_if_exists(spark, os.path.join(store, "report", "kpi_week_over_week"), KPI_SCHEMA)
+    kpis = Snapshots(spark, os.path.join(store, "report")).read("kpi_week_over_week", schema=KPI_SCHEMA)
     return spark.createDataFrame([], KPI_SCHEMA) if kpis is None else kpis
 
 

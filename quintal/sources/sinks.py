@@ -1,4 +1,4 @@
-"""Sinks: collected documents as files, and published report tables."""
+"""The sink of collected documents: files in one folder."""
 
 from __future__ import annotations
 
@@ -76,14 +76,4 @@ def write_documents(spark: SparkSession, named: DataFrame, documents: DataFrame,
     return spark.read.parquet(manifest_dir)
 
 
-def publish_table(df: DataFrame, root: str, table: str, week_label: str | None = None) -> str:
-    """Write a report table under ``root/table/report_week=<label>``, replacing an earlier run.
-
-    Without a label the table stands in ``root/table`` itself.
-    """
-    path = os.path.join(root, table, *([f"report_week={week_label}"] if week_label else []))
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 ship_with_tasks(__name__)

@@ -8,7 +8,7 @@ after a failure overwrites its own output instead of adding to it.
 
 There is no watermark: late rows update the week they belong to, as in the
 batch report. State is one row per week (the trend, the KPI sketches); the
-refreshed report reads its rows from a stored ledger instead.
+refreshed report keeps sums in files instead.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import kpis, ledger
+from quintal.operators.summaries import customer_sums, product_sums
 from quintal.operators.weeks import with_week_fields
-from quintal.plans.ledger_store import stored_ledger, write_ledger
 from quintal.plans.report import build_report
+from quintal.streaming.batch_sums import BatchSums
 
 DELIVERIES_SCHEMA = (
     "delivery_date string, customer string, product string, amount string, seller string, "
@@ -94,21 +95,20 @@ def report_snapshot_refresh(spark: SparkSession, rows: DataFrame, store: str, ch
                             priority_products: DataFrame | None = None):
     """Keep the whole weekly report current over every row received so far.
 
-    Each trigger adds its cleaned rows to a stored ledger, in a folder of its
-    own that a replayed batch overwrites, and then replaces every table
-    below ``report/`` for the newest week. Late rows restate their weeks. The
-    stream itself keeps no state.
+    Each trigger reduces its own rows to sums per week, seller and customer or
+    product, adds them to those of earlier triggers, and publishes every table
+    for the newest week below ``report/`` from the sums. Earlier ledger rows are
+    never read again, and late rows restate their weeks. The stream itself keeps
+    no state.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_ledger(ledger.clean_sales(batch), os.path.join(store, "ledger", f"batch={batch_id}"))
-        seen = os.path.join(store, "diagnostics")
-        diagnostics = ledger.load_diagnostics(session, batch)
-        diagnostics.write.mode("overwrite").parquet(os.path.join(seen, f"batch={batch_id}"))
-        build_report(session, stored_ledger(session, store),
-                     session.read.parquet(seen).select(*diagnostics.columns).distinct(),
-                     priority_products, os.path.join(store, "report"), sellers=sellers,
-                     by_week=False)
+        rows = ledger.clean_sales(batch)
+        sums = BatchSums(session, os.path.join(store, "sums")).add(batch_id, {
+            "customers": (customer_sums(rows), customer_sums), "products": (product_sums(rows), product_sums),
+            "diagnostics": (ledger.load_diagnostics(session, batch), DataFrame.distinct)})
+        build_report(session, sums["customers"], sums["diagnostics"].distinct(), priority_products,
+                     os.path.join(store, "report"), sellers=sellers, by_week=False, product_rows=sums["products"])
 
     writer = (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh))
     return _run(writer, available_now)

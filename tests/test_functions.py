@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -105,6 +106,12 @@ def test_customer_slug(spark):
     assert one_column(spark, list(cases), text.customer_slug) == list(cases.values())
 
 
+def test_accents_drop_as_in_canonical_decomposition(spark):
+    names = ["Ñandú Café", "한국 가게 각", "Å İ ǖ", "কো ো", "\U0001d15e plain", "", "日本"]
+    want = ["".join(c for c in unicodedata.normalize("NFD", n) if unicodedata.category(c) != "Mn") for n in names]
+    assert one_column(spark, names, text.drop_accents) == want
+
+
 @pytest.mark.parametrize("page, slug", [
     ("NOMBRE O RAZÓN Café\nÑandú S.A. RUC: 1", "CAFE_NANDU_SA"),
     ("Nombre o razon Uno RUC 1 Nombre o razón Dos RUC 2", "DOS"),

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from datasets import data_dir
 from quintal.plans import reference_sql as R
-from quintal.plans import invoices, sales
+from quintal.plans import archive, invoices, sales
 
 CASES = {
     "clean_sales": (sales.clean_sales, R.CLEAN_SALES),
@@ -40,6 +40,7 @@ CASES = {
     "product_extremes": (sales.product_extremes, R.PRODUCT_EXTREMES),
     "product_movers": (sales.product_movers, R.PRODUCT_MOVERS),
     "product_table": (sales.product_table, R.PRODUCT_TABLE),
+    "weekly_report_archive": (archive.weekly_report_archive, R.WEEKLY_REPORT_ARCHIVE),
     "product_comparison_all_weeks": (sales.product_comparison_all_weeks,
                                      R.PRODUCT_COMPARISON_ALL_WEEKS),
     "top_products_all_weeks": (sales.top_products_all_weeks, R.TOP_PRODUCTS_ALL_WEEKS),

@@ -12,10 +12,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
-from quintal.operators import comparisons, weeks
-from quintal.plans import ledger_store, report, sales
+from quintal.operators import comparisons, rankings, weeks
+from quintal.plans import archive, ledger_store, report, sales
+from quintal.sources.snapshots import Snapshots
 
 # Made-up sheet rows: (date, customer, product, amount, seller, report product).
 SHEET = [
@@ -151,9 +153,10 @@ def test_weekly_report_publishes_tables(spark, tables, scratch):
     out = os.path.join(scratch, "report")
     row = report.weekly_sales_report(spark, tables, week="2025-S02", out_dir=out).collect()
     assert [(r["week_label"], r["sales"]) for r in row] == [("2025-S02", Decimal("7000.5"))]
-    published = sorted(os.listdir(out))
-    assert "customer_decliners" in published and "priority_pivot" in published
-    assert os.listdir(os.path.join(out, "top_products")) == ["report_week=2025-S02"]
+    published = Snapshots(spark, out)
+    assert published.latest() is None and published.read("top_products", "2025-S01") is None
+    tables_of_week = os.listdir(published.path(published.latest("2025-S02"), ""))
+    assert "customer_decliners" in tables_of_week and "priority_pivot" in tables_of_week
     assert report.weekly_sales_report(spark, tables, week="1999-S01",
                                       out_dir=os.path.join(scratch, "none")).count() == 0
 
@@ -163,13 +166,57 @@ def test_published_tables_equal_their_jobs(spark, tables, scratch):
     ledger_store.ledger_week_partitions(spark, tables, store)
     report.weekly_sales_report(spark, tables, week="2025-S02", out_dir=out, store=store)
     whole = {"load_diagnostics", "kpi_week_over_week", "weekly_trend", "priority_pivot"}
-    assert len(os.listdir(out)) == 13
-    for name in os.listdir(out):
+    published = Snapshots(spark, out)
+    names = os.listdir(published.path(published.latest("2025-S02"), ""))
+    assert len(names) == 13
+    for name in names:
         want = getattr(sales, name)(spark, tables, **({} if name in whole else {"week": "2025-S02"}))
-        got = spark.read.parquet(os.path.join(out, name, "report_week=2025-S02"))
+        got = published.read(name, "2025-S02")
         assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), name)
 
 
+def test_a_stopped_run_leaves_the_last_report_in_place(spark, tables, scratch, monkeypatch):
+    published = Snapshots(spark, scratch)
+    report.weekly_sales_report(spark, tables, week="2025-S02", out_dir=scratch)
+    before = published.latest("2025-S02")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(rankings, "seller_rankings", stop)
+    with pytest.raises(RuntimeError):
+        report.weekly_sales_report(spark, tables, week="2025-S02", sellers=["Ana"], out_dir=scratch)
+    assert published.latest("2025-S02") == before
+    assert published.read("seller_scorecard", "2025-S02").count() == 2
+    monkeypatch.undo()
+    report.weekly_sales_report(spark, tables, week="2025-S02", sellers=["Ana"], out_dir=scratch)
+    assert published.read("seller_scorecard", "2025-S02").count() == 1
+
+
+def test_archive_holds_the_report_of_every_week(spark, tables, scratch):
+    store, out = os.path.join(scratch, "store"), os.path.join(scratch, "archive")
+    for _ in range(2):  # a repeated run doubles nothing
+        listed = archive.weekly_report_archive(spark, tables, store=store, out_dir=out).collect()
+    weeks_listed = sorted({r["week_label"] for r in listed})
+    assert weeks_listed == sorted(r["week_label"] for r in sales.week_catalog(spark, tables).collect())
+    assert len(listed) == 10 * len(weeks_listed)
+    for r in listed:
+        name, week = r["table_name"], r["week_label"]
+        if name == "kpi_week_over_week":
+            want = sales.kpi_week_over_week(spark, tables).where(F.col("week_label") == week)
+        elif week in ("2025-S02", "2025-S03"):  # a busy week, and one without real sellers
+            want = getattr(sales, name)(spark, tables, week=week)
+        else:
+            continue
+        got = archive.open_week(spark, out, name, week)
+        rows = rows_of_spark(want, want.columns)
+        assert_same_rows(rows_of_spark(got, want.columns), rows, name)
+        assert r["rows"] == len(rows)
+        assert r["sales"] == (None if name == "seller_rankings" else sum(x["sales"] for x in want.collect()))
+    nothing = archive.publish_archive(spark, ledger_store.stored_ledger(spark, store).limit(0), os.path.join(scratch, "none"))
+    assert nothing.count() == 0
+
+
 def test_one_week_reads_only_its_partitions(spark, tables, scratch):
     store = os.path.join(scratch, "store")
     ledger_store.ledger_week_partitions(spark, tables, store)

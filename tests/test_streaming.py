@@ -14,8 +14,10 @@ from quintal.plans import invoices as inv_plans
 from quintal.plans.ledger_store import LEDGER_SCHEMA
 from quintal.runtime import read_table
 from quintal.sources import register
+from quintal.sources.snapshots import Snapshots
 from quintal.streaming import invoices as sinv
 from quintal.streaming import sales as ss
+from quintal.streaming.batch_sums import BatchSums
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +93,8 @@ def test_weekly_kpis_stream_is_close_to_exact(spark, feed, scratch):
         assert abs(g["customers_approx"] - r["customers"]) <= allowed
 
 
-def test_report_refresh_equals_batch_report(spark, feed, scratch):
+def test_report_refresh_equals_batch_report(spark, feed, scratch, monkeypatch):
+    monkeypatch.setattr(ss.BatchSums.__init__, "__defaults__", (3,))  # merge sums within the few batches here
     raw, parts = feed
     src, store, ckpt = (os.path.join(scratch, n) for n in ("src", "store", "ckpt"))
     landing(parts, 1, src)
@@ -107,10 +110,24 @@ def test_report_refresh_equals_batch_report(spark, feed, scratch):
         "product_comparison": comparisons.product_comparison(real, newest),
         "customer_comparison": comparisons.customer_comparison(real, newest),
     }.items():
-        got = spark.read.parquet(os.path.join(store, "report", name))
+        got = Snapshots(spark, os.path.join(store, "report")).read(name)
         assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), name)
 
 
+def test_sums_of_replayed_and_merged_batches_count_once(spark, scratch):
+    def rows(k: int):
+        return spark.createDataFrame([("a", k), ("b", 1)], "key string, n long")
+
+    def merge(df):
+        return df.groupBy("key").agg(F.sum("n").alias("n"))
+
+    sums = BatchSums(spark, scratch, merge_every=2)
+    for k in (0, 1, 1, 2, 3, 3, 4):  # batches 1 and 3 are replayed after their merge
+        found = sums.add(k, {"t": (merge(rows(k)), merge)})["t"]
+        assert {r["key"]: r["n"] for r in merge(found).collect()} == {"a": sum(range(k + 1)), "b": k + 1}
+    assert found.count() == 4  # one merged folder and one batch
+
+
 def test_worklist_stream_equals_one_collection_run(spark, scratch):
     tables = data_dir("sf0.01")
     files = read_table(spark, tables, "worklist_files").orderBy("file_name").collect()
