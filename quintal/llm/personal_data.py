@@ -300,8 +300,9 @@ def redacted_documents(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id"
         return pd.Series([t if t is None or s is None else redact(t, [(x["start"], x["end"], x["kind"]) for x in s])
                           for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                         F.concat("base", "revealing").alias("_spans")).dropDuplicates(["_id", "_key"])
-    same = (F.col(doc_id).cast("long").eqNullSafe(F.col("_id"))
-            & (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("_key")))
-    return docs.join(spans, same, "left").withColumn(text, replace(text, "_spans")).select(*docs.columns)
+    spans = found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"),
+                         F.concat("base", "revealing").alias("spans")).dropDuplicates(["id", "key"])
+    whole = docs.select(F.struct("*").alias("doc"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("key"))
+    clean = whole.join(spans, same, "left").withColumn("text", replace("text", "spans"))
+    return clean.select(*[F.col("text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
