@@ -146,11 +146,11 @@ def sheet_headers(files: DataFrame) -> DataFrame:
     """Per file: its trimmed column names and number of data records."""
     csv_headers = _of_format(files, "csv").mapInPandas(_csv_headers, HEADER_SCHEMA)
     objects = _json_objects(files)
-    json_headers = objects.groupBy("file_name").agg(
-        F.array_distinct(F.flatten(F.collect_list(
-            F.transform(F.coalesce(F.map_keys("obj"), F.array().cast("array<string>")),
-                        _trimmed)))).alias("columns"),
-        F.count(F.lit(1)).alias("data_records"),
+    # Sets of keys merge within each task, so a file's keys are shuffled once per task.
+    keys = objects.select("file_name", F.posexplode_outer(F.map_keys("obj")).alias("pos", "key"))
+    json_headers = keys.groupBy("file_name").agg(
+        F.collect_set(_trimmed(F.col("key"))).alias("columns"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("data_records"),
     )
     # A JSON-lines file without any object still has a header row of its own.
     empty_json = _of_format(files, "jsonl").join(objects.select("file_name"), "file_name",
