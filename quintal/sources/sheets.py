@@ -1,9 +1,12 @@
 """Raw sheet exports: CSV and JSON-lines files stored as rows of (file_name, content).
 
-CSV records may hold quoted commas and line breaks, so a file cannot be split
-into records line by line. Each file is parsed by Python's ``csv`` module inside
-``mapInPandas``; Spark spreads the files over tasks, and one file is one task's
-unit of work. JSON-lines files split on line ends and parse on the JVM with
+CSV records may hold quoted commas and line breaks, so whether a line end also ends
+a record depends on every quote before it. A long file is cut into pieces at line
+ends, and tasks of their own read each piece both ways: as if it began with a record
+and as if it began inside quotes. Going through these few figures in order tells how
+each piece does begin and how many records stand before it. A piece that begins inside
+quotes is put back behind the one before, and all pieces are parsed in parallel by
+Python's ``csv`` module. JSON-lines files split on line ends and parse on the JVM with
 ``from_json``.
 """
 
@@ -13,8 +16,10 @@ import csv
 import io
 import json
 import logging
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,58 +47,134 @@ RAW_RECORD_SCHEMA = (
     "file_name string, record_no bigint, delivery_date string, customer string, "
     "product string, amount string, seller string, product_override string"
 )
-HEADER_SCHEMA = "file_name string, columns array<string>, data_records bigint"
+PIECE_SCHEMA = "file_name string, columns array<string>, piece int, text string"
+READING_SCHEMA = ("file_name string, columns array<string>, piece int, records bigint, open boolean, "
+                  "records_if_quoted bigint, open_if_quoted boolean")
+PLACE_SCHEMA = "file_name string, columns array<string>, piece int, first int, before bigint, records bigint"
 LINE_END = r"\r\n|\r|\n"
+LINE = re.compile(rf"[^\r\n]*(?:{LINE_END})|[^\r\n]+")
+PIECE_CHARS = 4_000_000  # longer CSV files are cut into pieces of about this length
+BATCH_RECORDS = 20_000  # records handed back to Spark at a time
+MARK = "\x1e"
 
 
-def _csv_records(content: str) -> tuple[list[str], list[list[str]]]:
+def _csv_reader(lines: Iterator[str]) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)  # set here, as it holds for one worker process only
-    reader = csv.reader(io.StringIO(content, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return [], []
-    return [h.strip() for h in header], [rec for rec in reader if rec]
+    return csv.reader(lines)
 
 
-def _parse_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = list(SHEET_COLUMNS.values())
+def _header(content: str) -> tuple[list[str], int]:
+    """The trimmed names of a file's first record, and where the next record begins."""
+    end = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal end
+        for line in LINE.finditer(content):
+            end = line.end()
+            yield line.group()
+
+    names = next(_csv_reader(lines()), [])
+    return [n.strip() for n in names], end
+
+
+def _cutter(piece_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each file's data in pieces that begin behind a line end; one empty piece if it has none."""
+        for pdf in batches:
+            for file_name, content in zip(pdf["file_name"], pdf["content"]):
+                columns, start = _header(content)
+                piece = 0
+                while piece == 0 or start < len(content):
+                    line = LINE.match(content, min(start + piece_chars, len(content)))
+                    end = line.end() if line else len(content)
+                    yield pd.DataFrame({"file_name": [file_name], "columns": [columns], "piece": [piece],
+                                        "text": [content[start:end]]})
+                    piece, start = piece + 1, end
+    return cut
+
+
+def _reading(text: str, quoted: bool) -> tuple[int, bool]:
+    """How many records begin in a piece, and whether it ends inside quotes.
+
+    A mark on a line of its own is a record of its own only outside quotes.
+    """
+    ended = text if not text or text[-1] in "\r\n" else text + "\n"
+    last, records = None, 0
+    for last in _csv_reader(io.StringIO('"' * quoted + ended + MARK, newline="")):
+        records += bool(last)
+    is_open = last != [MARK]
+    return records - quoted - (not is_open), is_open
+
+
+def _readings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for file_name, content in zip(pdf["file_name"], pdf["content"]):
-            out: list[dict] = []
-            header, records = _csv_records(content or "")
-            index = {}
-            for i, h in enumerate(header):
-                index.setdefault(h, i)
-            for no, rec in enumerate(records, start=1):
-                row = {"file_name": file_name, "record_no": no}
-                for sheet_name, col in SHEET_COLUMNS.items():
-                    i = index.get(sheet_name)
-                    value = rec[i] if i is not None and i < len(rec) else None
-                    row[col] = value if value != "" else None
-                out.append(row)
-            yield pd.DataFrame(out, columns=["file_name", "record_no", *names])
-
-
-def _csv_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain = [_reading(text, False) for text in pdf["text"]]
+        # The first piece of a file follows its header, so it never begins inside quotes.
+        quoted = [_reading(text, True) if piece else (0, True) for piece, text in zip(pdf["piece"], pdf["text"])]
+        yield pdf[["file_name", "columns", "piece"]].assign(
+            records=[n for n, _ in plain], open=[o for _, o in plain],
+            records_if_quoted=[n for n, _ in quoted], open_if_quoted=[o for _, o in quoted])
+
+
+def _places(readings: pd.DataFrame) -> pd.DataFrame:
+    """One file's pieces in order: the piece that each is parsed with, and the records before and in it."""
+    first, before, quoted, out = 0, 0, False, []
+    for r in readings.sort_values("piece").itertuples(index=False):
+        first = first if quoted else r.piece
+        records = r.records_if_quoted if quoted else r.records
+        out.append((r.file_name, r.columns, r.piece, first, before, records))
+        before += records
+        quoted = r.open_if_quoted if quoted else r.open
+    return pd.DataFrame(out, columns=["file_name", "columns", "piece", "first", "before", "records"])
+
+
+def _parse_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for file_name, content in zip(pdf["file_name"], pdf["content"]):
-            header, records = _csv_records(content or "")
-            out.append({"file_name": file_name, "columns": header, "data_records": len(records)})
-        yield pd.DataFrame(out, columns=["file_name", "columns", "data_records"])
+        for file_name, columns, before, text in zip(pdf["file_name"], pdf["columns"], pdf["before"], pdf["text"]):
+            names = list(columns)
+            fields = {col: names.index(name) for name, col in SHEET_COLUMNS.items() if name in names}
+            records = filter(None, _csv_reader(io.StringIO(text, newline="")))
+            while part := list(islice(records, BATCH_RECORDS)):
+                out = {"file_name": file_name, "record_no": range(before + 1, before + 1 + len(part))}
+                for col in SHEET_COLUMNS.values():
+                    i = fields.get(col, sys.maxsize)
+                    out[col] = pd.Series([(r[i] or None) if i < len(r) else None for r in part], dtype=object)
+                yield pd.DataFrame(out)
+                before += len(part)
 
 
 def _of_format(files: DataFrame, fmt: str) -> DataFrame:
     return files.filter(F.col("file_format") == fmt).select("file_name", "content")
 
 
-def scan_sales_csv(files: DataFrame) -> DataFrame:
+def _csv_pieces(files: DataFrame, piece_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The CSV files of one piece, read where they are stored, and the pieces of longer ones, dealt over all tasks."""
+    texts = _of_format(files, "csv").select("file_name", F.coalesce("content", F.lit("")).alias("content"))
+    is_long = F.length("content") > piece_chars
+    whole, cut = (texts.filter(f).mapInPandas(_cutter(piece_chars), PIECE_SCHEMA) for f in (~is_long, is_long))
+    return whole, cut.repartition("file_name", "piece")
+
+
+def _csv_places(pieces: DataFrame) -> DataFrame:
+    return pieces.mapInPandas(_readings, READING_SCHEMA).groupBy("file_name").applyInPandas(_places, PLACE_SCHEMA)
+
+
+def scan_sales_csv(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """CSV exports as raw text records under the ledger's column names.
 
     No trimming or parsing: values are exactly as written, empty fields and
     absent columns are null. Files missing required columns are still read.
+    File names are unique. Files longer than ``piece_chars`` are parsed by
+    several tasks, with the same records and numbers.
     """
-    return _of_format(files, "csv").mapInPandas(_parse_csv, RAW_RECORD_SCHEMA)
+    whole, pieces = _csv_pieces(files, piece_chars)
+    placed = pieces.join(_csv_places(pieces).select("file_name", "piece", "first", "before"), ["file_name", "piece"])
+    joined = placed.groupBy("file_name", "first").agg(
+        F.any_value("columns").alias("columns"), F.min("before").alias("before"),
+        F.array_sort(F.collect_list(F.struct("piece", "text"))).alias("parts"))
+    texts = joined.select("file_name", "columns", "before", F.array_join("parts.text", "").alias("text"))
+    alone = whole.select("file_name", "columns", F.lit(0).cast("bigint").alias("before"), "text")
+    return alone.unionByName(texts).mapInPandas(_parse_csv, RAW_RECORD_SCHEMA)
 
 
 @F.pandas_udf(MapType(StringType(), StringType()))
@@ -142,9 +223,11 @@ def scan_sales_records(files: DataFrame) -> DataFrame:
         *[_json_value(F.col("obj"), sheet).alias(col) for sheet, col in SHEET_COLUMNS.items()])
 
 
-def sheet_headers(files: DataFrame) -> DataFrame:
+def sheet_headers(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Per file: its trimmed column names and number of data records."""
-    csv_headers = _of_format(files, "csv").mapInPandas(_csv_headers, HEADER_SCHEMA)
+    whole, pieces = _csv_pieces(files, piece_chars)
+    csv_headers = _csv_places(whole.unionByName(pieces)).groupBy("file_name").agg(
+        F.any_value("columns").alias("columns"), F.sum("records").alias("data_records"))
     objects = _json_objects(files)
     # Sets of keys merge within each task, so a file's keys are shuffled once per task.
     keys = objects.select("file_name", F.posexplode_outer(F.map_keys("obj")).alias("pos", "key"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -83,3 +86,31 @@ def test_ingest_cleans_accepted_files(files):
     assert (e1["delivery_date"], e1["customer_key"], e1["product_base"]) == (
         dt.date(2025, 1, 5), "BAR CENTRO", "")
     assert rows[("e.jsonl", 2)]["amount"] == Decimal("0.0000")
+
+
+def _plainly_read(content: str) -> list[tuple]:
+    """Every record after the header, read in one go."""
+    records = csv.reader(io.StringIO(content, newline=""))
+    header = [h.strip() for h in next(records)]
+    places = [header.index(name) for name in ("Cliente", "Total producto")]
+    return [(no, *[(r[i] or None) if i < len(r) else None for i in places])
+            for no, r in enumerate(filter(None, records), start=1)]
+
+
+def test_pieces_of_a_file_give_the_records_of_the_whole(spark):
+    """Stray, doubled and unclosed quotes, blank lines and all line ends, cut at many places."""
+    rng = random.Random(7)
+    parts = ['"', '""', ",", "\n", "\r\n", "\r", "a", "é,", '"x\ny",', "b,c\n", '""\n', "\n\n"]
+    contents = {f"{i}.csv": " Cliente,Total producto\r\n" + "".join(rng.choices(parts, k=rng.randrange(60)))
+                for i in range(150)}
+    contents["quoted header.csv"] = 'Cliente,"Total producto\n",Zona\nAna,5,"' + "x\n" * 40 + '"\nEva,6,\n""'
+    files = spark.createDataFrame([(n, "csv", c) for n, c in contents.items()],
+                                  "file_name string, file_format string, content string")
+    wanted = {name: _plainly_read(c) for name, c in contents.items()}
+    for piece_chars in (1, 9, 1000):
+        got = {name: [] for name in contents}
+        for r in sheets.scan_sales_csv(files, piece_chars).collect():
+            got[r["file_name"]].append((r["record_no"], r["customer"], r["amount"]))
+        assert {name: sorted(rows, key=lambda r: r[0]) for name, rows in got.items()} == wanted
+        counts = {r["file_name"]: r["data_records"] for r in sheets.sheet_headers(files, piece_chars).collect()}
+        assert counts == {name: len(rows) for name, rows in wanted.items()}
