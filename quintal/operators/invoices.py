@@ -8,15 +8,12 @@ crosses a shuffle until the final write.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintal.functions import documents as doc
 from quintal.operators.rankings import global_position, rank_within
-from quintal.runtime import reuse, ship_with_tasks
+from quintal.runtime import reuse
 from quintal.sources import documents as docsrc
 
 # Failure reasons of a worklist entry, in the order the checks run.
@@ -162,42 +159,22 @@ def document_names(checks: DataFrame, documents: DataFrame) -> DataFrame:
 
 # Unique names ---------------------------------------------------------------
 #
-# A customer row with stem S may take S.pdf, S_1.pdf, S_2.pdf, ... The name
-# N.pdf is a candidate of stem N and, when N = P_k, of stem P. Stems that share
-# candidates therefore share an ancestor: a stem of the same run that is left when
-# trailing _<digits> groups are cut off. The shortest one names their "family";
-# different families never compete for a name. A family with one
-# stem needs no sequential walk: its j-th row (in worklist order) takes the j-th
-# candidate not already in the folder, and j comes from a range-partitioned
-# sort, so a stem listed very many times is still ranked by many tasks. Only
-# families with several stems run the exact sequential walk, one family per
-# group.
+# A customer row with stem S takes the first free name of S.pdf, S_1.pdf, S_2.pdf, ...,
+# its slots 0, 1, 2, ... Slots never become free again, so the j-th row of a stem takes
+# the j-th slot that isn't blocked. Slots are blocked by files in the folder and by
+# other stems: if P and P_k are both stems of the run, the name P_k.pdf is P's slot k
+# and P_k's slot 0. It goes to whichever gets there first: the first row of P_k, or the
+# row of P that finds all slots before k taken. Which row that is depends on the names
+# contested before, so all are decided again in rounds until none changes. No step
+# needs all rows of a stem, or of stems that share names, in one task.
 
 SUFFIXED = r"^(.*)_([1-9][0-9]{0,17})$"
-UNIQUE_SCHEMA = "file_name string, seq bigint, invoice_no string, saved_name string"
 
 
 def _stem(base_name: Column) -> Column:
     return F.regexp_replace(base_name, r"\.pdf$", "")
 
 
-def _ancestors(stem: Column) -> Column:
-    """The stem itself and what is left as its trailing _<digits> groups are cut off one by one."""
-    tail = F.regexp_extract(stem, r"((?:_[0-9]+)*)$", 1)
-    root = F.substr(stem, F.lit(1), F.length(stem) - F.length(tail))
-    groups = F.regexp_extract_all(tail, F.lit("(_[0-9]+)"), 1)
-    return F.transform(F.sequence(F.lit(0), F.size(groups)),
-                       lambda n: F.concat(root, F.array_join(F.slice(groups, F.lit(1), n), "")))
-
-
-def _families(stems: DataFrame) -> DataFrame:
-    """Each distinct stem's shortest ancestor among the stems."""
-    stems = stems.select("stem").distinct()
-    above = stems.select("stem", F.explode(_ancestors(F.col("stem"))).alias("family"))
-    return above.join(stems.withColumnRenamed("stem", "family"), "family").groupBy("stem").agg(
-        F.min_by("family", F.length("family")).alias("family"))
-
-
 def _existing_slots(existing: DataFrame) -> DataFrame:
     """(stem, slot) pairs each existing .pdf name occupies."""
     pdf = existing.filter(F.col("file_name").endswith(".pdf")).select(
@@ -214,21 +191,44 @@ def _slot_name(stem: Column, slot: Column) -> Column:
         F.concat(stem, F.lit("_"), slot.cast("string"), F.lit(".pdf")))
 
 
-def _walk_family(rows: pd.DataFrame, existing: pd.DataFrame) -> pd.DataFrame:
-    """Exact sequential naming of one family: smallest free suffix, in worklist order."""
-    taken = set(existing["file_name"])
-    next_k: dict[str, int] = {}
-    out = []
-    for r in rows.sort_values(["file_name", "seq"]).itertuples(index=False):
-        k = next_k.get(r.stem, 0)
-        name = f"{r.stem}.pdf" if k == 0 else f"{r.stem}_{k}.pdf"
-        while name in taken:
-            k += 1
-            name = f"{r.stem}_{k}.pdf"
-        taken.add(name)
-        next_k[r.stem] = k
-        out.append((r.file_name, r.seq, r.invoice_no, name))
-    return pd.DataFrame(out, columns=["file_name", "seq", "invoice_no", "saved_name"])
+def _contested_names(rows: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Free names that two stems of the run can take, with the first row of the stem that is called so."""
+    stems = rows.groupBy("stem").agg(F.min("row").alias("asked"))
+    free = stems.join(occupied.filter("slot = 0"), "stem", "left_anti").filter(
+        F.regexp_like("stem", F.lit(SUFFIXED)))
+    return free.select(
+        F.regexp_extract("stem", SUFFIXED, 1).alias("parent"),
+        F.regexp_extract("stem", SUFFIXED, 2).cast("bigint").alias("slot"),
+        F.col("stem").alias("child"), "asked",
+    ).join(stems.select(F.col("stem").alias("parent")), "parent", "left_semi").withColumn("to_parent", F.lit(False))
+
+
+def _slots_with_claims(occupied: DataFrame, contested: DataFrame) -> DataFrame:
+    """Every slot that may be blocked, whether it is, and how many blocked ones its stem has before it."""
+    slots = occupied.select("stem", "slot", F.lit(True).alias("blocked")).unionByName(
+        contested.select(F.col("parent").alias("stem"), "slot", (~F.col("to_parent")).alias("blocked"))).unionByName(
+        contested.select(F.col("child").alias("stem"), F.lit(0).cast("bigint").alias("slot"),
+                         F.col("to_parent").alias("blocked")))
+    before = Window.partitionBy("stem").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return slots.withColumn("before", F.coalesce(F.count_if("blocked").over(before), F.lit(0)))
+
+
+def _settle_contested_names(rows: DataFrame, occupied: DataFrame) -> DataFrame:
+    """The contested names, each with whether its parent stem gets there first."""
+    contested = reuse(_contested_names(rows, occupied))
+    changed = not contested.isEmpty()
+    while changed:
+        # The parent's row that would take the slot if it were free.
+        reached = _slots_with_claims(occupied, contested).select(
+            F.col("stem").alias("parent"), "slot", (F.col("slot") - F.col("before")).alias("j"))
+        takers = rows.select(F.col("stem").alias("parent"), "j", "row")
+        decided = reuse(contested.withColumnRenamed("to_parent", "was").join(reached, ["parent", "slot"]).join(
+            takers, ["parent", "j"], "left").select(
+            "parent", "slot", "child", "asked", "was",
+            F.coalesce(F.col("row") < F.col("asked"), F.lit(False)).alias("to_parent")))
+        changed = not decided.filter("was != to_parent").isEmpty()
+        contested = decided.drop("was")
+    return contested
 
 
 def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
@@ -239,44 +239,24 @@ def unique_file_names(names: DataFrame, existing: DataFrame) -> DataFrame:
     first: every branch below reads them, and none should repeat the lookup
     and document parsing behind them.
     """
-    names = names.select("file_name", "seq", "invoice_no", "name_kind", "base_name").checkpoint(
-        eager=True)
+    names = reuse(names.select("file_name", "seq", "invoice_no", "name_kind", "base_name"))
     staging = names.filter(F.col("name_kind") == "staging").select(
         "file_name", "seq", "invoice_no", F.col("base_name").alias("saved_name"))
     customer = names.filter(F.col("name_kind") == "customer").select(
-        "file_name", "seq", "invoice_no", _stem(F.col("base_name")).alias("stem"))
-    customer = customer.join(_families(customer), "stem")
-    stems_per_family = customer.groupBy("family").agg(
-        F.count_distinct("stem").alias("stems"))
-    customer = customer.join(stems_per_family, "family")
-
-    # Families with a single stem: rank join against the folder's occupied slots.
-    single = customer.filter(F.col("stems") == 1)
-    occupied = _existing_slots(existing).join(
-        single.select("stem").distinct(), "stem", "left_semi").groupBy("stem").agg(
-        F.array_sort(F.collect_set("slot")).alias("occupied"))
-    ranked = rank_within(single, "stem", [F.col("file_name").asc(), F.col("seq").asc()], "j")
-    ranked = ranked.join(occupied, "stem", "left")
-    slot = F.aggregate(F.coalesce("occupied", F.array().cast("array<bigint>")),
-                       F.col("j").cast("bigint"),
-                       lambda m, e: F.when(e <= m, m + 1).otherwise(m))
-    single_named = ranked.select("file_name", "seq", "invoice_no",
-                                 _slot_name(F.col("stem"), slot).alias("saved_name"))
-
-    # Families with several stems: exact sequential walk per family. They are
-    # rare (a slug ending in another invoice number), so the Python path is
-    # skipped when there is none.
-    multi = customer.filter(F.col("stems") > 1).select(
-        "family", "file_name", "seq", "invoice_no", "stem")
-    named = single_named.unionByName(staging)
-    if multi.isEmpty():
-        return named
-    family_existing = existing.select(
-        "file_name", F.explode(_ancestors(_stem(F.col("file_name")))).alias("family")).join(
-        multi.select("family").distinct(), "family", "left_semi")
-    multi_named = multi.groupBy("family").cogroup(family_existing.groupBy("family")).applyInPandas(
-        _walk_family, UNIQUE_SCHEMA)
-    return named.unionByName(multi_named)
+        _stem(F.col("base_name")).alias("stem"), F.struct("file_name", "seq").alias("row"), "invoice_no")
+    rows = rank_within(customer, "stem", [F.col("row").asc()], "j")
+    occupied = reuse(_existing_slots(existing).distinct().join(customer.select("stem").distinct(), "stem", "left_semi"))
+    contested = _settle_contested_names(rows, occupied)
+
+    # A blocked slot stands before the row that would have taken it; a row's place
+    # among its stem's rows and blocked slots is then its own slot.
+    blocked = _slots_with_claims(occupied, contested).filter("blocked").select(
+        "stem", (F.col("slot") - F.col("before")).alias("j"))
+    placed = rank_within(rows.unionByName(blocked, allowMissingColumns=True), "stem",
+                         [F.col("j").asc(), F.col("row").asc_nulls_first()], "slot")
+    named = placed.filter(F.col("row").isNotNull()).select(
+        "row.file_name", "row.seq", "invoice_no", _slot_name(F.col("stem"), F.col("slot")).alias("saved_name"))
+    return named.unionByName(staging)
 
 
 def outcomes(checks: DataFrame, unique: DataFrame) -> DataFrame:
@@ -373,6 +353,3 @@ def register_duplicates(register: DataFrame) -> DataFrame:
     return per_number.filter(F.col("rows") > 1).select(
         "invoice_no", "rows", "pages", "urls",
         F.col("first.page_id").alias("first_page_id"), F.col("first.row_pos").alias("first_row_pos"))
-
-
-ship_with_tasks(__name__)

@@ -123,6 +123,15 @@ def greedy_names(rows, existing):
     return out
 
 
+def named_by_job(spark, rows, existing):
+    names = spark.createDataFrame(
+        [(f, s, "n", "customer", f"{stem}.pdf", "u") for f, s, stem in rows],
+        "file_name string, seq long, invoice_no string, name_kind string, base_name string, "
+        "url string")
+    return {(r["file_name"], r["seq"]): r["saved_name"] for r in inv.unique_file_names(
+        names, spark.createDataFrame([(e,) for e in existing], "file_name string")).collect()}
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_unique_names_equal_sequential_walk(spark, seed):
     rnd = random.Random(seed)
@@ -131,13 +140,20 @@ def test_unique_names_equal_sequential_walk(spark, seed):
     rows = [(f"f{rnd.randint(0, 3)}", i, rnd.choices(stems, weights)[0]) for i in range(300)]
     existing = rnd.sample([f"{s}.pdf" for s in stems] + [f"{s}_{k}.pdf" for s in stems
                                                           for k in range(1, 6)], 25)
-    names = spark.createDataFrame(
-        [(f, s, "n", "customer", f"{stem}.pdf", "u") for f, s, stem in rows],
-        "file_name string, seq long, invoice_no string, name_kind string, base_name string, "
-        "url string")
-    got = {(r["file_name"], r["seq"]): r["saved_name"] for r in inv.unique_file_names(
-        names, spark.createDataFrame([(e,) for e in existing], "file_name string")).collect()}
-    assert got == greedy_names(rows, existing)
+    assert named_by_job(spark, rows, existing) == greedy_names(rows, existing)
+
+
+def test_unique_names_of_many_stems_that_contest_each_other(spark):
+    """Stems up to three suffixes deep, in many small folders, so that most names have two takers."""
+    rnd = random.Random(5)
+    rows, existing = [], []
+    for group in range(120):
+        stems = [f"G{group}"]
+        for _ in range(rnd.randrange(1, 9)):
+            stems.append(f"{rnd.choice(stems)}_{rnd.randrange(1, 5)}")
+        rows += [(f"f{rnd.randrange(3)}", len(rows) + i, rnd.choice(stems)) for i in range(rnd.randrange(1, 25))]
+        existing += {f"{rnd.choice(stems)}_{rnd.randrange(1, 4)}.pdf" for _ in range(rnd.randrange(3))}
+    assert named_by_job(spark, rows, existing) == greedy_names(rows, existing)
 
 
 def test_contains_lookup_equals_brute_force(spark):

@@ -85,9 +85,3 @@ def test_documents_go_to_the_folder_asked_for(spark, scratch):
 def test_the_link_is_the_href_attribute(spark):
     row = spark.createDataFrame([('<td>1</td><a data-href="no" href="a?x=1&amp;y=&lt;2">',)], "h string")
     assert row.select(doc.first_link(F.col("h"))).first()[0] == "a?x=1&y=&lt;2"
-
-
-def test_only_stems_of_the_run_form_a_family(spark):
-    stems = spark.createDataFrame([("ANA_100",), ("ANA_200",), ("ANA_100_7",), ("ANA_100_7_3",)], "stem string")
-    found = {r["stem"]: r["family"] for r in inv._families(stems).collect()}
-    assert found == {"ANA_100": "ANA_100", "ANA_200": "ANA_200", "ANA_100_7": "ANA_100", "ANA_100_7_3": "ANA_100"}
