@@ -28,6 +28,7 @@ Q = 8
 PROBE_BYTES = 160
 EDITS = 0.08
 BLOCK_BYTES = 16 << 20
+ALIGNED_AT_ONCE = 2048
 HITS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
 
@@ -108,52 +109,68 @@ class Probes:
         keys = keys[counts >= self.bounds[keys >> 40]]
         best: dict[int, tuple[int, int, int]] = {}
         text = plain.tobytes() if len(keys) else b""
-        for key in keys.tolist():
-            k, band = key >> 40, key & ((1 << 40) - 1)
-            edits, size = int(self.edits[k]), len(self.texts[k])
-            start = max(0, band * (edits + 1) - PROBE_BYTES - edits)
-            region = text[start:start + size + 4 * edits + 2]
-            found = align(self.texts[k], region, edits)
-            if found:
-                item, (cost, low_at, high_at) = int(self.items[k]), found
-                low_at, high_at = int(at[start + low_at]), int(at[start + high_at - 1]) + 1
-                old = best.get(item)
-                best[item] = ((cost, low_at, high_at) if old is None else
-                              (min(cost, old[0]), min(low_at, old[1]), max(high_at, old[2])))
+        for part in np.split(keys, range(ALIGNED_AT_ONCE, len(keys), ALIGNED_AT_ONCE)):
+            probes = part >> 40
+            most = self.edits[probes]
+            starts = np.maximum(0, (part & ((1 << 40) - 1)) * (most + 1) - PROBE_BYTES - most).tolist()
+            passages = [self.texts[k] for k in probes.tolist()]
+            regions = [text[start:start + len(passage) + 4 * edits + 2]
+                       for start, passage, edits in zip(starts, passages, most.tolist(), strict=True)]
+            for k, start, found in zip(probes.tolist(), starts, align(passages, regions, most), strict=True):
+                if found:
+                    item, (cost, low_at, high_at) = int(self.items[k]), found
+                    low_at, high_at = int(at[start + low_at]), int(at[start + high_at - 1]) + 1
+                    old = best.get(item)
+                    best[item] = ((cost, low_at, high_at) if old is None else
+                                  (min(cost, old[0]), min(low_at, old[1]), max(high_at, old[2])))
         return [{"item_id": i, "start": a, "end": b, "edits": c} for i, (c, a, b) in sorted(best.items())]
 
 
-def align(passage: bytes, region: bytes, most: int) -> tuple[int, int, int] | None:
-    """Fewest edits that turn ``passage`` into a part of ``region``, with that part's place, if at most ``most``.
+def align(passages: list[bytes], regions: list[bytes], most: np.ndarray) -> list[tuple[int, int, int] | None]:
+    """For each pair the fewest edits that turn the passage into a part of the region, with that part's place.
 
-    The region is as wide as its band of diagonals, so each row of the table
-    spans the region's slack rather than a whole text.
+    None where that takes more than ``most`` edits. A region is as wide as its band of
+    diagonals, so each row of a pair's table spans the region's slack rather than a
+    whole text. The tables of all pairs grow row by row together, and a pair leaves as
+    soon as its whole row is beyond ``most``: texts that repeat an opening that many
+    passages share need many alignments, nearly all of which end soon.
     """
-    exact = region.find(passage)
-    if exact >= 0:
-        return 0, exact, exact + len(passage)
-    a, b = np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8)
-    slack = max(1, len(b) - len(a) + most + 1)
-    ramp = np.arange(slack + most + 1)
-    far = len(a) + len(b)
-    padded = np.concatenate((np.zeros(most + 1, np.uint8), b, np.zeros(len(a) + slack, np.uint8)))
-    # Cell j of row i is place i + j - most in the region.
-    row = np.where((ramp >= most) & (ramp - most <= len(b)), 0, far)
-    for i in range(1, len(a) + 1):
-        places = i + ramp - most
-        same = padded[i:i + len(ramp)] == a[i - 1]
-        new = np.minimum(row + ~same, np.append(row[1:], far) + 1)
-        new[(places < 0) | (places > len(b))] = far
-        row = np.minimum.accumulate(new - ramp) + ramp
-        if row.min() > most:
-            return None
-    places = len(a) + ramp - most
-    row = np.where((places < 1) | (places > len(b)), far, row)
-    end = int(row.argmin())
-    if row[end] > most:
-        return None
-    stop = int(places[end])
-    return int(row[end]), max(0, stop - len(a)), stop
+    exact = [region.find(passage) for passage, region in zip(passages, regions, strict=True)]
+    found = [(0, e, e + len(p)) if e >= 0 else None for e, p in zip(exact, passages, strict=True)]
+    pair = np.flatnonzero(np.array(exact, int) < 0)
+    if not len(pair):
+        return found
+    size, width = (np.array([len(t) for t in texts], int)[pair] for texts in (passages, regions))
+    most = np.asarray(most)[pair]
+    ramp = np.arange(max(1, int((width - size + most).max()) + 1) + int(most.max()) + 1, dtype=np.int16)
+    far = np.int16(1 << 14)
+    a = _matrix([passages[k] for k in pair], int(size.max()))
+    b = _matrix([bytes(m + 1) + regions[k] for k, m in zip(pair, most.tolist(), strict=True)], int(size.max()) + len(ramp))
+    # Cell j of row i is place i + j - most in the region. Padding equals no letter.
+    place = ramp - most[:, None]
+    row = np.where((place >= 0) & (place <= width[:, None]), np.int16(0), far)
+    for i in range(1, a.shape[1] + 1):
+        new = row + (b[:, i:i + len(ramp)] != a[:, i - 1:i])
+        np.minimum(new[:, :-1], row[:, 1:] + np.int16(1), out=new[:, :-1])
+        row = np.minimum.accumulate(new - ramp, axis=1) + ramp
+        ends = size == i
+        for n in np.flatnonzero(ends):
+            places = i + ramp.astype(int) - most[n]
+            costs = np.where((places < 1) | (places > width[n]), far, row[n])
+            end = int(costs.argmin())
+            if costs[end] <= most[n]:
+                found[pair[n]] = int(costs[end]), max(0, int(places[end]) - i), int(places[end])
+        stay = ~ends & (row.min(axis=1) <= most)
+        if not stay.all():
+            row, a, b, size, width, most, pair = (x[stay] for x in (row, a, b, size, width, most, pair))
+            if not len(pair):
+                break
+    return found
+
+
+def _matrix(texts: list[bytes], width: int) -> np.ndarray:
+    """One text a row, cut or filled up with zeros."""
+    return np.frombuffer(b"".join(t[:width].ljust(width, b"\0") for t in texts), np.uint8).reshape(len(texts), width)
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, str]]]:
@@ -175,8 +192,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
 
     ``hits`` has item, place (in bytes of the text) and fewest edits, or is
     empty; a column of that name is replaced. Items shorter than 24 letters and
-    digits, null items and null texts match nothing. A benchmark beyond
-    ``BLOCK_BYTES`` is searched block by block.
+    digits, null items and null texts match nothing. Items up to 160 of them are
+    found as wholes; of longer ones, every excerpt of 240 or more is found, and a
+    shorter one if it holds a whole probe. A benchmark beyond ``BLOCK_BYTES`` is
+    searched block by block.
     """
     found = docs.drop(hits).withColumn(hits, F.array().cast(HITS))
     for block in _blocks(benchmark, item_id, item_text):
