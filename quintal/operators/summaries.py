@@ -19,8 +19,13 @@ def product_sums(rows: DataFrame) -> DataFrame:
 
 
 def customer_sums(rows: DataFrame) -> DataFrame:
-    """Sales, movements and earliest spelling per (week, seller, customer)."""
-    return rows.groupBy("week_start", "seller", "customer_key").agg(
+    """Sales, movements and earliest spelling per (week, seller, customer).
+
+    A customer has few rows in a week, so summing before the shuffle would save
+    little and sort all rows of a scan task. Rows are dealt out by key first.
+    """
+    keys = ["week_start", "seller", "customer_key"]
+    return rows.repartition(*keys).groupBy(*keys).agg(
         F.sum("amount").cast(SUM_TYPE).alias("amount"), count_movements(rows).alias("movements"),
         F.min(F.struct("delivery_date", "customer")).alias("first")).select(
         "week_start", "seller", "customer_key", "first.delivery_date", "first.customer", "amount", "movements")

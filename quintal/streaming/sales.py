@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quintal.operators import kpis, ledger
 from quintal.operators.summaries import customer_sums, product_sums
 from quintal.operators.weeks import with_week_fields
+from quintal.plans.ledger_store import write_ledger
 from quintal.plans.report import build_report
 from quintal.streaming.batch_sums import BatchSums
 
@@ -29,6 +30,9 @@ DELIVERIES_SCHEMA = (
     "product_override string, note string, exported_at timestamp_ntz"
 )
 
+# Ledger columns that the refreshed report sums or groups by.
+SUMMED_COLUMNS = ["week_start", "seller", "customer_key", "customer", "delivery_date", "product_base", "amount"]
+
 
 def deliveries_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                       files_per_trigger: int | None = None) -> DataFrame:
@@ -95,18 +99,21 @@ def report_snapshot_refresh(spark: SparkSession, rows: DataFrame, store: str, ch
                             priority_products: DataFrame | None = None):
     """Keep the whole weekly report current over every row received so far.
 
-    Each trigger reduces its own rows to sums per week, seller and customer or
-    product, adds them to those of earlier triggers, and publishes every table
+    Each trigger cleans its own rows once, into a folder below ``ledger/``, reduces
+    them to sums per week, seller and customer or product, adds these to those of earlier triggers, and publishes every table
     for the newest week below ``report/`` from the sums. Earlier ledger rows are
     never read again, and late rows restate their weeks. The stream itself keeps
     no state.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = ledger.clean_sales(batch)
+        path = os.path.join(store, "ledger", f"batch={batch_id}")
+        cleaned = ledger.clean_sales(batch).select(*SUMMED_COLUMNS)
+        write_ledger(cleaned, path)
+        rows = session.read.schema(cleaned.schema).parquet(path)
         sums = BatchSums(session, os.path.join(store, "sums")).add(batch_id, {
             "customers": (customer_sums(rows), customer_sums), "products": (product_sums(rows), product_sums),
-            "diagnostics": (ledger.load_diagnostics(session, batch), DataFrame.distinct)})
+            "diagnostics": (ledger.load_diagnostics(session, batch, rows), DataFrame.distinct)})
         build_report(session, sums["customers"], sums["diagnostics"].distinct(), priority_products,
                      os.path.join(store, "report"), sellers=sellers, by_week=False, product_rows=sums["products"])
 
