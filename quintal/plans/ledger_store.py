@@ -44,11 +44,13 @@ def write_weeks(ledger: DataFrame, path: str) -> None:
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Write the ledger rows of one run or batch, in week order within each file.
+    """Write the ledger rows of one run or batch, in the order in which they come.
 
-    One pass without a shuffle; filters on the week skip the other weeks' row groups.
+    One pass without a shuffle or a sort, so a task holds no more than a few rows
+    however large its input is. Exports come in time order, so filters on the week
+    still skip most of the other weeks' row groups.
     """
-    ledger.sortWithinPartitions("week_start").write.mode("overwrite").parquet(path)
+    ledger.write.mode("overwrite").parquet(path)
 
 
 def stored_ledger(spark: SparkSession, store: str) -> DataFrame:

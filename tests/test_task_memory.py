@@ -30,6 +30,20 @@ def scan_stage(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_earliest_spellings_are_found_without_sorting_the_ledger(spark, sheet):
+    rows = ledger.clean_sales(spark.read.parquet(sheet))
+    for found in (comparisons.customer_first_name(rows), comparisons.customer_comparison(rows, ChosenWeek("", None, None, None)),
+                  summaries.customer_sums(rows)):
+        assert "Sort" not in scan_stage(found)
+
+
+def test_a_ledger_is_written_in_the_order_of_its_rows(spark, sheet, scratch):
+    rows = ledger.clean_sales(spark.read.parquet(sheet))
+    ledger_store.write_ledger(rows, os.path.join(scratch, "ledger"))
+    stored = [r["amount"] for r in spark.read.parquet(os.path.join(scratch, "ledger")).select("amount").collect()]
+    assert stored == sorted(stored) and len(stored) == 400
+
+
 def test_a_refresh_parses_each_row_once(spark, sheet, scratch):
     read = spark.sparkContext.accumulator(0)
 
