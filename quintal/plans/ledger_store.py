@@ -3,7 +3,7 @@
 Layout under the store folder::
 
     ledger/week_start=YYYY-MM-DD/   cleaned rows of one week (parquet)
-    _staging/<run_id>/              full new content of the weeks a run touches
+    _staging/<run_id>/              full new content of the weeks a run touches, not yet split
     _runs/<run_id>/                 pending marker: run id, new watermark, staging path
     _commits/<run_id>/              commit marker, written after the weeks are replaced
 
@@ -37,12 +37,6 @@ LEDGER_SCHEMA = (
 )
 
 
-def write_weeks(ledger: DataFrame, path: str) -> None:
-    """Write ledger rows in a folder per week, in files of even size however busy a week is."""
-    (ledger.hint("rebalance", "week_start").write.mode("overwrite").partitionBy("week_start")
-     .parquet(path))
-
-
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write the ledger rows of one run or batch, in the order in which they come.
 
@@ -60,7 +54,12 @@ def stored_ledger(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _replace_weeks(staged: DataFrame, ledger_dir: str) -> None:
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write the staged weeks in a folder each, in files of even size however busy a week is.
+
+    A task sorts its rows by week. Rebalanced rows are few enough for that, while
+    a scan task may read many weeks' files at once.
+    """
+    (staged.hint("rebalance", "week_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_start").parquet(ledger_dir))
 
 
@@ -106,7 +105,7 @@ def update_ledger_store(spark: SparkSession, deliveries: DataFrame, store: str)
                 F.col("exported_at") <= watermark)
             cleaned = cleaned.unionByName(kept.select(*lg.LEDGER_COLUMNS))
         staging = os.path.join(store, "_staging", run_id)
-        write_weeks(cleaned, staging)
+        write_ledger(cleaned, staging)
         spark.createDataFrame([(run_id, newest, staging)], RUN_SCHEMA).write.mode(
             "overwrite").parquet(os.path.join(store, "_runs", run_id))
         _finish_pending(spark, store, schema)

@@ -44,6 +44,16 @@ def test_a_ledger_is_written_in_the_order_of_its_rows(spark, sheet, scratch):
     assert stored == sorted(stored) and len(stored) == 400
 
 
+def test_weeks_read_by_one_task_are_replaced_by_several(spark, sheet, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with weeks of many rows
+    try:
+        ledger_store._replace_weeks(ledger.clean_sales(spark.read.parquet(sheet)), os.path.join(scratch, "weeks"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {name[:10] for _, _, names in os.walk(os.path.join(scratch, "weeks")) for name in names if name.startswith("part-")}
+    assert len(tasks) > 1
+
+
 def test_a_refresh_parses_each_row_once(spark, sheet, scratch):
     read = spark.sparkContext.accumulator(0)
 
