@@ -34,6 +34,10 @@ def test_copies_are_counted_after_the_shuffle(spark, sheet):
     assert "Aggregate" not in scan_stage(ledger.repeated_rows(spark.read.parquet(sheet)))
 
 
+def test_the_audit_counts_copies_after_the_shuffle(spark, sheet):
+    assert "Aggregate" not in scan_stage(ledger.cleaning_audit(spark, spark.read.parquet(sheet)))
+
+
 def test_earliest_spellings_are_found_without_sorting_the_ledger(spark, sheet):
     rows = ledger.clean_sales(spark.read.parquet(sheet))
     for found in (comparisons.customer_first_name(rows), comparisons.customer_comparison(rows, ChosenWeek("", None, None, None)),
