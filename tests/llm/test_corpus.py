@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -235,6 +236,28 @@ def test_id_coder_round_trip():
         assert (id_coder.decode_blocks(blocks[-1:], sizes[-1:]) == ids[-sizes[-1]:]).all()
 
 
+def test_id_coder_learns_how_often_ids_occur():
+    shares = 1 / np.arange(1, 1501)
+    shares /= shares.sum()
+    ids = np.random.default_rng(5).choice(1500, 200_000, p=shares)
+    blocks = id_coder.encode_blocks(ids, 1 << 20)
+    assert (id_coder.decode_blocks(blocks, np.array([len(ids)])) == ids).all()
+    assert 8 * sum(map(len, blocks)) < 1.1 * len(ids) * -(shares * np.log2(shares)).sum()
+
+
+def test_coding_ids_takes_little_more_than_sorting_them():
+    ids = np.random.default_rng(6).zipf(1.3, 1 << 19) % 50_000
+    start = time.process_time()
+    for _ in range(5):
+        np.argsort(ids, kind="stable")
+    sorting = (time.process_time() - start) / 5
+    start = time.process_time()
+    blocks = id_coder.encode_blocks(ids, token_files.BLOCK_IDS)
+    sizes = np.diff(np.append(np.arange(0, len(ids), token_files.BLOCK_IDS), len(ids)))
+    assert (id_coder.decode_blocks(blocks, sizes) == ids).all()
+    assert time.process_time() - start < 25 * sorting
+
+
 def test_token_files_give_back_all_ids(spark, docs, texts, tables):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

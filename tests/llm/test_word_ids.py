@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -28,3 +29,8 @@ def test_forgetting_changes_nothing(monkeypatch):
     before = ENCODER.encode(column)[0].tolist()
     monkeypatch.setattr(word_ids, "KEPT_IDS", 10)
     assert [ENCODER.encode(column)[0].tolist() for _ in range(3)] == [before] * 3
+
+
+def test_a_sent_tokenizer_gives_the_same_ids():
+    column = pa.array(["some words, some more", None, "it's 2nd"])
+    assert pickle.loads(pickle.dumps(ENCODER)).encode(column)[0].tolist() == ENCODER.encode(column)[0].tolist()
