weekly_report_archive: list weeks from the KPI table

Symptom: the archive read the whole stored ledger twice just to list its weeks, besides the four passes that compute its tables.
Evidence: over 4 million sheet rows, Spark's event log shows 39.0 million rows read in 4,204 tasks for one run.
Fix: the weekly KPIs, which have one row for every ledger week, are computed first and kept; the list of weeks comes from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2341 -> 1904 s, shuffle 6.25 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 88 -> 59 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10538 -> 7486 s, shuffle 35.94 -> 35.95 GB, spill 0.00 -> 0.00 GB, read 24.21 -> 24.20 GB, longest task 122 -> 108 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2227 -> 1674 s, shuffle 5.89 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 97 -> 57 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -17,7 +17,7 @@ from quintal.operators import kpis, ledger, rankings
 from quintal.operators import weeks as wk
 from quintal.operators.kpis import zero_sum
 from quintal.plans.ledger_store import stored_ledger, update_ledger_store
-from quintal.runtime import new_run_dir, read_table
+from quintal.runtime import new_run_dir, read_table, reuse
 from quintal.sources.snapshots import Snapshots
 
 WEEK = "report_week"
@@ -31,7 +31,8 @@ def publish_archive(spark: SparkSession, lg: DataFrame, out_dir: str, sellers: l
     Tables without rows in a week are listed with 0 rows. An empty ledger
     publishes nothing and returns no rows.
     """
-    weeks = wk.week_catalog(lg).select("week_label", "week_start")
+    weekly_kpis = reuse(kpis.kpi_week_over_week(lg, sellers))  # a row for every ledger week
+    weeks = wk.week_catalog(weekly_kpis).select("week_label", "week_start")
     if not weeks.take(1):
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
     snapshots = Snapshots(spark, out_dir)
@@ -46,7 +47,7 @@ def publish_archive(spark: SparkSession, lg: DataFrame, out_dir: str, sellers: l
                       .withColumn("table_name", F.lit(name)))
         return stored
 
-    publish("kpi_week_over_week", kpis.kpi_week_over_week(lg, sellers))
+    publish("kpi_week_over_week", weekly_kpis)
     products = publish("product_comparison", cmp.product_comparison_all_weeks(lg, sellers))
     publish("top_products", rankings.top_products(products, partition=by_week))
     publish("product_movers", rankings.product_movers(rankings.product_extremes(products, partition=by_week), by_week))

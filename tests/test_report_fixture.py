@@ -217,6 +217,19 @@ def test_archive_holds_the_report_of_every_week(spark, tables, scratch):
     assert nothing.count() == 0
 
 
+def test_archive_lists_weeks_without_reading_the_ledger_again(spark, tables, scratch):
+    ledger = sales.clean_sales(spark, tables)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = spark.createDataFrame(ledger.rdd.map(counted), ledger.schema)
+    assert archive.publish_archive(spark, rows, scratch).count() > 0
+    assert reads.value == 4 * ledger.count()  # KPIs, products, customers and sellers
+
+
 def test_one_week_reads_only_its_partitions(spark, tables, scratch):
     store = os.path.join(scratch, "store")
     ledger_store.ledger_week_partitions(spark, tables, store)
