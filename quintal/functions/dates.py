top_customers: read delivery dates with one pattern

Symptom: most of the CPU time of top_customers went into reading the delivery dates, not into finding the best customers.
Evidence: 1,495 CPU seconds a GB over 4 million sheet rows. Listing the weeks, which reads only the dates, took 30 of the 78 task seconds. Spark repeats the trimming and splitting of the text for each use in a filter.
Fix: one regular expression checks the text, edge whitespace included, and puts year, month and day in order for the cast. Dates with two-digit years take a second one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 498 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5331 -> 2344 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 86 -> 45 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1165 -> 504 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quintal.functions.text import strip_or_null
+from quintal.functions.text import WHITESPACE
 
+_EDGE = f"[{WHITESPACE}]*"
 # Optional time of day after a date: one space, then H:mm or H:mm:ss (24-hour).
 _TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
-# Day-first dates: d/M/yyyy, or d/M/yy meaning 20yy.
-DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + "$"
-# ISO dates: yyyy-MM-dd.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
-
-
-# Either shape; the date part is then split without further regexes.
-DATE_SHAPE = (r"^(?:[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2})|[0-9]{4}-[0-9]{2}-[0-9]{2})"
-              + _TIME + "$")
+# Any other text matches the last branch, without groups, and is replaced by one that is no date.
+_REST = _TIME + _EDGE + "$|^.*$"
+# d/M/yyyy (groups 1 to 3) or yyyy-MM-dd (groups 4 to 6).
+FULL_YEAR = ("(?s)^" + _EDGE + r"(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})|([0-9]{4})-([0-9]{2})-([0-9]{2}))" + _REST)
+# d/M/yy, meaning 20yy.
+SHORT_YEAR = "(?s)^" + _EDGE + r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})" + _REST
 
 
 def parse_delivery_date(raw: Column) -> Column:
@@ -26,18 +24,12 @@ def parse_delivery_date(raw: Column) -> Column:
     Edge whitespace is removed, then the text must be d/M/yyyy, d/M/yy (20yy)
     or yyyy-MM-dd, optionally followed by a time that is dropped. Impossible
     calendar dates (31/02/2024) and month-first texts such as 01/13/2025 fail.
-    One regular expression checks the shape; the parts are then cut out with
-    plain string functions.
+    One regular expression checks the text and puts its parts in order, so that a
+    filter on the date, where Spark repeats every repeated step, does little work.
     """
-    s = strip_or_null(raw)
-    day_part = F.substring_index(s, " ", 1)
-    parts = F.split(day_part, "/")
-    year = F.get(parts, 2)
-    year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    day_first = F.concat_ws("-", year, F.lpad(F.get(parts, 1), 2, "0"),
-                            F.lpad(F.get(parts, 0), 2, "0"))
-    text = F.when(day_part.contains("/"), day_first).otherwise(day_part)
-    return F.when(F.regexp_like(s, F.lit(DATE_SHAPE)), text.try_cast("date"))
+    full = F.regexp_replace(raw.cast("string"), FULL_YEAR, "$3$4-$2$5-$1$6")
+    short = F.regexp_replace(raw.cast("string"), SHORT_YEAR, "20$3-$2-$1")
+    return F.coalesce(full.try_cast("date"), short.try_cast("date"))
 
 
 def iso_year(d: Column) -> Column:

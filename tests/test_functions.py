@@ -35,6 +35,13 @@ def test_parse_delivery_date(spark):
         "05/01/2025 25:00": None,
         "2025-1-5": None,
         "5/1/025": None,
+        "5/1/25 10:30": dt.date(2025, 1, 5),
+        "29/2/23": None,
+        "2025": None,
+        "2025-01": None,
+        "2025-01-10T00:00": None,
+        "05/01/2025\n06/01/2025": None,
+        "\u00a05/1/2025\n": dt.date(2025, 1, 5),
     }
     got = one_column(spark, list(cases), dates.parse_delivery_date)
     assert dict(zip(cases, got)) == cases

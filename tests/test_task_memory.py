@@ -30,6 +30,12 @@ def scan_stage(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_a_filter_on_the_date_takes_few_steps_over_its_text(spark, sheet):
+    plan = ledger.clean_sales(spark.read.parquet(sheet)).select("week_start")._jdf.queryExecution().optimizedPlan().toString()
+    condition = plan.split("Filter ")[1].split("+- Relation")[0]
+    assert 1 <= condition.count("delivery_date#") <= 2
+
+
 def test_copies_are_counted_after_the_shuffle(spark, sheet):
     assert "Aggregate" not in scan_stage(ledger.repeated_rows(spark.read.parquet(sheet)))
 
