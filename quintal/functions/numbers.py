customer_decliners: read amounts in one step

Symptom: customer_decliners trimmed every amount text twice, once to check it and once to convert it.
Evidence: 715 CPU seconds a GB over 4 million sheet rows, 29 task seconds of them in the stage that reads and sums the amounts.
Fix: the regular expression that checks an amount also leaves out its edge whitespace, and its match is converted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 543 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 60 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5480 -> 2358 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 74 -> 41 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 948 -> 475 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quintal.functions.text import strip_or_null
+from quintal.functions.text import WHITESPACE
 
 AMOUNT_TYPE = "decimal(20,4)"
-# A plain decimal: optional sign, digits, at most one point, at least one digit.
-PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A plain decimal between edge whitespace: optional sign, digits, at most one point, at least one digit.
+PLAIN_DECIMAL = f"^[{WHITESPACE}]*" + r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))" + f"[{WHITESPACE}]*$"
 
 
 def amount_or_null(raw: Column) -> Column:
@@ -17,8 +17,7 @@ def amount_or_null(raw: Column) -> Column:
 
     There is no locale: 15.000 is fifteen, while 1.234.567 and 1,5 fail.
     """
-    s = strip_or_null(raw)
-    return F.when(F.regexp_like(s, F.lit(PLAIN_DECIMAL)), s.try_cast(AMOUNT_TYPE))
+    return F.regexp_extract(raw.cast("string"), PLAIN_DECIMAL, 1).try_cast(AMOUNT_TYPE)
 
 
 def parse_amount(raw: Column) -> Column:

@@ -55,6 +55,7 @@ def test_parse_amount_has_no_locale(spark):
         "Gs. 27000": Decimal("0.0000"), "s/d": Decimal("0.0000"), "-": Decimal("0.0000"),
         "12345678901234567890123": Decimal("0.0000"), "": Decimal("0.0000"),
         None: Decimal("0.0000"), "1e5": Decimal("0.0000"), "NaN": Decimal("0.0000"),
+        "\u00a07.\u2003\n": Decimal("7.0000"), "1\n2": Decimal("0.0000"), "99999999999999999": Decimal("0.0000"),
     }
     got = one_column(spark, list(cases), numbers.parse_amount)
     assert dict(zip(cases, got)) == cases

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quintal.functions import numbers
 from quintal.operators import comparisons, ledger, summaries
 from quintal.operators.weeks import ChosenWeek
 from quintal.plans import ledger_store
@@ -36,6 +37,12 @@ def test_a_filter_on_the_date_takes_few_steps_over_its_text(spark, sheet):
     assert 1 <= condition.count("delivery_date#") <= 2
 
 
+def test_an_amount_is_read_in_one_step_over_its_text(spark, sheet):
+    parsed = spark.read.parquet(sheet).select(numbers.parse_amount(F.col("amount")).alias("parsed"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("+- Relation")[0].count("amount#") == 1
+
+
 def test_copies_are_counted_after_the_shuffle(spark, sheet):
     assert "Aggregate" not in scan_stage(ledger.repeated_rows(spark.read.parquet(sheet)))
 
